@@ -40,5 +40,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     The batch must already hold one row per key; incoming rows win.
     """
     keys = list(keys)
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    t, b = target.alias("_t"), batch.select(*keys).alias("_b")
+    cond = None
+    for k in keys:
+        c = F.col(f"_t.{k}").eqNullSafe(F.col(f"_b.{k}"))
+        cond = c if cond is None else cond & c
+    kept = t.join(b, cond, "left_anti").select(*[F.col(f"_t.{c}").alias(c)
+                                                  for c in target.columns])
     return kept.unionByName(batch, allowMissingColumns=True)
