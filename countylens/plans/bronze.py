@@ -87,11 +87,37 @@ def load_rural_urban_codes(spark: SparkSession, source, lake: Lake) -> DataFrame
 
 # ---------------------------------------------------------------- wages
 
+# Provenance kept beside each stored wage row: the archive, member and line it came
+# from (NULL for rows loaded before any archive). Later sources win a key.
+WAGE_PROVENANCE = ("source_archive", "source_member", "source_line")
+
+
 def seed_wages(lake: Lake, wages: DataFrame) -> None:
     """Store an already loaded wage table as the bronze wage table, partitioned by year."""
     rows = cast_to_schema(wages, WAGE_SCHEMA)
-    lake.replace(latest_per_key(rows, WAGE_KEY, [F.lit(0)], columns=list(WAGE_SCHEMA.names)),
-                 BRONZE, WAGES_TABLE, partition_by=["year"])
+    rows = latest_per_key(rows, WAGE_KEY, [F.lit(0)], columns=list(WAGE_SCHEMA.names))
+    rows = rows.select(*WAGE_SCHEMA.names, F.lit(None).cast("string").alias("source_archive"),
+                       F.lit(None).cast("string").alias("source_member"),
+                       F.lit(None).cast("long").alias("source_line"))
+    lake.replace(rows, BRONZE, WAGES_TABLE, partition_by=["year"])
+
+
+def merge_wage_members(lake: Lake, members: DataFrame) -> None:
+    """Parse members, record failing ones, and merge the rows into the wage table.
+
+    Rows compete on the five-column key by (archive, member, line), so the
+    greater archive wins however often or in whatever order archives arrive.
+    """
+    errors = A.member_parse_errors(members).withColumn(
+        "recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+    lake.append(errors, META, MEMBER_ERRORS_TABLE)
+    parsed = A.parse_csv_members(members, with_line=True).select(
+        *WAGE_SCHEMA.names, F.col("archive").alias("source_archive"),
+        F.col("member").alias("source_member"), "source_line")
+    batch = latest_per_key(parsed, WAGE_KEY, list(WAGE_PROVENANCE),
+                           columns=list(WAGE_SCHEMA.names) + list(WAGE_PROVENANCE))
+    lake.merge(batch, BRONZE, WAGES_TABLE, list(WAGE_KEY), partition_by="year",
+               prefer=list(WAGE_PROVENANCE))
 
 
 def load_wage_archives(spark: SparkSession, members: DataFrame, lake: Lake) -> DataFrame:
@@ -101,14 +127,7 @@ def load_wage_archives(spark: SparkSession, members: DataFrame, lake: Lake) -> D
     rows with the same key, the greater (archive, member) wins. Returns the
     merged wage table.
     """
-    errors = A.member_parse_errors(members).withColumn(
-        "recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-    lake.append(errors, META, MEMBER_ERRORS_TABLE)
-    parsed = A.parse_csv_members(members, with_line=True)
-    batch = latest_per_key(parsed, WAGE_KEY, ["archive", "member", "source_line"],
-                           columns=list(WAGE_SCHEMA.names))
-    lake.merge(batch.select(*WAGE_SCHEMA.names), BRONZE, WAGES_TABLE, list(WAGE_KEY),
-               partition_by="year")
+    merge_wage_members(lake, members)
     return lake.read(BRONZE, WAGES_TABLE, WAGE_SCHEMA)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countylens.operators.merge import upsert
+from countylens.operators.merge import latest_per_key, upsert
 from countylens.session import checkpoint_dir
 
 BRONZE, SILVER, GOLD, META = "bronze", "silver", "gold", "meta"
@@ -83,12 +83,15 @@ class Lake:
         self._register(layer, name)
 
     def merge(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
-              partition_by: str, replace_partitions: bool = False) -> None:
+              partition_by: str, replace_partitions: bool = False,
+              prefer: Sequence[str] | None = None) -> None:
         """Upsert ``batch`` (one row per key) on ``keys``, rewriting only touched partitions.
 
         ``partition_by`` must be one of the keys, so a key lives in one
-        partition. With ``replace_partitions`` the touched partitions are
-        replaced by the batch rows instead of merged with them.
+        partition. Incoming rows win, unless ``prefer`` names columns by which
+        stored and incoming rows compete (greatest wins), which makes replays
+        and out-of-order batches harmless. With ``replace_partitions`` the
+        touched partitions are replaced by the batch rows instead.
         """
         if partition_by not in keys:
             raise ValueError("the partition column must be part of the merge key")
@@ -106,7 +109,12 @@ class Lake:
             else:
                 target = target.join(batch.select(partition_by).distinct(), partition_by,
                                      "left_semi")
-            merged = upsert(target.select(*batch.columns), batch, keys)
+            target = target.select(*batch.columns)
+            if prefer:
+                merged = latest_per_key(target.unionByName(batch), keys, list(prefer),
+                                        columns=batch.columns)
+            else:
+                merged = upsert(target, batch, keys)
         else:
             merged = batch
         checkpoint_dir(self.spark)
