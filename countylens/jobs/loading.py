@@ -14,7 +14,7 @@ from countylens.plans import models as M
 from countylens.plans import regression as RG
 from countylens.plans.lake import GOLD, Lake
 from countylens.plans.layers import transform_layers as build_layers
-from countylens.session import new_run_dir
+from countylens.session import materialise, new_run_dir
 from countylens.sources import archives as A
 from countylens.sources import links as LK
 from countylens.tables import LANDED_TABLES, LOAD_LOG, LOANS, WAGE_MEMBERS, WAGES, Landed
@@ -107,13 +107,13 @@ def refresh_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     lake = new_lake(spark, "refresh")
     B.load_bronze(spark, _sources(spark, folder), lake)
     _, gold = build_layers(spark, lake)
-    reg = RG.materialise(RG.regression_design(M.design_matrix(gold)))
+    reg = materialise(RG.regression_design(M.design_matrix(gold)))
     fits = RG.fit_models(reg)
     coefs = RG.coef_table(fits)
     coefs.write.mode("overwrite").parquet(lake.path(GOLD, "model_coefficients"))
     RG.fit_stats_table(spark, fits).write.mode("overwrite").parquet(
         lake.path(GOLD, "model_fit_stats"))
-    residuals = RG.materialise(RG.residual_table(fits))
+    residuals = materialise(RG.residual_table(fits))
     write_diagnostics(spark, fits, residuals, lake.path(GOLD, "model_diagnostics"))
     return spark.read.parquet(lake.path(GOLD, "model_coefficients")).select(
         "model", "term", "coef", "std_err", "statistic", "p_value", "ci_low", "ci_high")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions import keys as K
 from countylens.plans import models as M
+from countylens.session import materialise
 from countylens.tables import Landed
 
 
@@ -97,8 +98,12 @@ def county_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Regression input: complete gold feature rows without the dollar totals."""
-    return M.design_matrix(features_from(Landed(spark, folder)))
+    """Regression input: complete gold feature rows without the dollar totals.
+
+    The county features are stored once, so counting incomplete rows for the
+    report does not run the joins a second time.
+    """
+    return M.design_matrix(materialise(features_from(Landed(spark, folder))))
 
 
 def completeness_check(spark: SparkSession, folder: str) -> DataFrame:

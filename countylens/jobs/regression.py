@@ -9,16 +9,17 @@ from countylens.jobs.models import features_from
 from countylens.operators import diagnostics as DG
 from countylens.plans import models as M
 from countylens.plans import regression as RG
-from countylens.session import new_run_dir
+from countylens.session import materialise, new_run_dir
 from countylens.tables import Landed
 
 
 def _design(spark: SparkSession, folder: str) -> DataFrame:
-    return M.design_matrix(features_from(Landed(spark, folder)))
+    """Design rows read from the county features, which are stored once and reused."""
+    return M.design_matrix(materialise(features_from(Landed(spark, folder))))
 
 
 def _fits(spark: SparkSession, folder: str):
-    reg = RG.materialise(RG.regression_design(_design(spark, folder)))
+    reg = RG.regression_design(_design(spark, folder))
     return reg, RG.fit_models(reg)
 
 
@@ -35,22 +36,21 @@ def treatment_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     """Classical least-squares fit of the baseline model."""
-    reg = RG.materialise(RG.regression_design(_design(spark, folder)))
+    reg = RG.regression_design(_design(spark, folder))
     fits = RG.fit_models(reg, [RG.BASELINE])
     return RG.coef_table(fits, [RG.BASELINE]).drop("model")
 
 
 def robust_model(spark: SparkSession, folder: str) -> DataFrame:
     """HC3 fit of the revised model."""
-    reg = RG.materialise(RG.regression_design(_design(spark, folder)))
+    reg = RG.regression_design(_design(spark, folder))
     fits = RG.fit_models(reg, [RG.ROBUST])
     return RG.coef_table(fits, [RG.ROBUST]).drop("model")
 
 
 def robust_model_by_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
     """The revised model fitted within each urbanicity level, HC3 errors."""
-    reg = RG.materialise(RG.regression_design(_design(spark, folder)))
-    return RG.fit_within_levels(reg)
+    return RG.fit_within_levels(RG.regression_design(_design(spark, folder)))
 
 
 def ols_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def breusch_pagan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _residuals(spark: SparkSession, folder: str) -> DataFrame:
     _, fits = _fits(spark, folder)
-    return RG.materialise(RG.residual_table(fits))
+    return materialise(RG.residual_table(fits))
 
 
 def residual_normality(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,10 +138,6 @@ def write_diagnostics(spark: SparkSession, fits, residuals: DataFrame, out_dir:
 def model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Residual checks of both models, with plot data written as side outputs."""
     _, fits = _fits(spark, folder)
-    residuals = RG.materialise(RG.residual_table(fits))
+    residuals = materialise(RG.residual_table(fits))
     return write_diagnostics(spark, fits, residuals, new_run_dir(spark, "diagnostics"))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           ("DataFrame", "SparkSession", "F", "DG", "M", "RG", "Landed", "new_run_dir",
-            "features_from", "annotations")]

@@ -1,37 +1,33 @@
-"""Key-based deduplication and upserts expressed as aggregations and joins.
+"""Key-based deduplication and upserts expressed as windows and joins.
 
-``latest_per_key`` keeps one row per key with ``max_by`` over an ordering
-struct; ``max_by`` is a declarative aggregate, so Spark combines map-side and
-each key travels once through the shuffle. Hot keys are collapsed by the
-partial aggregation before the exchange.
+``latest_per_key`` keeps one row per key with ``row_number`` over a window
+partitioned by the key and filtered to the first row. Spark plans this with a
+partial group limit before the exchange, so every key, however hot, leaves
+each map task as a single row, and a final limit after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` struct is greatest.
+    """One row per ``keys``: the row greatest in ``order`` (compared left to right).
 
-    ``columns`` lists what to carry (default: every column); rows tied on the
+    ``columns`` lists what to return (default: every column); rows tied on the
     order must be interchangeable, as exact copies are.
     """
     keys = list(keys)
-    carry = [c for c in (columns if columns is not None else df.columns) if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordering = F.struct(*order_cols) if len(order_cols) > 1 else order_cols[0]
-    if not carry:
-        return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*carry), ordering).alias("_row"))
-    out = picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in carry])
-    wanted = list(columns) if columns is not None else df.columns
-    return out.select(*[c for c in wanted if c in out.columns] +
-                      [k for k in keys if k not in wanted])
+    wanted = list(columns) if columns is not None else list(df.columns)
+    out_cols = wanted + [k for k in keys if k not in wanted]
+    order_cols = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    return (df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+            .select(*out_cols))
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

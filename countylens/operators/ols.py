@@ -1,8 +1,8 @@
 """Ordinary least squares as three aggregation passes over a distributed design.
 
-Pass 1 takes group sizes and means, pass 2 the centred cross-products ZcᵀZc
-and Zcᵀy, and pass 3 the residual sums (SSR, the HC3 meat, the largest
-leverage and the Breusch-Pagan moments). Only k x k matrices per group reach
+Pass 1 takes group sizes, means and the centred cross-products ZcᵀZc and
+Zcᵀy; pass 2 the residual sums (SSR, the HC3 meat, the largest leverage and
+the Breusch-Pagan moments). Only k x k matrices per group reach
 the driver, where they are solved with NumPy; rows never leave the executors.
 Centring the predictors keeps the normal equations well conditioned, and the
 covariance is transformed back to the uncentred parameters exactly.
@@ -287,49 +287,29 @@ def fit_ols(design: DataFrame, y_col: str, x_cols: Sequence[str],
     def grouped(df: DataFrame):
         return df.groupBy(*group_cols) if group_cols else df.groupBy()
 
-    # Pass 1: sizes and means.
-    first = grouped(design).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("ym"),
-                                *[F.avg(c).alias(f"m{j}") for j, c in enumerate(x_cols)]
-                                ).collect()
-    stats = {}
-    for r in first:
-        key = tuple(r[c] for c in group_cols)
-        stats[key] = r
-    if not stats and not group_cols:
+    # Pass 1: sizes, means and centred cross-products in one aggregation. Spark's
+    # population co-moments merge partial results stably (no raw sums of
+    # squares), so no separate pass for the means is needed.
+    n = F.count(F.lit(1))
+    aggs = [n.alias("n"), F.avg(y).alias("ym"), (F.var_pop(y) * n).alias("syy")]
+    aggs += [F.avg(c).alias(f"m{j}") for j, c in enumerate(x_cols)]
+    aggs += [(F.covar_pop(c, y) * n).alias(f"zy{j}") for j, c in enumerate(x_cols)]
+    aggs += [((F.var_pop(c) if i == j else F.covar_pop(c, x_cols[i])) * n).alias(f"zz{j}_{i}")
+             for j, c in enumerate(x_cols) for i in range(j, kk)]
+    first = grouped(design).agg(*aggs).collect()
+    if not first and not group_cols:
         raise FitError("no rows to fit")
-    # Pass 2: centred cross-products, with the means joined or as literals.
-    if group_cols:
-        mean_schema = T.StructType([design.schema[c] for c in group_cols]
-                                   + [T.StructField("ym", T.DoubleType())]
-                                   + [T.StructField(f"m{j}", T.DoubleType()) for j in range(kk)])
-        mean_rows = [tuple(r[c] for c in group_cols) + (r["ym"],)
-                     + tuple(r[f"m{j}"] for j in range(kk)) for r in first]
-        means = design.sparkSession.createDataFrame(mean_rows, mean_schema)
-        if len(mean_rows) <= MAX_BROADCAST_GROUPS:
-            means = F.broadcast(means)
-        centred_src = design.join(means, group_cols)
-        zc = [F.col(c) - F.col(f"m{j}") for j, c in enumerate(x_cols)]
-        yc = y - F.col("ym")
-    else:
-        (r,) = first
-        centred_src = design
-        zc = [F.col(c) - F.lit(float(r[f"m{j}"])) for j, c in enumerate(x_cols)]
-        yc = y - F.lit(float(r["ym"]))
-    aggs = [F.sum(yc * yc).alias("syy")]
-    aggs += [F.sum(zc[j] * yc).alias(f"zy{j}") for j in range(kk)]
-    aggs += [F.sum(zc[j] * zc[i]).alias(f"zz{j}_{i}") for j in range(kk) for i in range(j, kk)]
-    second = grouped(centred_src).agg(*aggs).collect()
-    for r in second:
+    for r in first:
         key = tuple(r[c] for c in group_cols)
-        st = stats[key]
         s = np.zeros((kk, kk))
         for j in range(kk):
             for i in range(j, kk):
-                s[j, i] = s[i, j] = r[f"zz{j}_{i}"]
+                s[j, i] = s[i, j] = r[f"zz{j}_{i}"] if r[f"zz{j}_{i}"] is not None else np.nan
         zy = np.array([r[f"zy{j}"] for j in range(kk)], dtype=float)
-        g = GroupFit(key=key, n=int(st["n"]), terms=terms, y_mean=float(st["ym"]),
-                     means=np.array([st[f"m{j}"] for j in range(kk)], dtype=float),
-                     s=s, s_inv=np.zeros_like(s), slopes=np.zeros(kk), sst=float(r["syy"]))
+        g = GroupFit(key=key, n=int(r["n"]), terms=terms, y_mean=float(r["ym"]),
+                     means=np.array([r[f"m{j}"] for j in range(kk)], dtype=float),
+                     s=s, s_inv=np.zeros_like(s), slopes=np.zeros(kk),
+                     sst=float(r["syy"]) if r["syy"] is not None else 0.0)
         g.status = _check_group(g)
         if g.status == "ok":
             g.s_inv = np.linalg.inv(s)
@@ -339,17 +319,30 @@ def fit_ols(design: DataFrame, y_col: str, x_cols: Sequence[str],
     _raise_if_strict(fit, strict)
     if not fit.ok_groups():
         return fit
-    # Pass 3: residual sums, HC3 meat, leverage and Breusch-Pagan moments.
+    # Pass 2: residual sums, HC3 meat, leverage and Breusch-Pagan moments, over
+    # per-row residual, leverage and HC3 weight projected once.
     df, values = fit._with_params(design)
-    zc, e, h = fit._row_terms(values)
-    e2 = e * e
-    w = e2 / ((F.lit(1.0) - h) * (F.lit(1.0) - h))
-    xc = [F.lit(1.0), *zc]
+    zc_expr, e_expr, h_expr = fit._row_terms(values)
+    rows = df.select(*group_cols, e_expr.alias("__e"), h_expr.alias("__h"),
+                     *[z.alias(f"__z{j}") for j, z in enumerate(zc_expr)])
+    rows = rows.select("*", (F.col("__e") * F.col("__e")).alias("__e2"))
+    one_minus_h = F.lit(1.0) - F.col("__h")
+    rows = rows.select("*", F.try_divide(F.col("__e2"), one_minus_h * one_minus_h).alias("__w"))
+    zc = [F.col(f"__z{j}") for j in range(kk)]
+    e2, h, w = F.col("__e2"), F.col("__h"), F.col("__w")
+    xc = [None, *zc]
     aggs = [F.sum(e2).alias("ssr"), F.max(h).alias("hmax"), F.sum(e2 * e2).alias("e4")]
     aggs += [F.sum(zc[j] * e2).alias(f"g{j}") for j in range(kk)]
     if cov_type == "HC3":
-        aggs += [F.sum(xc[a] * xc[b] * w).alias(f"w{a}_{b}")
+        def weighted(a, b):
+            if a == 0 and b == 0:
+                return w
+            if a == 0:
+                return xc[b] * w
+            return xc[a] * xc[b] * w
+        aggs += [F.sum(weighted(a, b)).alias(f"w{a}_{b}")
                  for a in range(kk + 1) for b in range(a, kk + 1)]
+    df = rows
     third = grouped(df).agg(*aggs).collect()
     for r in third:
         key = tuple(r[c] for c in group_cols)

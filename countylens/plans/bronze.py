@@ -205,6 +205,8 @@ def load_bronze(spark: SparkSession, sources: dict, lake: Lake) -> DataFrame:
     seed_wages(lake, _source(spark, sources["wage_annual"]))
     load_wage_archives(spark, sources["wage_members"], lake)
     load_rural_urban_codes(spark, sources["rural_urban_codes"], lake)
+    for table in (LOANS_TABLE, WAGES_TABLE):
+        lake.register(BRONZE, table)
     return bronze_counts(lake)
 
 

@@ -57,11 +57,17 @@ class Lake:
                              .alias(f.name) for f in schema.fields])
         return df
 
+    def register(self, layer: str, name: str) -> None:
+        """Name the table ``<layer>.<name>`` in the session catalog."""
+        self._register(layer, name)
+
     def _register(self, layer: str, name: str) -> None:
         if not self.register_tables:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        if not self.exists(layer, name):
+            return  # an empty partitioned write leaves no files to register yet
         self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name),
                                        source="parquet")
 
@@ -91,7 +97,8 @@ class Lake:
         partition. Incoming rows win, unless ``prefer`` names columns by which
         stored and incoming rows compete (greatest wins), which makes replays
         and out-of-order batches harmless. With ``replace_partitions`` the
-        touched partitions are replaced by the batch rows instead.
+        touched partitions are replaced by the batch rows instead. Merges run in
+        loops, so they do not touch the catalog; call ``register`` when done.
         """
         if partition_by not in keys:
             raise ValueError("the partition column must be part of the merge key")
@@ -121,7 +128,6 @@ class Lake:
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(layer, name)))
-        self._register(layer, name)
 
     def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` as a view evaluated on read, named ``<layer>_<name>``."""

@@ -20,7 +20,7 @@ from countylens.functions.keys import URBANICITY_BANDS
 from countylens.operators import diagnostics as DG
 from countylens.operators.ols import OlsFit, fit_ols, treatment_columns
 from countylens.plans.models import DESIGN_COLUMNS, DESIGN_NUMERIC
-from countylens.session import checkpoint_dir
+from countylens.session import materialise
 
 TARGET = "wage_adjusted_ppp_loan_amount"
 Y = "log_target"
@@ -65,12 +65,6 @@ def treatment_encode(design: DataFrame) -> DataFrame:
                          *treatment_columns("urbanicity", URBANICITY_LEVELS, REFERENCE_LEVEL))
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fit_models(reg_design: DataFrame, specs: Sequence[ModelSpec] = MODELS) -> dict[str, OlsFit]:
     return {s.name: fit_ols(reg_design, Y, s.terms, cov_type=s.cov_type) for s in specs}
 
@@ -151,8 +145,3 @@ def fit_within_levels(reg_design: DataFrame, spec: ModelSpec = ROBUST_WITHIN_LEV
     return fit.coef_table(spec.cov_type).select(
         "urbanicity", "term", "n", "coef", "std_err", "statistic", "p_value", "ci_low", "ci_high")
 
-
-__all__ = ["MODELS", "BASELINE", "ROBUST", "regression_design", "fit_models", "coef_table",
-           "fit_stats_table", "vif_table", "breusch_pagan_table", "residual_table",
-           "diagnostics_summary", "fit_within_levels", "treatment_encode", "materialise",
-           "DESIGN_NUMERIC"]

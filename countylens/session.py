@@ -71,3 +71,14 @@ def lake_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one run of a writing job."""
     return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df):
+    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+
+    Used for small, reused intermediates (county features, residuals): later
+    passes read the stored rows instead of recomputing the lineage, and a lost
+    executor does not force the upstream joins to run again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

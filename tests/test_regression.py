@@ -16,6 +16,7 @@ from countylens.operators.ols import FitError, fit_ols
 from countylens.operators.ranking import with_global_rank
 from countylens.plans import models as M
 from countylens.plans import regression as RG
+from countylens.session import materialise
 from countylens.tables import Landed
 
 X = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
@@ -96,7 +97,7 @@ def test_distributions_match_numerical_integration():
 @pytest.fixture(scope="module")
 def real(spark, sf001):
     design = M.design_matrix(features_from(Landed(spark, sf001)))
-    reg = RG.materialise(RG.regression_design(design))
+    reg = materialise(RG.regression_design(design))
     pdf = reg.toPandas()
     return reg, pdf, RG.fit_models(reg)
 
@@ -156,7 +157,7 @@ def test_residual_outputs_are_consistent(real):
 
 def test_diagnostics_match_numpy(spark, real):
     _, pdf, fits = real
-    res = RG.materialise(RG.residual_table(fits))
+    res = materialise(RG.residual_table(fits))
     pres = res.toPandas()
     norm = {r.model: r for r in DG.normality(res, ["model"]).collect()}
     box = {r.model: r for r in DG.box_stats(res, ["model"]).collect()}
