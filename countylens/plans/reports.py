@@ -327,13 +327,16 @@ def replacement_char_report(loans: DataFrame) -> DataFrame:
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs (NaN included), blank text and distinct values.
 
-    One aggregation per table; distinct counts are planned by Spark as an
-    expand-and-aggregate, so no column's values gather in one task.
+    NULL and blank counts come from one aggregation per table. Each column's
+    distinct values are counted by its own two-stage aggregation, which reads
+    only that column and combines map-side, instead of copying every row once
+    per column as a multi-column distinct count would.
     """
     parts = []
     for name, df in tables.items():
+        fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, field in enumerate(df.schema.fields):
+        for i, field in enumerate(fields):
             c = F.col(f"`{field.name}`")
             is_null = c.isNull()
             if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -343,13 +346,19 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 aggs.append(F.count_if(F.regexp_like(c, F.lit("^\\s*$"))).alias(f"b{i}"))
             else:
                 aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
         totals = df.agg(*aggs)
-        n = len(df.schema.fields)
-        stack = ", ".join(f"'{f.name}', n{i}, b{i}, d{i}" for i, f in enumerate(df.schema.fields))
-        parts.append(totals.select(
+        stack = ", ".join(f"'{f.name}', n{i}, b{i}" for i, f in enumerate(fields))
+        counted = totals.select(
             F.lit(name).alias("table_name"), F.col("__rows").alias("rows"),
-            F.expr(f"stack({n}, {stack}) AS (column_name, nulls, blanks, distinct_values)")))
+            F.expr(f"stack({len(fields)}, {stack}) AS (column_name, nulls, blanks)"))
+        distinct = None
+        for field in fields:
+            c = F.col(f"`{field.name}`")
+            one = (df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
+                   .agg(F.count(F.lit(1)).alias("distinct_values"))
+                   .select(F.lit(field.name).alias("column_name"), "distinct_values"))
+            distinct = one if distinct is None else distinct.unionByName(one)
+        parts.append(counted.join(distinct, "column_name"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
