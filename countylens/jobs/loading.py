@@ -17,7 +17,8 @@ from countylens.plans.layers import transform_layers as build_layers
 from countylens.session import materialise, new_run_dir
 from countylens.sources import archives as A
 from countylens.sources import links as LK
-from countylens.tables import LANDED_TABLES, LOAD_LOG, LOANS, WAGE_MEMBERS, WAGES, Landed
+from countylens.tables import (LANDED_TABLES, LOAD_LOG, LOAD_LOG_SCHEMA, LOANS, WAGE_MEMBERS,
+                               WAGES, Landed)
 
 
 def new_lake(spark: SparkSession, label: str) -> Lake:
@@ -48,7 +49,7 @@ def load_loans_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Load loan files not yet logged complete; return their merged rows."""
     t = Landed(spark, folder)
     lake = new_lake(spark, "loans")
-    B.seed_load_log(lake, t.table(LOAD_LOG))
+    B.seed_load_log(lake, t.optional(LOAD_LOG, LOAD_LOG_SCHEMA))
     return B.load_new_loan_files(spark, t.table(LOANS), lake)
 
 

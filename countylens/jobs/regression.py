@@ -128,9 +128,9 @@ def write_diagnostics(spark: SparkSession, fits, residuals: DataFrame, out_dir:
         f"{out_dir}/histogram")
     DG.qq_points(residuals, ["model"]).write.mode("overwrite").partitionBy("model").parquet(
         f"{out_dir}/qq")
-    DG.box_stats(residuals, ["model"]).write.mode("overwrite").partitionBy("model").parquet(
-        f"{out_dir}/box")
-    summary = RG.diagnostics_summary(spark, fits, residuals)
+    box = materialise(DG.box_stats(residuals, ["model"]))
+    box.write.mode("overwrite").partitionBy("model").parquet(f"{out_dir}/box")
+    summary = RG.diagnostics_summary(spark, fits, residuals, box=box)
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countylens.jobs.models import features_from
 from countylens.plans import models as M
 from countylens.plans import reports as R
-from countylens.tables import LANDED_TABLES, Landed
+from countylens.tables import LANDED_TABLES, LOAD_LOG, LOAD_LOG_SCHEMA, Landed
 
 
 def unmatched_county_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,7 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files with a complete load in the log, with their last successful load."""
     t = Landed(spark, folder)
-    return R.loaded_files(t.loan_load_log, t.relief_loans)
+    return R.loaded_files(t.optional(LOAD_LOG, LOAD_LOG_SCHEMA), t.relief_loans)
 
 
 def latest_loan_state(spark: SparkSession, folder: str) -> DataFrame:

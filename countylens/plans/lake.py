@@ -64,7 +64,7 @@ class Lake:
     def _register(self, layer: str, name: str) -> None:
         if not self.register_tables:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         if not self.exists(layer, name):
             return  # an empty partitioned write leaves no files to register yet

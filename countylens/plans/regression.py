@@ -125,12 +125,16 @@ def residual_table(fits: dict[str, OlsFit], specs: Sequence[ModelSpec] = MODELS,
 
 
 def diagnostics_summary(spark: SparkSession, fits: dict[str, OlsFit], residuals: DataFrame,
-                        specs: Sequence[ModelSpec] = MODELS) -> DataFrame:
-    """Breusch-Pagan, normality, Durbin-Watson and outlier count per model, from one residual set."""
+                        specs: Sequence[ModelSpec] = MODELS, box: DataFrame | None = None
+                        ) -> DataFrame:
+    """Breusch-Pagan, normality, Durbin-Watson and outlier count per model, from one residual set.
+
+    ``box`` may pass box statistics already computed from the same residuals.
+    """
     bp = breusch_pagan_table(spark, fits, specs)
     norm = DG.normality(residuals, ["model"]).select("model", "skew", "kurtosis", "jarque_bera")
     dw = DG.durbin_watson(residuals, ["model"], ROW_ORDER)
-    box = DG.box_stats(residuals, ["model"]).select(
+    box = (box if box is not None else DG.box_stats(residuals, ["model"])).select(
         "model", (F.col("low_outliers") + F.col("high_outliers")).alias("outliers"))
     return (bp.join(norm, "model").join(dw, "model").join(box, "model")
             .select("model", "bp_stat", "bp_p", "skew", "kurtosis", "jarque_bera",

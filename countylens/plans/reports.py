@@ -358,7 +358,8 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("distinct_values"))
                    .select(F.lit(field.name).alias("column_name"), "distinct_values"))
             distinct = one if distinct is None else distinct.unionByName(one)
-        parts.append(counted.join(distinct, "column_name"))
+        parts.append(counted.join(distinct, "column_name", "left")
+                     .fillna(0, subset=["distinct_values"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

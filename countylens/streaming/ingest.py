@@ -2,7 +2,9 @@
 
 Each stream reads a landing folder with a declared schema, one landed file
 per loan file or archive, and upserts every micro-batch into the lake with
-``foreachBatch``. The stream checkpoint records which files were processed,
+``foreachBatch``. A micro-batch takes every available file unless
+``files_per_batch`` caps it; the upserts depend neither on the order nor on
+the grouping of files, so both give the same table. The stream checkpoint records which files were processed,
 so a restart skips them; the upserts are idempotent (rows compete by their
 line or archive order), so a batch replayed after a failure, or a file that
 lands twice, changes nothing. There is no watermark: late files are merged
@@ -30,9 +32,15 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _loan_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(LOAN_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def _reader(spark: SparkSession, schema, files_per_batch: int | None):
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
+def _loan_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    return _reader(spark, LOAN_SCHEMA, files_per_batch).parquet(landing)
 
 
 def merge_loan_batch(lake: Lake, batch: DataFrame) -> list[str]:
@@ -50,7 +58,7 @@ def merge_loan_batch(lake: Lake, batch: DataFrame) -> list[str]:
 
 
 def stream_loan_files(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Ingest landed loan files into the bronze loan table; returns the table."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge_loan_batch(lake, batch)
@@ -60,7 +68,7 @@ def stream_loan_files(spark: SparkSession, landing: str, lake: Lake, checkpoint:
 
 
 def stream_county_loan_totals(spark: SparkSession, landing: str, states: DataFrame, lake: Lake,
-                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                              checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep county loan totals current as loan files stream in.
 
     After each batch, the touched files' totals per spelling are recomputed
@@ -94,13 +102,12 @@ def county_totals(lake: Lake, states: DataFrame) -> DataFrame:
 
 
 def stream_wage_archives(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Merge wage archive members into the annual wage table as archives land.
 
     Failing members are recorded and skipped. Returns the merged wage table.
     """
-    stream = (spark.readStream.schema(MEMBER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    stream = _reader(spark, MEMBER_SCHEMA, files_per_batch).parquet(landing)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         B.merge_wage_members(lake, batch)

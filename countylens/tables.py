@@ -7,6 +7,7 @@ as text, so that codes keep their leading zeros and numbers are cast exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -153,3 +154,12 @@ class Landed:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
+
+    def optional(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table if it was landed, else an empty table with ``schema``."""
+        try:
+            df = read_table(self.spark, self.folder, name)
+            df.schema
+            return df
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
