@@ -55,11 +55,13 @@ def with_global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "
         bounds = [sample[i] for i in range(step, len(sample), step)][: buckets - 1]
     else:
         bounds = []
-    if bounds:
-        lits = F.array(*[_literal_key(df, key_cols, b) for b in bounds])
-        bucket = F.size(F.filter(lits, lambda b: b <= key))
-    else:
-        bucket = F.lit(0)
+    if not bounds:
+        # Everything fits one bucket (at most target_bucket_rows rows): rank with
+        # a window partitioned by the groups, no offsets needed.
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
+    lits = F.array(*[_literal_key(df, key_cols, b) for b in bounds])
+    bucket = F.size(F.filter(lits, lambda b: b <= key))
     tagged = df.withColumn("__bucket", bucket)
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
@@ -67,6 +69,7 @@ def with_global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "
         F.coalesce(F.sum("__n").over(Window.orderBy("__bucket")
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     within = Window.partitionBy("__bucket").orderBy(*key_cols)
+    # The offsets table has one row per bucket, so at most MAX_BUCKETS rows.
     ranked = (tagged.withColumn("__pos", F.row_number().over(within))
               .join(F.broadcast(offsets.select("__bucket", "__offset")), "__bucket")
               .withColumn("__global", F.col("__pos") + F.col("__offset")))
