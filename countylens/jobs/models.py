@@ -114,7 +114,7 @@ def completeness_check(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """First five design rows in a fixed order (a top-5 report)."""
     design = M.design_matrix(features_from(Landed(spark, folder)), report=False)
-    return design.orderBy(*M.DESIGN_COLUMNS).limit(5)
+    return design.orderBy(*M.DESIGN_ROW_ORDER).limit(5)
 
 
 def county_elections_by_year(spark: SparkSession, folder: str) -> DataFrame:

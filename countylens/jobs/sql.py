@@ -240,7 +240,7 @@ SELECT * FROM design
 PREVIEW_ROWS = f"""
 WITH {DESIGN_CTE}
 SELECT * FROM design
-ORDER BY county, state, urbanicity, {', '.join(_DOUBLES)}
+ORDER BY state, county, urbanicity, {', '.join(_DOUBLES)}
 LIMIT 5
 """
 

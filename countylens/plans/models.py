@@ -55,6 +55,8 @@ FEATURE_COLUMNS = ("county", "state", "urbanicity", "ppp_loan_amount", "total_an
 DESIGN_COLUMNS = tuple(c for c in FEATURE_COLUMNS
                        if c not in ("ppp_loan_amount", "total_annual_wages"))
 DESIGN_NUMERIC = DESIGN_COLUMNS[3:]
+# Fixed row order of the design: state, county and urbanicity as bytes, then the numbers.
+DESIGN_ROW_ORDER = ("state", "county", "urbanicity", *DESIGN_NUMERIC)
 
 
 # ---------------------------------------------------------------- loans

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from countylens.functions.keys import URBANICITY_BANDS
 from countylens.operators import diagnostics as DG
 from countylens.operators.ols import OlsFit, fit_ols, treatment_columns
-from countylens.plans.models import DESIGN_COLUMNS, DESIGN_NUMERIC
+from countylens.plans.models import DESIGN_COLUMNS, DESIGN_NUMERIC, DESIGN_ROW_ORDER
 from countylens.session import materialise
 
 TARGET = "wage_adjusted_ppp_loan_amount"
@@ -27,8 +27,8 @@ Y = "log_target"
 URBANICITY_LEVELS = tuple(label for label, _ in URBANICITY_BANDS)
 REFERENCE_LEVEL = "urban"
 ID_COLUMNS = ("county", "state", "urbanicity")
-# Row order for order-dependent statistics: identifiers, then numeric columns.
-ROW_ORDER = DESIGN_COLUMNS
+# Row order for order-dependent statistics: state, county, urbanicity, then numbers.
+ROW_ORDER = DESIGN_ROW_ORDER
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def breusch_pagan_table(spark: SparkSession, fits: dict[str, OlsFit],
 
 
 def residual_table(fits: dict[str, OlsFit], specs: Sequence[ModelSpec] = MODELS,
-                   keep: Sequence[str] = ROW_ORDER) -> DataFrame:
+                   keep: Sequence[str] = DESIGN_COLUMNS) -> DataFrame:
     """Fitted value, residual, leverage and Cook's distance per model and design row."""
     parts = [fits[s.name].residuals(keep=keep).select(F.lit(s.name).alias("model"), "*")
              for s in specs]
