@@ -83,13 +83,8 @@ def county_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def features_from(t: Landed) -> DataFrame:
     """The gold feature view built from the landed tables of ``t``."""
-    return M.county_features(
-        M.county_loans(t.relief_loans, t.state_codes),
-        M.county_bridge(t.relief_loans, t.state_codes, t.county_population),
-        M.county_census(t.county_population),
-        M.county_wages(t.wage_annual),
-        M.county_elections(t.county_votes),
-        M.county_urbanicity(t.rural_urban_codes))
+    return M.features_from_loans(t.relief_loans, t.state_codes, t.county_population,
+                                 t.wage_annual, t.county_votes, t.rural_urban_codes)
 
 
 def county_features(spark: SparkSession, folder: str) -> DataFrame:

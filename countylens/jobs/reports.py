@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countylens.jobs.models import features_from
 from countylens.plans import models as M
 from countylens.plans import reports as R
+from countylens.session import materialise
 from countylens.tables import LANDED_TABLES, LOAD_LOG, LOAD_LOG_SCHEMA, Landed
 
 
@@ -70,9 +71,10 @@ def lender_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def forgiveness_rate_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Share of approved dollars forgiven per census county."""
     t = Landed(spark, folder)
+    per_spelling = materialise(M.spelling_totals(t.relief_loans))
     return R.forgiveness_rate_by_county(
-        M.county_loans(t.relief_loans, t.state_codes),
-        M.county_bridge(t.relief_loans, t.state_codes, t.county_population))
+        M.county_loans_from_totals(per_spelling, t.state_codes),
+        M.bridge_for_spellings(per_spelling, t.state_codes, t.county_population))
 
 
 def wage_growth_by_county(spark: SparkSession, folder: str) -> DataFrame:

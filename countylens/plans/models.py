@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions import keys as K
 from countylens.operators.merge import latest_per_key
+from countylens.session import materialise
 from countylens.tables import LOAN_KEY
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,24 @@ def loan_spellings(loans: DataFrame, excluded_states=BRIDGE_EXCLUDED_STATES) ->
     return rows.select("project_state", "project_county_name").distinct()
 
 
+def features_from_loans(loans: DataFrame, states: DataFrame, population: DataFrame,
+                        wages: DataFrame, votes: DataFrame, codes: DataFrame,
+                        merged: bool = False) -> DataFrame:
+    """The gold feature view from the source tables, reading the loans once.
+
+    The feature view keeps only bridge rows whose spelling has loan totals, so
+    the bridge is built from the spellings of the per-spelling totals. Those
+    totals (one row per spelling) are stored once, so the loans are scanned
+    and merged a single time for both branches.
+    """
+    per_spelling = materialise(spelling_totals(loans, merged))
+    return county_features(
+        county_loans_from_totals(per_spelling, states),
+        bridge_for_spellings(per_spelling, states, population),
+        county_census(population), county_wages(wages), county_elections(votes),
+        county_urbanicity(codes))
+
+
 def census_counties(population: DataFrame) -> DataFrame:
     """Distinct census counties with their match key and five-digit code."""
     return (population.select("stname", "ctyname", "state", "county").distinct()
@@ -87,6 +106,29 @@ def census_counties(population: DataFrame) -> DataFrame:
                     K.census_name_key("ctyname").alias("name_key")))
 
 
+def bridge_for_spellings(spellings: DataFrame, states: DataFrame, population: DataFrame,
+                         excluded_states=BRIDGE_EXCLUDED_STATES) -> DataFrame:
+    """Census counties matching each distinct (project_state, project_county_name).
+
+    A spelling's bridge rows depend on the spelling alone, so any set of
+    spellings (all landed ones, or only those with loan totals) can be
+    bridged without rereading the loans.
+    """
+    rows = spellings.where(F.col("project_county_name").isNotNull())
+    if excluded_states:
+        rows = rows.where(~F.col("project_state").isin(list(excluded_states)))
+    named = (rows.select("project_state", "project_county_name").distinct()
+             .join(state_lookup(states), F.col("project_state") == F.col("stusab"))
+             .select("state_name", "project_state", "project_county_name",
+                     K.loan_name_key("project_state", "project_county_name").alias("name_key")))
+    counties = census_counties(population)
+    matched = named.join(
+        counties, (named.state_name == counties.stname) & (named.name_key == counties.name_key))
+    return matched.select(
+        named.state_name, named.project_county_name,
+        counties.ctyname.alias("census_county_name"), counties.area_fips).distinct()
+
+
 def county_bridge(loans: DataFrame, states: DataFrame, population: DataFrame,
                   excluded_states=BRIDGE_EXCLUDED_STATES) -> DataFrame:
     """Loan county spelling per state mapped to the census counties whose keys match.
@@ -95,18 +137,25 @@ def county_bridge(loans: DataFrame, states: DataFrame, population: DataFrame,
     between tables of county size instead of between every loan and every
     census row of its county.
     """
-    spellings = (loan_spellings(loans, excluded_states)
-                 .join(state_lookup(states), F.col("project_state") == F.col("stusab"))
-                 .select("state_name", "project_state", "project_county_name",
-                         K.loan_name_key("project_state", "project_county_name")
-                         .alias("name_key")))
-    counties = census_counties(population)
-    matched = spellings.join(
-        counties,
-        (spellings.state_name == counties.stname) & (spellings.name_key == counties.name_key))
-    return matched.select(
-        spellings.state_name, spellings.project_county_name,
-        counties.ctyname.alias("census_county_name"), counties.area_fips).distinct()
+    return bridge_for_spellings(loan_spellings(loans, excluded_states), states, population,
+                                excluded_states)
+
+
+def spelling_totals(loans: DataFrame, merged: bool = False) -> DataFrame:
+    """Loan dollar sums per (project_state, project_county_name), NULL names dropped."""
+    cols = ["project_state", "project_county_name", *AMOUNT_COLUMNS]
+    rows = loans if merged else merged_loans(loans, columns=list(LOAN_KEY) + cols)
+    return (rows.where(F.col("project_county_name").isNotNull())
+            .groupBy("project_state", "project_county_name")
+            .agg(*[F.sum(c).alias(c) for c in AMOUNT_COLUMNS]))
+
+
+def county_loans_from_totals(per_spelling: DataFrame, states: DataFrame) -> DataFrame:
+    """Per-spelling sums joined to state names and summed per (state_name, name)."""
+    joined = per_spelling.join(state_lookup(states),
+                               F.col("project_state") == F.col("stusab"))
+    return (joined.groupBy("state_name", "project_county_name")
+            .agg(*[F.sum(c).alias(c) for c in AMOUNT_COLUMNS]))
 
 
 def county_loans(loans: DataFrame, states: DataFrame, merged: bool = False) -> DataFrame:
@@ -116,15 +165,7 @@ def county_loans(loans: DataFrame, states: DataFrame, merged: bool = False) -> D
     are taken per (postal code, name) before the state lookup, so the join
     sees one row per spelling rather than one per loan.
     """
-    cols = ["project_state", "project_county_name", *AMOUNT_COLUMNS]
-    rows = loans if merged else merged_loans(loans, columns=list(LOAN_KEY) + cols)
-    per_spelling = (rows.where(F.col("project_county_name").isNotNull())
-                    .groupBy("project_state", "project_county_name")
-                    .agg(*[F.sum(c).alias(c) for c in AMOUNT_COLUMNS]))
-    joined = per_spelling.join(state_lookup(states),
-                               F.col("project_state") == F.col("stusab"))
-    return (joined.groupBy("state_name", "project_county_name")
-            .agg(*[F.sum(c).alias(c) for c in AMOUNT_COLUMNS]))
+    return county_loans_from_totals(spelling_totals(loans, merged), states)
 
 
 # ---------------------------------------------------------------- silver summaries

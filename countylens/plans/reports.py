@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from countylens.functions import keys as K
 from countylens.operators.merge import latest_per_key
 from countylens.plans import models as M
+from countylens.session import materialise
 from countylens.tables import LOAN_COLUMNS, LOAN_KEY
 
 REPLACEMENT_CHAR = "�"
@@ -31,16 +32,18 @@ def _bridge_spellings(loans: DataFrame, states: DataFrame,
     per_code = (rows.groupBy("project_state", "project_county_name")
                 .agg(F.count(F.lit(1)).alias("loans"),
                      F.sum("current_approval_amount").alias("current_approval_amount")))
-    return (per_code.join(M.state_lookup(states), F.col("project_state") == F.col("stusab"))
-            .drop("stusab"))
+    named = (per_code.join(M.state_lookup(states), F.col("project_state") == F.col("stusab"))
+             .drop("stusab"))
+    # One row per spelling, stored once: the report and its bridge both read it.
+    return materialise(named)
 
 
 def unmatched_county_names(loans: DataFrame, states: DataFrame, population: DataFrame
                            ) -> DataFrame:
     """Loan spellings that reach no census county, with their loans and dollars."""
     spellings = _bridge_spellings(loans, states)
-    bridge = M.county_bridge(loans, states, population).select(
-        "state_name", "project_county_name").distinct()
+    bridge = (M.bridge_for_spellings(spellings, states, population)
+              .select("state_name", "project_county_name").distinct())
     unmatched = spellings.join(bridge, ["state_name", "project_county_name"], "left_anti")
     return unmatched.select(
         "state_name", "project_state", "project_county_name",
@@ -51,10 +54,10 @@ def unmatched_county_names(loans: DataFrame, states: DataFrame, population: Data
 def county_match_rate_by_state(loans: DataFrame, states: DataFrame, population: DataFrame
                                ) -> DataFrame:
     """Share of spellings and of loans per state that reach a census county."""
-    spellings = (_bridge_spellings(loans, states)
-                 .groupBy("state_name", "project_county_name")
+    per_code = _bridge_spellings(loans, states)
+    spellings = (per_code.groupBy("state_name", "project_county_name")
                  .agg(F.sum("loans").alias("loans")))
-    matched = (M.county_bridge(loans, states, population)
+    matched = (M.bridge_for_spellings(per_code, states, population)
                .select("state_name", "project_county_name").distinct()
                .withColumn("matched", F.lit(True)))
     flagged = spellings.join(matched, ["state_name", "project_county_name"], "left")
