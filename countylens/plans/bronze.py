@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from countylens.operators.merge import latest_per_key
 from countylens.plans.lake import BRONZE, META, Lake
 from countylens.plans.models import merged_loans
+from countylens.session import materialise
 from countylens.sources import archives as A
 from countylens.sources.files import (NULL_TOKENS, cast_to_schema, normalize_columns, scan_csv,
                                       scan_delimited)
@@ -108,10 +109,12 @@ def merge_wage_members(lake: Lake, members: DataFrame) -> None:
     Rows compete on the five-column key by (archive, member, line), so the
     greater archive wins however often or in whatever order archives arrive.
     """
-    errors = A.member_parse_errors(members).withColumn(
+    # Members are split into header and lines once; errors and rows both read that.
+    staged = materialise(A.split_members(members))
+    errors = A.staged_errors(staged).withColumn(
         "recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
     lake.append(errors, META, MEMBER_ERRORS_TABLE)
-    parsed = A.parse_csv_members(members, with_line=True).select(
+    parsed = A.staged_rows(staged, with_line=True).select(
         *WAGE_SCHEMA.names, F.col("archive").alias("source_archive"),
         F.col("member").alias("source_member"), "source_line")
     batch = latest_per_key(parsed, WAGE_KEY, list(WAGE_PROVENANCE),

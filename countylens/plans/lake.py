@@ -122,10 +122,11 @@ class Lake:
                                         columns=batch.columns)
             else:
                 merged = upsert(target, batch, keys)
+            # The merged rows read the partitions about to be replaced: store them first.
+            checkpoint_dir(self.spark)
+            merged = merged.checkpoint(eager=True)
         else:
             merged = batch
-        checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(layer, name)))
 
