@@ -5,7 +5,8 @@ the sort key, ranked inside each bucket with a partitioned window, and shifted
 by the number of rows in earlier buckets. Bucket assignment is a fixed
 function of the key, so any boundaries give exact ranks; the sample only
 balances bucket sizes. Only the boundaries (at most ``max_buckets`` keys) and
-one count per bucket reach the driver.
+one count per bucket reach the driver. Rows tied on every order column are
+told apart by a fixed per-row id, so a hot value is split over buckets too.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countylens.session import materialise
+
 # Rows per bucket aimed for; a bucket is ranked by one task.
 TARGET_BUCKET_ROWS = 1_000_000
 MAX_BUCKETS = 4_096
@@ -44,6 +47,12 @@ def with_global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "
     key_cols = group_cols + order_cols
     total = df.count()
     buckets = min(MAX_BUCKETS, max(1, math.ceil(total / target_bucket_rows)))
+    if buckets > 1:
+        # Ties may be ranked in any order, so a fixed per-row id breaks them;
+        # boundaries then split even a value shared by most rows over buckets.
+        # The id is fixed by storing the rows once.
+        df = materialise(df.withColumn("__tie", F.monotonically_increasing_id()))
+        key_cols = key_cols + ["__tie"]
     key = _key_struct(df, key_cols)
     if buckets > 1:
         fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
@@ -79,4 +88,4 @@ def with_global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "
                   .withColumn(rank_col, F.col("__global") - F.col("__start") + F.lit(1)))
     else:
         ranked = ranked.withColumn(rank_col, F.col("__global"))
-    return ranked.drop("__bucket", "__pos", "__offset", "__global", "__start")
+    return ranked.drop("__bucket", "__pos", "__offset", "__global", "__start", "__tie")

@@ -213,6 +213,17 @@ def test_ranks_across_many_buckets(spark):
         assert part["v"].is_monotonic_increasing
 
 
+def test_ranks_with_one_hot_value(spark):
+    # A third of the rows share one value; ranks must still be exact.
+    rows = [("a", 0.0 if i % 3 == 0 else float(i)) for i in range(900)]
+    ranked = with_global_rank(spark.createDataFrame(rows, "g string, v double"), ["v"],
+                              rank_col="r", group_cols=["g"], target_bucket_rows=50).toPandas()
+    ranked = ranked.sort_values("r")
+    assert ranked["r"].tolist() == list(range(1, 901))
+    assert ranked["v"].is_monotonic_increasing
+    assert (ranked["v"].iloc[:300] == 0.0).all()
+
+
 def test_fit_within_levels(real):
     reg, pdf, _ = real
     out = RG.fit_within_levels(reg).toPandas()
