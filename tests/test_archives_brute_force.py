@@ -55,7 +55,7 @@ def _parse(folder):
 def test_parse_and_errors_match_plain_python(spark, data_root, folder_name):
     folder = os.path.join(data_root, folder_name)
     expected_rows, expected_errors = _parse(folder)
-    got = sorted(tuple(r) for r in loading.parse_csv_members(spark, folder).collect())
+    got = [tuple(r) for r in loading.parse_csv_members(spark, folder).collect()]
     assert sorted(got, key=str) == sorted((r for r, _ in expected_rows), key=str)
     errors = {(r.archive, r.member): r.reason
               for r in loading.member_parse_errors(spark, folder).collect()}
