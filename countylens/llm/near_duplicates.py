@@ -174,10 +174,11 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialise(pairs)
+        # As tables, small sets of pairs have a known size and go to the texts instead of moving them.
+        pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             break
-        found = materialise(_links(candidates, pairs, similarity))
+        found = stored(_links(candidates, pairs, similarity), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
