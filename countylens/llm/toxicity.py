@@ -54,7 +54,7 @@ class TermAutomaton:
         """terms: whether each is also to be found misspelled."""
         children: list[dict[str, int]] = [{}]
         ends: dict[int, str] = {}
-        fuzzy = [False]
+        fuzzy = [any(terms.values())]
         for term, edits in sorted(terms.items()):
             node = 0
             for letter in term:
@@ -105,7 +105,7 @@ class TermAutomaton:
         self._misspelled = np.full(len(numbers), -1)
         for places, state in numbers.items():
             for node, edits in places:
-                if node in ends and (not edits or index[ends[node]] >= 0):
+                if node in ends and (not edits or terms[ends[node]]):
                     (self._misspelled if edits else self._exact)[state] = index[ends[node]]
 
     def find(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
