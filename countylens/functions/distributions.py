@@ -1,101 +1,26 @@
 """Tail probabilities and quantiles for the handful of statistics a fit reports.
 
-These run on the driver over k numbers per model, never per data row. The
-continued fraction for the incomplete beta function and the series and
-continued fraction for the incomplete gamma function follow Press et al.,
-Numerical Recipes, chapter 6.
+They are computed by the Commons Math library that Spark ships, on the driver,
+over k numbers per model and never per data row.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 500
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
-
-
-def gammaincc(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        ap, total = a, 1.0 / a
-        term = total
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - gln)
-    b = x + 1.0 - a
-    c, d = 1.0 / _TINY, 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER + 1):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-def norm_sf(z: float) -> float:
-    """Upper tail of the standard normal distribution."""
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
+from pyspark.sql import SparkSession
 
+# 97.5% point of the standard normal distribution.
+NORMAL_975 = 1.959963984540054
 
-def norm_two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2.0))
 
+def _library():
+    return SparkSession.active()._jvm.org.apache.commons.math3
 
-# 97.5% point of the standard normal distribution.
-NORMAL_975 = 1.959963984540054
+
+def norm_two_sided(z: float) -> float:
+    """Two-sided p-value of a standard normal statistic."""
+    return math.erfc(abs(z) / math.sqrt(2.0))
 
 
 def t_two_sided(t: float, df: float) -> float:
@@ -104,47 +29,26 @@ def t_two_sided(t: float, df: float) -> float:
         return math.nan
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def t_cdf(t: float, df: float) -> float:
-    tail = 0.5 * t_two_sided(t, df)
-    return 1.0 - tail if t >= 0 else tail
+    # The tails of t are a beta distribution's, which stays exact where 1 - cdf would not.
+    return _library().special.Beta.regularizedBeta(df / (df + t * t), df / 2.0, 0.5)
 
 
 def t_ppf(p: float, df: float) -> float:
-    """Quantile of Student's t, by bisection on the distribution function."""
+    """Quantile of Student's t."""
     if not 0.0 < p < 1.0:
         raise ValueError("p must lie in (0, 1)")
-    if p == 0.5:
-        return 0.0
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > p:
-        lo *= 2.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, abs(mid)):
-            break
-    return 0.5 * (lo + hi)
+    return _library().distribution.TDistribution(float(df), 1e-14).inverseCumulativeProbability(float(p))
 
 
 def chi2_sf(x: float, df: float) -> float:
     """Upper tail of the chi-square distribution."""
     if math.isnan(x):
         return math.nan
-    return gammaincc(df / 2.0, x / 2.0)
+    return _library().special.Gamma.regularizedGammaQ(df / 2.0, x / 2.0) if x > 0 else 1.0
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
     """Upper tail of the F distribution with (d1, d2) degrees of freedom."""
     if math.isnan(f):
         return math.nan
-    if f <= 0:
-        return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return _library().special.Beta.regularizedBeta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0) if f > 0 else 1.0

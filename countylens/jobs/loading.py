@@ -12,7 +12,7 @@ from countylens.jobs.regression import write_diagnostics
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans import regression as RG
-from countylens.plans.lake import GOLD, Lake
+from countylens.plans.lake import BRONZE, GOLD, Lake
 from countylens.plans.layers import transform_layers as build_layers
 from countylens.session import materialise, new_run_dir
 from countylens.sources import archives as A
@@ -119,3 +119,10 @@ def refresh_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(lake.path(GOLD, "model_coefficients")).select(
         "model", "term", "coef", "std_err", "statistic", "p_value", "ci_low", "ci_high")
 
+
+def county_bridge_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """County bridge of the merged loans, stored in the bronze layer."""
+    t, lake = Landed(spark, folder), new_lake(spark, "bridge")
+    bridge = M.county_bridge(M.merged_loans(t.relief_loans), t.state_codes, t.county_population)
+    lake.replace(bridge, BRONZE, "county_bridge")
+    return lake.read(BRONZE, "county_bridge")

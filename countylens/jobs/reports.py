@@ -128,3 +128,20 @@ def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def replacement_char_report(spark: SparkSession, folder: str) -> DataFrame:
     """Loan rows per file damaged by invalid bytes."""
     return R.replacement_char_report(Landed(spark, folder).relief_loans)
+
+
+def county_industry_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sector's share of an area's private 2019 payroll and jobs."""
+    return R.county_industry_mix(Landed(spark, folder).wage_annual)
+
+
+def loan_approvals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved loans of each state by month, with typical size and running total."""
+    t = Landed(spark, folder)
+    return R.loan_approvals_by_month(t.relief_loans, t.state_codes)
+
+
+def farm_loans_by_lender(spark: SparkSession, folder: str) -> DataFrame:
+    """Farm loans of each lender and how many went to urban counties, where few farms are."""
+    t = Landed(spark, folder)
+    return R.farm_loans_by_lender(t.relief_loans, t.state_codes, t.county_population, t.rural_urban_codes)

@@ -19,19 +19,37 @@ merged AS (
 STATES = """
 states AS (SELECT DISTINCT stusab, state_name FROM state_codes)"""
 
-# Match key of a loan spelling: overrides, saint prefix, separators, lower case.
-LOAN_KEY_SQL = """lower(regexp_replace(regexp_replace(
-        CASE WHEN {s} = 'VA' AND {n} IN ('BRISTOL', 'RADFORD', 'EMPORIA', 'SALEM')
-                  THEN {n} || ' city'
-             WHEN {s} = 'SD' AND {n} = 'PINE RIDGE' THEN 'OGLALA LAKOTA'
-             WHEN {n} = 'DONA ANA' THEN 'Doña Ana'
-             ELSE {n} END,
-        '^(ST |SAINTE)', 'SAINT', 'i'), '[ ''-]', '', 'g'))"""
-
-# Match key of a census name: first suffix, first saint abbreviation, separators, lower case.
-CENSUS_KEY_SQL = """lower(regexp_replace(regexp_replace(regexp_replace({c},
-        ' (County|Parish|City and Borough|Borough|Municipality|Census Area)', '', 'i'),
-        '(St\\. |Ste\\. |^St )', 'SAINT', 'i'), '[ ''-]', '', 'g'))"""
+
+def _swap_first(text: str, words: tuple[str, ...], new: str, at_start: tuple[str, ...] = ()) -> str:
+    """SQL that replaces the word found first in a text, in any case; some count only at its start."""
+    found = [f"{{'at': instr(lower({text}), lower('{w}')), 'size': {len(w)}}}" for w in words]
+    found += [f"{{'at': CAST(starts_with(lower({text}), lower('{w}')) AS BIGINT), 'size': {len(w)}}}"
+              for w in at_start]
+    first = f"list_min(list_filter([{', '.join(found)}], lambda hit: hit['at'] > 0))"
+    return (f"coalesce(left({text}, {first}['at'] - 1) || '{new}' "
+            f"|| substr({text}, {first}['at'] + {first}['size']), {text})")
+
+
+def _plain(text: str) -> str:
+    return f"lower(replace(replace(replace({text}, ' ', ''), '-', ''), '''', ''))"
+
+
+# Corrected loan spellings, by state and name; '*' stands for any state.
+CORRECTIONS = {"VA/BRISTOL": "BRISTOL city", "VA/RADFORD": "RADFORD city",
+               "VA/EMPORIA": "EMPORIA city", "VA/SALEM": "SALEM city",
+               "SD/PINE RIDGE": "OGLALA LAKOTA", "*/DONA ANA": "Doña Ana"}
+
+
+def _loan_key(state: str, name: str) -> str:
+    known = "MAP {" + ", ".join(f"'{k}': '{v}'" for k, v in CORRECTIONS.items()) + "}"
+    fixed = f"coalesce({known}[{state} || '/' || {name}], {known}['*/' || {name}], {name})"
+    return _plain(_swap_first(fixed, (), "SAINT", at_start=("ST ", "SAINTE")))
+
+
+def _census_key(name: str) -> str:
+    kinds = (" County", " Parish", " City and Borough", " Borough", " Municipality", " Census Area")
+    return _plain(_swap_first(_swap_first(name, kinds, ""), ("St. ", "Ste. "), "SAINT", at_start=("St ",)))
+
 
 FIPS_REPAIR_SQL = """(CASE WHEN try_cast(trim({c}) AS DECIMAL(38, 10))
                  = floor(try_cast(trim({c}) AS DECIMAL(38, 10)))
@@ -48,13 +66,13 @@ def _repair(c: str) -> str:
 
 LOAN_NAME_KEY = f"""
 SELECT project_state, project_county_name,
-       {LOAN_KEY_SQL.format(s='project_state', n='project_county_name')} AS name_key
+       {_loan_key('project_state', 'project_county_name')} AS name_key
 FROM (SELECT DISTINCT project_state, project_county_name FROM relief_loans
       WHERE project_county_name IS NOT NULL)
 """
 
 CENSUS_NAME_KEY = f"""
-SELECT ctyname, {CENSUS_KEY_SQL.format(c='ctyname')} AS name_key
+SELECT ctyname, {_census_key('ctyname')} AS name_key
 FROM (SELECT DISTINCT ctyname FROM county_population)
 """
 
@@ -77,7 +95,7 @@ FROM (SELECT DISTINCT county_fips FROM county_votes WHERE county_fips IS NOT NUL
 BRIDGE_CTE = f"""
 spellings AS (
     SELECT DISTINCT s.state_name, l.project_county_name,
-           {LOAN_KEY_SQL.format(s='l.project_state', n='l.project_county_name')} AS name_key
+           {_loan_key('l.project_state', 'l.project_county_name')} AS name_key
     FROM (SELECT DISTINCT project_state, project_county_name FROM relief_loans
           WHERE project_county_name IS NOT NULL
             AND project_state NOT IN ('PR', 'MP', 'AE', 'VI', 'AS', 'GU')) l
@@ -85,7 +103,7 @@ spellings AS (
 counties AS (
     SELECT DISTINCT stname, ctyname,
            lpad(CAST(state AS VARCHAR), 2, '0') || lpad(CAST(county AS VARCHAR), 3, '0') AS area_fips,
-           {CENSUS_KEY_SQL.format(c='ctyname')} AS name_key
+           {_census_key('ctyname')} AS name_key
     FROM county_population),
 bridge AS (
     SELECT DISTINCT p.state_name, p.project_county_name, c.ctyname AS census_county_name,
@@ -197,26 +215,22 @@ FEATURES_CTE = f"""{COUNTY_LOANS_CTE},
 {WAGES_CTE},
 {ELECTIONS_CTE},
 {URBANICITY_CTE},
+county_facts AS (
+    SELECT * EXCLUDE (year) FROM census JOIN wages USING (area_fips)
+    JOIN elections USING (area_fips) JOIN urbanicity USING (area_fips)),
 features AS (
-    SELECT b.census_county_name AS county, b.state_name AS state, u.urbanicity,
-           pp.current_approval_amount AS ppp_loan_amount,
-           q.total_annual_wages, q.yoy_job_change_pct,
-           pp.current_approval_amount / nullif(q.total_annual_wages, 0)
-               AS wage_adjusted_ppp_loan_amount,
-           c.white_population / nullif(c.total_population, 0) AS white_pop_share,
-           c.black_population / nullif(c.total_population, 0) AS black_pop_share,
-           c.asian_population / nullif(c.total_population, 0) AS asian_pop_share,
-           (c.native_american_population + c.native_hawaiian_pacific_islander_population)
-               / nullif(c.total_population, 0) AS native_pop_share,
-           c.hispanic_population / nullif(c.total_population, 0) AS hispanic_share,
-           e.republican / nullif(e.total, 0) AS trump_share
-    FROM county_loans pp
-    JOIN bridge b ON pp.project_county_name = b.project_county_name
-                 AND pp.state_name = b.state_name
-    JOIN census c ON b.area_fips = c.area_fips
-    JOIN wages q ON c.area_fips = q.area_fips
-    JOIN elections e ON b.area_fips = e.area_fips
-    JOIN urbanicity u ON b.area_fips = u.area_fips)"""
+    SELECT census_county_name AS county, state_name AS state, urbanicity,
+           current_approval_amount AS ppp_loan_amount, total_annual_wages, yoy_job_change_pct,
+           current_approval_amount / nullif(total_annual_wages, 0) AS wage_adjusted_ppp_loan_amount,
+           white_population / nullif(total_population, 0) AS white_pop_share,
+           black_population / nullif(total_population, 0) AS black_pop_share,
+           asian_population / nullif(total_population, 0) AS asian_pop_share,
+           (native_american_population + native_hawaiian_pacific_islander_population)
+               / nullif(total_population, 0) AS native_pop_share,
+           hispanic_population / nullif(total_population, 0) AS hispanic_share,
+           republican / nullif(total, 0) AS trump_share
+    FROM county_facts JOIN bridge USING (area_fips)
+    JOIN county_loans USING (state_name, project_county_name))"""
 
 COUNTY_FEATURES = f"""
 WITH {FEATURES_CTE}
@@ -268,7 +282,7 @@ totals AS (
 
 TREATMENT_ENCODE = f"""
 WITH {DESIGN_CTE}
-SELECT *, 1.0 AS intercept,
+SELECT county, state, urbanicity, 1.0 AS intercept,
        CASE WHEN urbanicity = 'rural' THEN 1.0 ELSE 0.0 END AS rural,
        CASE WHEN urbanicity = 'suburban' THEN 1.0 ELSE 0.0 END AS suburban
 FROM design
@@ -292,12 +306,12 @@ FROM features GROUP BY state, county HAVING count(*) > 1
 
 WAGE_ADJUSTED_LOANS_BY_URBANICITY = f"""
 WITH {FEATURES_CTE}
-SELECT urbanicity, count(*) AS counties, sum(ppp_loan_amount) AS ppp_loan_amount,
-       CAST(sum(total_annual_wages) AS BIGINT) AS total_annual_wages,
-       avg(wage_adjusted_ppp_loan_amount) AS mean_wage_adjusted_ppp_loan_amount,
-       sum(ppp_loan_amount) / nullif(sum(total_annual_wages), 0)
-           AS pooled_wage_adjusted_ppp_loan_amount
-FROM features GROUP BY urbanicity
+SELECT urbanicity, count(*) AS counties,
+       sum(ppp_loan_amount) FILTER (WHERE total_annual_wages IS NOT NULL)
+           / nullif(sum(total_annual_wages) FILTER (WHERE ppp_loan_amount IS NOT NULL), 0) AS pooled_ratio,
+       avg(wage_adjusted_ppp_loan_amount) AS mean_ratio,
+       median(wage_adjusted_ppp_loan_amount) AS median_ratio
+FROM features WHERE urbanicity IS NOT NULL GROUP BY urbanicity
 """
 
 TOP_COUNTIES_BY_WAGE_ADJUSTED_LOANS = f"""
@@ -306,8 +320,7 @@ ranked AS (
     SELECT *, row_number() OVER (PARTITION BY state ORDER BY wage_adjusted_ppp_loan_amount DESC,
                                  county, ppp_loan_amount DESC) AS rank
     FROM features WHERE wage_adjusted_ppp_loan_amount IS NOT NULL)
-SELECT state, rank, county, urbanicity, ppp_loan_amount, total_annual_wages,
-       wage_adjusted_ppp_loan_amount
+SELECT state, rank, county, wage_adjusted_ppp_loan_amount, ppp_loan_amount
 FROM ranked WHERE rank <= 5
 """
 
@@ -361,13 +374,18 @@ FROM per_name GROUP BY state_name
 """
 
 UNMATCHED_COUNTY_NAMES = f"""
-WITH {_BRIDGE_LOANS_CTE}
-SELECT e.state_name, e.project_state, e.project_county_name,
-       {LOAN_KEY_SQL.format(s='e.project_state', n='e.project_county_name')} AS name_key,
-       count(*) AS loans, sum(e.current_approval_amount) AS current_approval_amount
-FROM eligible e ANTI JOIN matched m
-  ON e.state_name = m.state_name AND e.project_county_name = m.project_county_name
-GROUP BY e.state_name, e.project_state, e.project_county_name
+WITH {_BRIDGE_LOANS_CTE},
+reached AS (SELECT DISTINCT project_state, project_county_name
+            FROM eligible JOIN matched USING (state_name, project_county_name))
+SELECT project_state, project_county_name,
+       {_loan_key('project_state', 'project_county_name')} AS name_key,
+       count(*) AS loans, sum(current_approval_amount) AS current_approval_amount
+FROM merged
+WHERE project_county_name IS NOT NULL
+  AND coalesce(project_state, '') NOT IN ('PR', 'MP', 'AE', 'VI', 'AS', 'GU')
+  AND NOT EXISTS (SELECT 1 FROM reached WHERE reached.project_state = merged.project_state
+                  AND reached.project_county_name = merged.project_county_name)
+GROUP BY project_state, project_county_name
 """
 
 UNKNOWN_STATE_LOANS = f"""
@@ -422,21 +440,14 @@ GROUP BY b.area_fips, b.census_county_name, b.state_name
 """
 
 WAGE_GROWTH_BY_COUNTY = """
-WITH rows AS (
-    SELECT lpad(area_fips, 5, '0') AS area_fips, year, total_annual_wages, annual_avg_emplvl
-    FROM wage_annual WHERE industry_code = '10' AND own_code = 5 AND year IN (2019, 2020)),
-w AS (
-    SELECT area_fips,
-           CAST(sum(total_annual_wages) FILTER (WHERE year = 2019) AS BIGINT) AS w19,
-           CAST(sum(total_annual_wages) FILTER (WHERE year = 2020) AS BIGINT) AS w20,
-           CAST(sum(annual_avg_emplvl) FILTER (WHERE year = 2019) AS BIGINT) AS e19,
-           CAST(sum(annual_avg_emplvl) FILTER (WHERE year = 2020) AS BIGINT) AS e20
-    FROM rows GROUP BY area_fips)
-SELECT area_fips, w19 AS total_annual_wages_2019, w20 AS total_annual_wages_2020,
-       e19 AS annual_avg_emplvl_2019, e20 AS annual_avg_emplvl_2020,
-       CAST(w20 - w19 AS DOUBLE) / nullif(w19, 0) AS wage_growth,
-       e20 - e19 AS job_change, CAST(e20 - e19 AS DOUBLE) / nullif(e19, 0) AS job_change_pct
-FROM w
+WITH sums AS (
+    SELECT lpad(area_fips, 5, '0') AS area_fips, year,
+           CAST(sum(total_annual_wages) AS BIGINT) AS wages, CAST(sum(annual_avg_emplvl) AS BIGINT) AS jobs
+    FROM wage_annual WHERE industry_code = '10' AND own_code = 5 AND qtr = 'A' GROUP BY ALL)
+SELECT area_fips, old.wages AS wages_2019, new.wages AS wages_2020, old.jobs AS jobs_2019,
+       new.jobs AS jobs_2020, (new.wages - old.wages) / nullif(old.wages, 0) AS wage_growth,
+       (new.jobs - old.jobs) / nullif(old.jobs, 0) AS job_growth
+FROM (FROM sums WHERE year = 2019) old JOIN (FROM sums WHERE year = 2020) new USING (area_fips)
 """
 
 SUPPRESSED_WAGE_AREAS = """
@@ -452,8 +463,7 @@ WHERE status IS NOT NULL
 
 WAGE_AREA_TITLES = f"""
 WITH {WAGES_CTE}
-SELECT w.area_fips, t.area_title, t.area_title IS NOT NULL AS has_title,
-       w.total_annual_wages, w.yoy_job_change_pct, w.wages_per_job
+SELECT w.area_fips, t.area_title, w.total_annual_wages, w.wages_per_job
 FROM wages w LEFT JOIN (SELECT DISTINCT area_fips, area_title FROM area_titles) t
   ON w.area_fips = t.area_fips
 """
@@ -543,9 +553,64 @@ LOAD_RURAL_URBAN_CODES = "SELECT DISTINCT * FROM rural_urban_codes"
 LOAD_AREA_TITLES = "SELECT area_fips, area_title FROM area_titles"
 
 
+COUNTY_INDUSTRY_MIX = """
+WITH sums AS (
+    SELECT lpad(area_fips, 5, '0') AS area_fips, industry_code,
+           CASE WHEN count(*) FILTER (WHERE disclosure_code = 'N') = 0 THEN CAST(sum(total_annual_wages) AS BIGINT) END AS wages,
+           CASE WHEN count(*) FILTER (WHERE disclosure_code = 'N') = 0 THEN CAST(sum(annual_avg_emplvl) AS BIGINT) END AS jobs
+    FROM wage_annual
+    WHERE own_code = 5 AND year = 2019 AND (length(industry_code) = 2 OR industry_code LIKE '__-__')
+    GROUP BY ALL)
+SELECT s.area_fips, s.industry_code, s.wages AS total_annual_wages, s.jobs AS annual_avg_emplvl,
+       s.wages / nullif(a.wages, 0) AS wage_share, s.jobs / nullif(a.jobs, 0) AS job_share
+FROM sums s LEFT JOIN sums a ON a.area_fips = s.area_fips AND a.industry_code = '10'
+WHERE s.industry_code != '10'
+"""
+
+LOAN_APPROVALS_BY_MONTH = f"""
+WITH {STATES},
+latest AS (
+    SELECT * FROM relief_loans
+    QUALIFY row_number() OVER (PARTITION BY loan_number
+                               ORDER BY landed_at DESC, filename DESC, source_line DESC) = 1),
+months AS (
+    SELECT state_name, count(*) AS loans, sum(current_approval_amount) AS current_approval_amount,
+           median(current_approval_amount) AS median_amount,
+           strftime(CASE WHEN regexp_full_match(date_approved, '[0-9][0-9]/[0-9][0-9]/[0-9][0-9][0-9][0-9]')
+                         THEN try_strptime(date_approved, '%m/%d/%Y') END, '%Y-%m') AS month
+    FROM latest JOIN states ON project_state = stusab GROUP BY ALL)
+SELECT *, CASE WHEN month IS NOT NULL THEN (
+              SELECT sum(m.current_approval_amount) FROM months m
+              WHERE m.state_name = months.state_name AND m.month <= months.month) END AS running_amount
+FROM months
+"""
+
+FARM_LOANS_BY_LENDER = f"""
+WITH {BRIDGE_CTE},
+{URBANICITY_CTE},
+urban AS (
+    SELECT DISTINCT stusab, project_county_name, true AS in_town FROM bridge JOIN urbanicity USING (area_fips)
+    JOIN state_codes USING (state_name) WHERE urbanicity = 'urban'),
+latest AS (
+    SELECT *, coalesce(naics_code LIKE '111%' OR naics_code LIKE '112%', false) AS farm FROM relief_loans
+    QUALIFY row_number() OVER (PARTITION BY loan_number
+                               ORDER BY landed_at DESC, filename DESC, source_line DESC) = 1)
+SELECT lender, count(*) AS loans, count_if(farm) AS farm_loans, count_if(farm AND in_town) AS urban_farm_loans,
+       count_if(farm) / count(*) AS farm_share,
+       count_if(farm AND in_town) / nullif(count_if(farm), 0) AS urban_farm_share,
+       sum(current_approval_amount) FILTER (WHERE farm) AS farm_amount,
+       sum(current_approval_amount) FILTER (WHERE farm AND in_town) AS urban_farm_amount
+FROM latest l LEFT JOIN urban u ON l.project_state = u.stusab AND l.project_county_name = u.project_county_name
+WHERE lender IS NOT NULL GROUP BY lender
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state."""
     return {
+        "county_industry_mix": COUNTY_INDUSTRY_MIX,
+        "loan_approvals_by_month": LOAN_APPROVALS_BY_MONTH,
+        "farm_loans_by_lender": FARM_LOANS_BY_LENDER,
         "loan_name_key": LOAN_NAME_KEY,
         "census_name_key": CENSUS_NAME_KEY,
         "fips_compose": FIPS_COMPOSE,

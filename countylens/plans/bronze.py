@@ -19,8 +19,8 @@ from countylens.plans.lake import BRONZE, META, Lake
 from countylens.plans.models import merged_loans
 from countylens.session import materialise
 from countylens.sources import archives as A
-from countylens.sources.files import (NULL_TOKENS, cast_to_schema, normalize_columns, scan_csv,
-                                      scan_delimited)
+from countylens.sources.files import (NULL_TOKENS, cast_to_schema, normalize_columns,
+                                      null_tokens_to_null, scan_csv, scan_delimited)
 from countylens.tables import (AREA_TITLE_SCHEMA, LOAD_LOG_SCHEMA, LOAN_COLUMNS, LOAN_KEY,
                                LOAN_SCHEMA, POPULATION_SCHEMA, RURAL_URBAN_SCHEMA, STATE_SCHEMA,
                                VOTES_SCHEMA, WAGE_KEY, WAGE_SCHEMA)
@@ -46,7 +46,7 @@ COMPLETE, STARTED, FAILED = "complete", "started", "failed"
 def _source(spark: SparkSession, source, sep: str = ",", null_tokens=NULL_TOKENS) -> DataFrame:
     """A DataFrame as given, or headed delimited text read from a path."""
     if isinstance(source, DataFrame):
-        return normalize_columns(source)
+        return null_tokens_to_null(normalize_columns(source), null_tokens)
     return scan_csv(spark, source, sep=sep, null_tokens=null_tokens)
 
 
@@ -151,9 +151,11 @@ def completed_files(log_rows: DataFrame) -> DataFrame:
     return log_rows.where(F.col("status") == COMPLETE).select("filename").distinct()
 
 
-def _log(lake: Lake, rows: list[tuple]) -> None:
-    df = lake.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
-    lake.append(df, META, LOAD_LOG_TABLE)
+def _log(lake: Lake, files: DataFrame, status: str) -> None:
+    """Log one attempt per row of ``files`` (filename, rows_loaded)."""
+    rows = files.select("filename", F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at"),
+                        F.lit(status).alias("status"), "rows_loaded")
+    lake.append(cast_to_schema(rows, LOAD_LOG_SCHEMA), META, LOAD_LOG_TABLE)
 
 
 def read_bronze_loans(lake: Lake) -> DataFrame:
@@ -164,29 +166,21 @@ def load_new_loan_files(spark: SparkSession, landed: DataFrame, lake: Lake) -> D
     """Load the files of ``landed`` that the log does not show as complete.
 
     The new files' rows are merged on (loan_number, filename), written into
-    the bronze table by replacing those files' partitions in one committed
-    job, and only then logged 'complete' with their merged row counts. A file
+    the bronze table by replacing those files in one committed version, and only then logged 'complete' with their merged row counts. A file
     whose last attempt stopped ('started' or 'failed') is loaded again whole,
     so no file is ever partly present. Returns the newly loaded rows.
     """
     done = completed_files(read_load_log(lake))
-    new = (landed.select("filename").distinct().join(done, "filename", "left_anti"))
-    # File names only: one small row per landed file reaches the driver.
-    new_files = sorted(r["filename"] for r in new.collect())
-    if not new_files:
+    new = materialise(landed.select("filename").distinct().join(done, "filename", "left_anti"))
+    if new.isEmpty():
         return spark.createDataFrame([], LOAN_SCHEMA)
-    now = dt.datetime.now(dt.timezone.utc)
-    _log(lake, [(f, now, STARTED, None) for f in new_files])
-    batch = merged_loans(landed.where(F.col("filename").isin(new_files)),
-                         columns=list(LOAN_COLUMNS))
+    _log(lake, new.withColumn("rows_loaded", F.lit(None).cast("long")), STARTED)
+    batch = merged_loans(landed.join(new, "filename", "left_semi"), columns=list(LOAN_COLUMNS))
     lake.merge(batch.select(*LOAN_COLUMNS), BRONZE, LOANS_TABLE, list(LOAN_KEY),
                partition_by="filename", replace_partitions=True)
-    stored = read_bronze_loans(lake).where(F.col("filename").isin(new_files))
-    counts = {r["filename"]: r["n"] for r in
-              stored.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
-    done_at = dt.datetime.now(dt.timezone.utc)
-    _log(lake, [(f, done_at, COMPLETE, int(counts.get(f, 0))) for f in new_files])
-    log.info("loaded %d loan files", len(new_files))
+    stored = read_bronze_loans(lake).join(new, "filename", "left_semi").select(*LOAN_COLUMNS)
+    counts = stored.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    _log(lake, new.join(counts, "filename", "left").fillna(0, ["rows_loaded"]), COMPLETE)
     return stored
 
 

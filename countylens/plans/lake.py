@@ -1,29 +1,28 @@
 """Layered Parquet tables under one root: bronze, silver and gold.
 
-Tables are plain Parquet directories registered in the session catalog, one
-database per layer. Three write modes are offered: replace, append, and a
-merge that rewrites only the partitions a batch touches. A merge reads the
-partitions it replaces, so the merged rows are checkpointed to the reliable
-checkpoint folder first; the overwrite is then a dynamic partition overwrite,
-which Spark stages and commits at the end of the job.
+A table is a folder of versions. Every write adds one and touches no other:
+a whole table, more rows, or the new contents of some partitions (all rows that
+share a value, such as those of one loan file). Spark marks a version with
+_SUCCESS once it is whole, and readers see only marked versions, so a write
+that stops at any point leaves the table as it was. Versions that a later whole
+table has replaced stay on disk until someone removes them. One writer at a
+time is assumed for each table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countylens.operators.merge import latest_per_key, upsert
-from countylens.session import checkpoint_dir
 
 BRONZE, SILVER, GOLD, META = "bronze", "silver", "gold", "meta"
 
-# Largest number of partitions a merge names by value; beyond it a semi-join selects them.
-MAX_LISTED_PARTITIONS = 10_000
+# Kinds of version: a whole table, added rows, and the new contents of listed partitions.
+WHOLE, MORE, PART = "whole", "more", "part"
 
 
 class Lake:
@@ -37,20 +36,54 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> tuple[list[str], int]:
+        """Readable versions from the last whole table on, and the number of the next one."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            return [], 0
+        names = sorted(s.getPath().getName() for s in files.listStatus(path))
+        names = [n for n in names if n.partition("-")[2] in (WHOLE, MORE, PART)]
+        done = [n for n in names
+                if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path, f"{n}/_SUCCESS"))]
+        last = max((i for i, n in enumerate(done) if n.endswith(WHOLE)), default=0)
+        return done[last:], int(names[-1].partition("-")[0]) + 1 if names else 0
+
+    def _write(self, df: DataFrame, layer: str, name: str, kind: str,
+               partition_by: str | None = None, touched: DataFrame | None = None) -> None:
+        """Add a version, rows of a partition stored together in as many files as they need."""
+        path = f"{self.path(layer, name)}/{self._versions(layer, name)[1]:06d}-"
+        if touched is not None:
+            touched.write.parquet(f"{path}touched")
+        if partition_by:
+            df = df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by)
+        df.write.parquet(path + kind)
+
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return bool(self._versions(layer, name)[0])
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table, columns in ``schema`` order when given; an absent table reads as empty."""
-        if not self.exists(layer, name):
+        """The table, columns in ``schema`` order when given; an absent table reads as empty.
+
+        Rows of a partition that a later version rewrote are left out. A column
+        that only some versions have is NULL in the rows of the others.
+        """
+        versions, _ = self._versions(layer, name)
+        if not versions:
             if schema is None:
                 raise FileNotFoundError(self.path(layer, name))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(layer, name))
+        df = later = None
+        for version in reversed(versions):
+            path = f"{self.path(layer, name)}/{version}"
+            rows = self.spark.read.parquet(path)
+            if later is not None:
+                (key,) = later.columns
+                rows = rows.join(later, rows[key].eqNullSafe(later[key]), "left_anti")
+            df = rows if df is None else rows.unionByName(df, allowMissingColumns=True)
+            if version.endswith(PART):
+                touched = self.spark.read.parquet(path.removesuffix(PART) + "touched")
+                later = touched if later is None else later.union(touched)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                              if f.name in df.columns else F.lit(None).cast(f.dataType)
@@ -58,77 +91,55 @@ class Lake:
         return df
 
     def register(self, layer: str, name: str) -> None:
-        """Name the table ``<layer>.<name>`` in the session catalog."""
-        self._register(layer, name)
-
-    def _register(self, layer: str, name: str) -> None:
-        if not self.register_tables:
+        """Name the table ``<layer>.<name>`` in the session catalog, stored as one version."""
+        if not self.register_tables or not self.exists(layer, name):
             return
+        if len(self._versions(layer, name)[0]) > 1:
+            self._write(self.read(layer, name), layer, name, WHOLE)
+        (version,), _ = self._versions(layer, name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        if not self.exists(layer, name):
-            return  # an empty partitioned write leaves no files to register yet
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name),
-                                       source="parquet")
+        self.spark.catalog.createTable(f"{layer}.{name}", source="parquet",
+                                       path=f"{self.path(layer, name)}/{version}")
 
     def replace(self, df: DataFrame, layer: str, name: str,
                 partition_by: Sequence[str] = ()) -> None:
-        """Overwrite the whole table with ``df`` (which must not read the same table)."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        self._register(layer, name)
+        """Replace the whole table with ``df``, which may read the same table."""
+        self._write(df, layer, name, WHOLE, *partition_by)
+        self.register(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str,
-               partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        self._register(layer, name)
+    def append(self, df: DataFrame, layer: str, name: str) -> None:
+        self._write(df, layer, name, MORE)
 
     def merge(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
               partition_by: str, replace_partitions: bool = False,
-              prefer: Sequence[str] | None = None) -> None:
+              prefer: Sequence[str] | None = None, touched: DataFrame | None = None) -> None:
         """Upsert ``batch`` (one row per key) on ``keys``, rewriting only touched partitions.
 
         ``partition_by`` must be one of the keys, so a key lives in one
-        partition. Incoming rows win, unless ``prefer`` names columns by which
-        stored and incoming rows compete (greatest wins), which makes replays
-        and out-of-order batches harmless. With ``replace_partitions`` the
-        touched partitions are replaced by the batch rows instead. Merges run in
-        loops, so they do not touch the catalog; call ``register`` when done.
+        partition; NULL is a partition like any other. Incoming rows win, unless
+        ``prefer`` names columns by which stored and incoming rows compete
+        (greatest wins), which makes replays and out-of-order batches harmless.
+        With ``replace_partitions`` the touched partitions are replaced by the
+        batch rows instead; ``touched`` then lists them (one column) where the
+        batch may have no rows for some. Merges run in loops, so they do not
+        touch the catalog; call ``register`` when done.
         """
         if partition_by not in keys:
             raise ValueError("the partition column must be part of the merge key")
-        batch = batch.select(*batch.columns)
+        if touched is None:
+            touched = batch.select(partition_by).distinct()
+        merged = batch
         if self.exists(layer, name) and not replace_partitions:
-            touched = [r[0] for r in batch.select(partition_by).distinct()
-                       .limit(MAX_LISTED_PARTITIONS + 1).collect()]
-            target = self.spark.read.parquet(self.path(layer, name))
-            if len(touched) <= MAX_LISTED_PARTITIONS:
-                pcol = F.col(partition_by)
-                cond = pcol.isin([t for t in touched if t is not None])
-                if None in touched:
-                    cond = cond | pcol.isNull()
-                target = target.where(cond)
-            else:
-                target = target.join(batch.select(partition_by).distinct(), partition_by,
-                                     "left_semi")
-            target = target.select(*batch.columns)
-            if prefer:
-                merged = latest_per_key(target.unionByName(batch), keys, list(prefer),
-                                        columns=batch.columns)
-            else:
-                merged = upsert(target, batch, keys)
-            # The merged rows read the partitions about to be replaced: store them first.
-            checkpoint_dir(self.spark)
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = batch
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(self.path(layer, name)))
+            stored = self.read(layer, name)
+            part = touched.toDF("_touched")
+            target = stored.join(part, stored[partition_by].eqNullSafe(part["_touched"]), "left_semi")
+            columns = list(dict.fromkeys([*target.columns, *batch.columns]))
+            target, batch = (df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
+                                         for c in columns]) for df in (target, batch))
+            merged = (latest_per_key(target.unionByName(batch), keys, list(prefer), columns=columns)
+                      if prefer else upsert(target, batch, keys))
+        self._write(merged, layer, name, PART, partition_by, touched)
 
     def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Publish ``df`` as a view evaluated on read, named ``<layer>_<name>``."""

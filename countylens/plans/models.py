@@ -237,39 +237,31 @@ def county_features(loans_by_county: DataFrame, bridge: DataFrame, census: DataF
                     wages: DataFrame, elections: DataFrame, urbanicity: DataFrame) -> DataFrame:
     """Gold feature view: wage-adjusted loans, population shares, vote share, urbanicity.
 
-    Inner joins throughout; a county missing from any input has no row, and a
+    County facts are joined on the county code first, then given to every loan
+    spelling of the county. A county missing from any input has no row, and a
     repeated key multiplies rows. Division by zero or NULL gives NULL.
     """
-    pp, b, c = loans_by_county.alias("pp"), bridge.alias("b"), census.alias("c")
-    q, e, u = wages.alias("q"), elections.alias("e"), urbanicity.alias("u")
-    joined = (pp.join(b, (F.col("pp.project_county_name") == F.col("b.project_county_name"))
-                      & (F.col("pp.state_name") == F.col("b.state_name")))
-              .join(c, F.col("b.area_fips") == F.col("c.area_fips"))
-              .join(q, F.col("c.area_fips") == F.col("q.area_fips"))
-              .join(e, F.col("b.area_fips") == F.col("e.area_fips"))
-              .join(u, F.col("b.area_fips") == F.col("u.area_fips")))
-
-    def share(num):
-        return F.try_divide(num.cast("double"), F.col("c.total_population").cast("double"))
-
-    return joined.select(
-        F.col("b.census_county_name").alias("county"),
-        F.col("b.state_name").alias("state"),
-        F.col("u.urbanicity").alias("urbanicity"),
-        F.col("pp.current_approval_amount").alias("ppp_loan_amount"),
-        F.col("q.total_annual_wages").alias("total_annual_wages"),
-        F.col("q.yoy_job_change_pct").alias("yoy_job_change_pct"),
-        F.try_divide(F.col("pp.current_approval_amount"),
-                     F.col("q.total_annual_wages").cast("double"))
-        .alias("wage_adjusted_ppp_loan_amount"),
-        share(F.col("c.white_population")).alias("white_pop_share"),
-        share(F.col("c.black_population")).alias("black_pop_share"),
-        share(F.col("c.asian_population")).alias("asian_pop_share"),
-        share(F.col("c.native_american_population")
-              + F.col("c.native_hawaiian_pacific_islander_population")).alias("native_pop_share"),
-        share(F.col("c.hispanic_population")).alias("hispanic_share"),
-        F.try_divide(F.col("e.republican").cast("double"), F.col("e.total").cast("double"))
-        .alias("trump_share"))
+    counties = census.join(wages, "area_fips").join(elections.drop("year"), "area_fips")
+    counties = counties.join(urbanicity, "area_fips")
+
+    def ratio(part: str, whole: str):
+        return F.try_divide(F.expr(part).cast("double"), F.col(whole).cast("double"))
+
+    native = "native_american_population + native_hawaiian_pacific_islander_population"
+    facts = counties.select(
+        "area_fips", "urbanicity", "total_annual_wages", "yoy_job_change_pct",
+        ratio("white_population", "total_population").alias("white_pop_share"),
+        ratio("black_population", "total_population").alias("black_pop_share"),
+        ratio("asian_population", "total_population").alias("asian_pop_share"),
+        ratio(native, "total_population").alias("native_pop_share"),
+        ratio("hispanic_population", "total_population").alias("hispanic_share"),
+        ratio("republican", "total").alias("trump_share"))
+    spellings = loans_by_county.join(bridge, ["state_name", "project_county_name"])
+    named = spellings.select("area_fips", F.col("census_county_name").alias("county"),
+                             F.col("state_name").alias("state"),
+                             F.col("current_approval_amount").alias("ppp_loan_amount"))
+    adjusted = ratio("ppp_loan_amount", "total_annual_wages").alias("wage_adjusted_ppp_loan_amount")
+    return named.join(facts, "area_fips").select("*", adjusted).select(*FEATURE_COLUMNS)
 
 
 def missing(c: str, dtype: str):

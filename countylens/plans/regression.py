@@ -61,7 +61,7 @@ def regression_design(design: DataFrame, levels=URBANICITY_LEVELS,
 
 def treatment_encode(design: DataFrame) -> DataFrame:
     """Design rows with an intercept and 0/1 indicators for rural and suburban."""
-    return design.select(*DESIGN_COLUMNS, F.lit(1.0).alias("intercept"),
+    return design.select("county", "state", "urbanicity", F.lit(1.0).alias("intercept"),
                          *treatment_columns("urbanicity", URBANICITY_LEVELS, REFERENCE_LEVEL))
 
 

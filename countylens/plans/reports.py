@@ -40,15 +40,24 @@ def _bridge_spellings(loans: DataFrame, states: DataFrame,
 
 def unmatched_county_names(loans: DataFrame, states: DataFrame, population: DataFrame
                            ) -> DataFrame:
-    """Loan spellings that reach no census county, with their loans and dollars."""
-    spellings = _bridge_spellings(loans, states)
-    bridge = (M.bridge_for_spellings(spellings, states, population)
-              .select("state_name", "project_county_name").distinct())
-    unmatched = spellings.join(bridge, ["state_name", "project_county_name"], "left_anti")
-    return unmatched.select(
-        "state_name", "project_state", "project_county_name",
-        K.loan_name_key("project_state", "project_county_name").alias("name_key"),
-        F.col("loans").cast("long"), "current_approval_amount")
+    """Loan spellings that reach no census county, with their loans and dollars.
+
+    Loans of an unknown or missing state are among them, those of territories
+    and military mail are not.
+    """
+    cols = list(LOAN_KEY) + ["project_state", "project_county_name", "current_approval_amount"]
+    rows = M.merged_loans(loans, columns=cols).where(F.col("project_county_name").isNotNull())
+    rows = rows.where(~F.coalesce(F.col("project_state"), F.lit("")).isin(*M.BRIDGE_EXCLUDED_STATES))
+    spellings = materialise(rows.groupBy("project_state", "project_county_name").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("current_approval_amount").alias("current_approval_amount")))
+    matched = (M.bridge_for_spellings(spellings, states, population)
+               .join(M.state_lookup(states), "state_name")
+               .select(F.col("stusab").alias("project_state"), "project_county_name").distinct())
+    unmatched = spellings.join(matched, ["project_state", "project_county_name"], "left_anti")
+    key = K.loan_name_key("project_state", "project_county_name").alias("name_key")
+    return unmatched.select("project_state", "project_county_name", key, "loans",
+                            "current_approval_amount")
 
 
 def county_match_rate_by_state(loans: DataFrame, states: DataFrame, population: DataFrame
@@ -151,15 +160,15 @@ def loan_totals_by_state(loans: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def wage_adjusted_loans_by_urbanicity(features: DataFrame) -> DataFrame:
-    """Loan dollars per payroll dollar by urbanicity: pooled over counties and averaged."""
-    return (features.groupBy("urbanicity").agg(
+    """Loan dollars per payroll dollar by urbanicity: pooled, mean and median over counties."""
+    both = F.col("ppp_loan_amount").isNotNull() & F.col("total_annual_wages").isNotNull()
+    loans, wages = (F.sum(F.when(both, F.col(c)).cast("double"))
+                    for c in ("ppp_loan_amount", "total_annual_wages"))
+    return features.where(F.col("urbanicity").isNotNull()).groupBy("urbanicity").agg(
         F.count(F.lit(1)).alias("counties"),
-        F.sum("ppp_loan_amount").alias("ppp_loan_amount"),
-        F.sum("total_annual_wages").alias("total_annual_wages"),
-        F.avg("wage_adjusted_ppp_loan_amount").alias("mean_wage_adjusted_ppp_loan_amount"))
-        .withColumn("pooled_wage_adjusted_ppp_loan_amount",
-                    F.try_divide(F.col("ppp_loan_amount"),
-                                 F.col("total_annual_wages").cast("double"))))
+        F.try_divide(loans, wages).alias("pooled_ratio"),
+        F.avg("wage_adjusted_ppp_loan_amount").alias("mean_ratio"),
+        F.median("wage_adjusted_ppp_loan_amount").alias("median_ratio"))
 
 
 def top_counties_by_wage_adjusted_loans(features: DataFrame, per_state: int = 5) -> DataFrame:
@@ -169,8 +178,8 @@ def top_counties_by_wage_adjusted_loans(features: DataFrame, per_state: int = 5)
                                             F.col("county"), F.col("ppp_loan_amount").desc())
     return (ranked.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= per_state)
-            .select("state", F.col("rank").cast("long"), "county", "urbanicity",
-                    "ppp_loan_amount", "total_annual_wages", "wage_adjusted_ppp_loan_amount"))
+            .select("state", F.col("rank").cast("long"), "county",
+                    "wage_adjusted_ppp_loan_amount", "ppp_loan_amount"))
 
 
 def lender_concentration(loans: DataFrame) -> DataFrame:
@@ -212,32 +221,41 @@ def forgiveness_rate_by_county(loans_by_county: DataFrame, bridge: DataFrame) ->
 
 
 def wage_growth_by_county(wages: DataFrame, industry: str = M.WAGE_INDUSTRY,
-                          ownership: int = M.WAGE_OWNERSHIP, base_year: int = 2019,
-                          next_year: int = 2020) -> DataFrame:
-    """Private payroll and employment per area in two years, with their change."""
-    rows = wages.where((F.col("industry_code") == F.lit(industry))
-                       & (F.col("own_code") == ownership)
-                       & F.col("year").isin(base_year, next_year))
-
-    def pick(col, yr):
-        return F.sum(F.when(F.col("year") == yr, F.col(col)))
-
-    out = rows.groupBy(K.fips_pad("area_fips").alias("area_fips")).agg(
-        pick("total_annual_wages", base_year).alias("wages_base"),
-        pick("total_annual_wages", next_year).alias("wages_next"),
-        pick("annual_avg_emplvl", base_year).alias("jobs_base"),
-        pick("annual_avg_emplvl", next_year).alias("jobs_next"))
-    return out.select(
-        "area_fips",
-        F.col("wages_base").alias(f"total_annual_wages_{base_year}"),
-        F.col("wages_next").alias(f"total_annual_wages_{next_year}"),
-        F.col("jobs_base").alias(f"annual_avg_emplvl_{base_year}"),
-        F.col("jobs_next").alias(f"annual_avg_emplvl_{next_year}"),
-        F.try_divide((F.col("wages_next") - F.col("wages_base")).cast("double"),
-                     F.col("wages_base").cast("double")).alias("wage_growth"),
-        (F.col("jobs_next") - F.col("jobs_base")).alias("job_change"),
-        F.try_divide((F.col("jobs_next") - F.col("jobs_base")).cast("double"),
-                     F.col("jobs_base").cast("double")).alias("job_change_pct"))
+                          ownership: int = M.WAGE_OWNERSHIP) -> DataFrame:
+    """Private payroll and employment of areas with figures for both 2019 and 2020, and their growth."""
+    rows = wages.where((F.col("industry_code") == industry) & (F.col("own_code") == ownership)
+                       & (F.col("qtr") == "A") & F.col("year").isin(2019, 2020))
+    measures = (("wages", "total_annual_wages"), ("jobs", "annual_avg_emplvl"))
+    sums = [F.sum(F.when(F.col("year") == year, F.col(column))).alias(f"{name}_{year}")
+            for name, column in measures for year in (2019, 2020)]
+    out = (rows.groupBy(K.fips_pad("area_fips").alias("area_fips"))
+           .agg(F.count_distinct("year").alias("years"), *sums).where("years = 2").drop("years"))
+    growth = [F.try_divide((F.col(f"{name}_2020") - F.col(f"{name}_2019")).cast("double"),
+                           F.col(f"{name}_2019").cast("double")).alias(alias)
+              for name, alias in (("wages", "wage_growth"), ("jobs", "job_growth"))]
+    return out.select("*", *growth)
+
+
+def county_industry_mix(wages: DataFrame) -> DataFrame:
+    """Each sector's share of an area's private 2019 payroll and jobs.
+
+    Figures with a withheld part are NULL, as are shares of them or of nothing.
+    """
+    rows = wages.where((F.col("own_code") == M.WAGE_OWNERSHIP) & (F.col("year") == M.WAGE_YEAR)
+                       & F.col("industry_code").rlike("^[0-9]{2}(-[0-9]{2})?$"))
+    withheld = F.max(F.coalesce(F.col("disclosure_code") == "N", F.lit(False)))
+    names = ("total_annual_wages", "annual_avg_emplvl")
+    sums = (rows.groupBy(K.fips_pad("area_fips").alias("area_fips"), "industry_code")
+            .agg(withheld.alias("withheld"), *[F.sum(c).alias(c) for c in names])
+            .select("area_fips", "industry_code",
+                    *[F.when(~F.col("withheld"), F.col(c)).alias(c) for c in names]))
+    whole = (sums.where(F.col("industry_code") == M.WAGE_INDUSTRY)
+             .select("area_fips", *[F.col(c).alias(f"all_{c}") for c in names]))
+    shares = [F.try_divide(F.col(c).cast("double"), F.col(f"all_{c}").cast("double")).alias(alias)
+              for c, alias in zip(names, ("wage_share", "job_share"))]
+    sectors = sums.where(F.col("industry_code") != M.WAGE_INDUSTRY)
+    return (sectors.join(whole, "area_fips", "left")
+            .select("area_fips", "industry_code", *names, *shares))
 
 
 def suppressed_wage_areas(wages: DataFrame, industry: str = M.WAGE_INDUSTRY,
@@ -257,9 +275,8 @@ def suppressed_wage_areas(wages: DataFrame, industry: str = M.WAGE_INDUSTRY,
 def wage_area_titles(county_wage_rows: DataFrame, titles: DataFrame) -> DataFrame:
     """County wage summary with each area's published title, flagging missing titles."""
     t = titles.select("area_fips", "area_title").distinct()
-    out = county_wage_rows.join(t, "area_fips", "left")
-    return out.select("area_fips", "area_title", F.col("area_title").isNotNull().alias("has_title"),
-                      "total_annual_wages", "yoy_job_change_pct", "wages_per_job")
+    return (county_wage_rows.join(t, "area_fips", "left")
+            .select("area_fips", "area_title", "total_annual_wages", "wages_per_job"))
 
 
 # ---------------------------------------------------------------- loan files
@@ -302,14 +319,73 @@ def loan_revisions(loans: DataFrame) -> DataFrame:
 
 
 def file_row_counts(loans: DataFrame) -> DataFrame:
-    """Rows per landed file before and after merging, and its re-delivered copies."""
-    out = loans.groupBy("filename").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("loan_number").alias("merged_rows"),
-        F.count_distinct("source_line").alias("_lines"),
-        F.max("landed_at").alias("landed_at"))
-    return out.select("filename", "raw_rows", "merged_rows",
-                      (F.col("raw_rows") - F.col("_lines")).alias("exact_copies"), "landed_at")
+    """Rows per landed file before and after merging, and its re-delivered copies.
+
+    Loans and lines are counted in two steps each, so no row is copied and a
+    file with many rows is counted by many tasks.
+    """
+    def distinct(column: str, alias: str) -> DataFrame:
+        groups = loans.groupBy("filename", column).agg(F.count(F.lit(1)).alias("n"),
+                                                       F.max("landed_at").alias("landed_at"))
+        return groups.groupBy("filename").agg(F.count(column).alias(alias),
+                                              F.sum("n").alias(f"{alias}_raw"),
+                                              F.max("landed_at").alias(f"{alias}_at"))
+
+    out = distinct("loan_number", "merged_rows").join(distinct("source_line", "lines"), "filename")
+    return out.select("filename", F.col("lines_raw").alias("raw_rows"), "merged_rows",
+                      (F.col("lines_raw") - F.col("lines")).alias("exact_copies"),
+                      F.col("lines_at").alias("landed_at"))
+
+
+def loan_approvals_by_month(loans: DataFrame, states: DataFrame) -> DataFrame:
+    """Approved loans of each state by month, with their median size and the running total.
+
+    Loans without a readable date form one month without a name, which adds to
+    no running total.
+    """
+    form = F.col("date_approved").rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    date = F.when(form, F.try_to_timestamp(F.col("date_approved"), F.lit("MM/dd/yyyy")))
+    rows = latest_loan_state(loans).join(M.state_lookup(states),
+                                         F.col("project_state") == F.col("stusab"))
+    amount = "current_approval_amount"
+    months = (rows.groupBy("state_name", F.date_format(date, "yyyy-MM").alias("month"))
+              .agg(F.count(F.lit(1)).alias("loans"), F.sum(amount).alias(amount),
+                   F.median(amount).alias("median_amount")))
+    # A few hundred months for each state: the window is small however many loans there are.
+    so_far = (Window.partitionBy("state_name", F.col("month").isNull()).orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    running = F.when(F.col("month").isNotNull(), F.sum(amount).over(so_far))
+    return months.withColumn("running_amount", running)
+
+
+def farm_loans_by_lender(loans: DataFrame, states: DataFrame, population: DataFrame,
+                         codes: DataFrame) -> DataFrame:
+    """Farm loans of each lender, and how many went to urban counties.
+
+    Farms do crop or animal production. Loans are first summed by lender and
+    spelling, so that the county lookup sees no single loan.
+    """
+    farm = F.coalesce(F.col("naics_code").rlike("^11[12]"), F.lit(False))
+    amount = F.col("current_approval_amount")
+    rows = latest_loan_state(loans).where(F.col("lender").isNotNull())
+    sums = materialise(rows.groupBy("lender", "project_state", "project_county_name").agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(farm).alias("farm"),
+        F.sum(F.when(farm, amount)).alias("amount")))
+    urban = M.county_urbanicity(codes).where(F.col("urbanicity") == "urban").select("area_fips")
+    spellings = (M.bridge_for_spellings(sums, states, population)
+                 .join(urban, "area_fips", "left_semi").join(M.state_lookup(states), "state_name")
+                 .select(F.col("stusab").alias("project_state"), "project_county_name").distinct()
+                 .withColumn("urban", F.lit(True)))
+    sums = sums.join(spellings, ["project_state", "project_county_name"], "left")
+    out = sums.groupBy("lender").agg(
+        F.sum("loans").alias("loans"), F.sum("farm").alias("farm_loans"),
+        F.coalesce(F.sum(F.when(F.col("urban"), F.col("farm"))), F.lit(0)).alias("urban_farm_loans"),
+        F.sum("amount").alias("farm_amount"),
+        F.sum(F.when(F.col("urban"), F.col("amount"))).alias("urban_farm_amount"))
+    return out.select("lender", "loans", "farm_loans", "urban_farm_loans",
+                      (F.col("farm_loans") / F.col("loans")).alias("farm_share"),
+                      F.try_divide("urban_farm_loans", "farm_loans").alias("urban_farm_share"),
+                      "farm_amount", "urban_farm_amount")
 
 
 def replacement_char_report(loans: DataFrame) -> DataFrame:
@@ -357,6 +433,10 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         distinct = None
         for field in fields:
             c = F.col(f"`{field.name}`")
+            if isinstance(field.dataType, T.StringType):
+                c = F.sha2(c, 256)  # texts may be whole documents: only digests are shuffled
+            elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                c = F.when(~F.isnan(c), c)
             one = (df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
                    .agg(F.count(F.lit(1)).alias("distinct_values"))
                    .select(F.lit(field.name).alias("column_name"), "distinct_values"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def scan_csv_by_header(spark: SparkSession, paths: Sequence[str], sep: str = ","
                 .agg(F.min_by("value", "_o").alias("header")).collect())
     groups: dict[str, list[str]] = {}
     for r in per_file:
-        groups.setdefault(r["header"] or "", []).append(r["path"])
+        groups.setdefault(r["header"] or "", []).append(unquote(r["path"]))
     frames = [scan_csv(spark, files, sep=sep, with_filename=with_filename)
               for _, files in sorted(groups.items())]
     out = frames[0]

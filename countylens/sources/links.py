@@ -30,8 +30,8 @@ def attribute(tag: Column, name: str) -> Column:
 def download_url(page_url: Column, href: Column, filename: Column) -> Column:
     """Base + '/download/' + file name; an absolute href is the base, others join the page host."""
     absolute = href.startswith("http://") | href.startswith("https://")
-    host = F.concat(F.parse_url(page_url, F.lit("PROTOCOL")), F.lit("://"),
-                    F.parse_url(page_url, F.lit("HOST")))
+    host = F.concat(F.try_parse_url(page_url, F.lit("PROTOCOL")), F.lit("://"),
+                    F.try_parse_url(page_url, F.lit("HOST")))
     rooted = F.concat(host, F.when(href.startswith("/"), F.lit("")).otherwise(F.lit("/")), href)
     base = F.when(absolute, href).otherwise(rooted)
     return F.concat(base, F.lit("/download/"), filename)

@@ -43,18 +43,15 @@ def _loan_stream(spark: SparkSession, landing: str, files_per_batch: int | None)
     return _reader(spark, LOAN_SCHEMA, files_per_batch).parquet(landing)
 
 
-def merge_loan_batch(lake: Lake, batch: DataFrame) -> list[str]:
-    """Upsert one micro-batch of loan lines on (loan_number, filename); returns its files.
+def merge_loan_batch(lake: Lake, batch: DataFrame) -> None:
+    """Upsert one micro-batch of loan lines on (loan_number, filename).
 
     Stored and incoming lines of a key compete by source_line, so the result
     is the same however a file's lines are split over batches.
     """
     merged = M.merged_loans(batch, columns=list(LOAN_COLUMNS))
-    files = [r["filename"] for r in merged.select("filename").distinct().collect()]
-    if files:
-        lake.merge(merged.select(*LOAN_COLUMNS), BRONZE, B.LOANS_TABLE, list(LOAN_KEY),
-                   partition_by="filename", prefer=["source_line"])
-    return files
+    lake.merge(merged.select(*LOAN_COLUMNS), BRONZE, B.LOANS_TABLE, list(LOAN_KEY),
+               partition_by="filename", prefer=["source_line"])
 
 
 def stream_loan_files(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
@@ -77,15 +74,15 @@ def stream_county_loan_totals(spark: SparkSession, landing: str, states: DataFra
     so a repeated key replaces its earlier contribution instead of adding to it.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        files = merge_loan_batch(lake, batch)
-        if not files:
-            return
-        lines = B.read_bronze_loans(lake).where(F.col("filename").isin(files))
+        merge_loan_batch(lake, batch)
+        # Files whose lines have no county name any more lose their totals too.
+        files = batch.select("filename").distinct()
+        lines = B.read_bronze_loans(lake).join(files, "filename", "left_semi")
         totals = (lines.where(F.col("project_county_name").isNotNull())
                   .groupBy(*SPELLING_KEY)
                   .agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS]))
         lake.merge(totals, SILVER, FILE_TOTALS_TABLE, list(SPELLING_KEY),
-                   partition_by="filename", replace_partitions=True)
+                   partition_by="filename", replace_partitions=True, touched=files)
 
     _run(_loan_stream(spark, landing, files_per_batch), handle, checkpoint)
     return county_totals(lake, states)

@@ -51,9 +51,8 @@ def _key(row):
 def same_rows(spark_df, duck_cols, duck_data, rel=1e-6, abs_tol=1e-9):
     """Return (ok, message); columns are matched by name."""
     cols = spark_df.columns
-    missing = [c for c in cols if c not in duck_cols]
-    if missing:
-        return False, f"reference lacks columns {missing}"
+    if sorted(cols) != sorted(duck_cols):
+        return False, f"columns {sorted(cols)} versus {sorted(duck_cols)} expected"
     idx = [duck_cols.index(c) for c in cols]
     ours = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     theirs = sorted((tuple(_norm(r[i]) for i in idx) for r in duck_data), key=_key)
