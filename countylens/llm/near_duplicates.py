@@ -10,7 +10,7 @@ point that falls to it.
 Signatures are cut into bands. Documents with an equal band are compared with
 one leader of that band, never all with all, and a link holds only if the exact
 overlap of their multisets reaches the threshold. Bands that still span several
-groups elect new leaders until a pass finds no further link.
+groups elect more leaders, until a pass finds no further link.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents with a similarity of 0.8 share one of 20 bands of 5 registers in 99.96 % of cases.
 BANDS, BAND_REGISTERS = 20, 5
+#: Leaders that a band elects after the first pass.
+LEADERS = 16
 
 _ELEMENT = np.uint64((1 << 48) - 1)
 
@@ -167,9 +169,12 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         members = banded.withColumn("component", F.col("id"))
         if groups is not None:
             members = banded.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
-        leaders = members.groupBy("band").agg(F.min(order).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-        leaders = leaders.filter("low != high").select("band", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
+        # One leader links most documents. Bands that it leaves split get several, each drawn from all members.
+        orders = [F.struct(F.xxhash64("id", F.lit(LEADERS * turn + i)).alias("rank"), "id", "component") for i in range(LEADERS if turn else 1)]
+        drawn = F.array_distinct(F.array(*(F.struct(first["id"], first["component"]) for first in map(F.min, orders))))
+        leaders = members.groupBy("band").agg(drawn.alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = leaders.filter("low != high").select("band", F.explode("leaders").alias("leader"))
+        leaders = leaders.select("band", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
         pairs = members.join(leaders, "band").filter("component != led")
         pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tested is not None:
