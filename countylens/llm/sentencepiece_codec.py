@@ -27,7 +27,9 @@ from tokenizers import AddedToken, Tokenizer, models, normalizers
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 100_000
+#: Texts encoded at once, and new pieces handed to the tokenizer at once: they bound a worker's memory.
+TEXTS, NEW_PIECES = 32, 2_000
 
 
 @dataclass
@@ -144,8 +146,10 @@ class PieceCodec:
             known.clear()
         cut = [self._cut.findall(self.normalise(text or "")) for text in texts]
         new = list(set().union(*cut).difference(known)) if cut else []
-        for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(encoded.ids, dtype="<i4").tobytes()
+        for first in range(0, len(new), NEW_PIECES):
+            some = new[first : first + NEW_PIECES]
+            for piece, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[piece] = np.array(encoded.ids, dtype="<i4").tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4") for pieces in cut]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -168,15 +172,15 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "te
 
     @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, restored = _codec(model), [], []
-        for first in range(0, len(texts), 256):
-            part = texts.slice(first, 256).to_pylist()
+        codec, ids, sizes, restored = _codec(model), bytearray(), [0], []
+        for first in range(0, len(texts), TEXTS):
+            part = texts.slice(first, TEXTS).to_pylist()
             encoded = codec.encode(part)
-            ids += encoded
+            ids += b"".join(encoded)
+            sizes += map(len, encoded)
             restored += [codec.normalise(codec.decode(x)) == codec.normalise(text or "") for text, x in zip(part, encoded)]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        values = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), values)
         return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], names=["ids", "restored"])
 
     coded = "__coded"
