@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 #: Leaders that a band elects after the first pass.
 LEADERS = 16
+#: Leaders that a document is compared with in one pass.
+MEETINGS = 4
 
 _ELEMENT = np.uint64((1 << 48) - 1)
 
@@ -175,10 +177,14 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         leaders = members.groupBy("band").agg(drawn.alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
         leaders = leaders.filter("low != high").select("band", F.explode("leaders").alias("leader"))
         leaders = leaders.select("band", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
-        pairs = members.join(leaders, "band").filter("component != led")
-        pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        pairs = members.join(leaders, "band").filter("component != led").groupBy("id", "leader").agg(F.count("*").alias("bands"))
+        ordered = pairs.select("id", "bands", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            ordered = ordered.join(tested, ["a", "b"], "left_anti")
+        # Each document meets the leaders that share most bands with it; the others wait for the next pass.
+        best = F.slice(F.sort_array(F.collect_list(F.struct("bands", "a", "b")), False), 1, MEETINGS)
+        pairs = ordered.groupBy("id").agg(best.alias("pairs"))
+        pairs = pairs.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
         # As tables, small sets of pairs have a known size and go to the texts instead of moving them.
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
