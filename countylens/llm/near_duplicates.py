@@ -8,9 +8,11 @@ thousand times costs about ten processes. Every register keeps the earliest
 point that falls to it.
 
 Signatures are cut into bands. Documents with an equal band are compared with
-one leader of that band, never all with all, and a link holds only if the exact
-overlap of their multisets reaches the threshold. Bands that still span several
-groups elect more leaders, until a pass finds no further link.
+the leader of that band, never all with all, and a link holds only if the exact
+overlap of their multisets reaches the threshold. The leader is the document
+that shares bands with most others; in later passes those with most links lead.
+Bands that still span several groups are then also cut into finer ones with
+leaders of their own, until a pass finds no further link.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countylens.llm import bytetext as bt
@@ -31,10 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents with a similarity of 0.8 share one of 20 bands of 5 registers in 99.96 % of cases.
 BANDS, BAND_REGISTERS = 20, 5
-#: Leaders that a band elects after the first pass.
-LEADERS = 16
-#: Leaders that a document is compared with in one pass.
-MEETINGS = 4
+#: Leaders of a band after the first pass, in which it has one.
+LEADERS = 4
 
 _ELEMENT = np.uint64((1 << 48) - 1)
 
@@ -158,33 +158,33 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     classes = signed.groupBy("bag").agg(F.min(F.struct("id", "bands")).alias("first"))
     classes = materialise(classes.select("bag", "first.id", "first.bands"))
     banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    banded = materialise(banded.join(shared, "band"))
-
-    wanted = materialise(banded.select("id").distinct())
-    candidates = stored(texts.join(wanted, "id", "left_semi"), "candidates")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    # The document that most others share bands with is likely the least changed copy of its group.
+    near = banded.join(shared, "band").groupBy("id").agg(F.sum("n").alias("near"))
+    banded = materialise(classes.select("id", "bands").join(near, "id"))
+    candidates = stored(texts.join(banded, "id", "left_semi").select("id", "text"), "candidates")
 
     groups = None
     links = tested = None
-    turn = 0
-    while True:
-        members = banded.withColumn("component", F.col("id"))
+    for turn in range(BANDS // 2 + 1):
+        members = banded.select("id", "bands", "near", F.lit(0).alias("linked"), F.col("id").alias("component"))
         if groups is not None:
-            members = banded.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        # One leader links most documents. Bands that it leaves split get several, each drawn from all members.
-        orders = [F.struct(F.xxhash64("id", F.lit(LEADERS * turn + i)).alias("rank"), "id", "component") for i in range(LEADERS if turn else 1)]
-        drawn = F.array_distinct(F.array(*(F.struct(first["id"], first["component"]) for first in map(F.min, orders))))
-        leaders = members.groupBy("band").agg(drawn.alias("leaders"), F.min("component").alias("low"), F.max("component").alias("high"))
-        leaders = leaders.filter("low != high").select("band", F.explode("leaders").alias("leader"))
-        leaders = leaders.select("band", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
-        pairs = members.join(leaders, "band").filter("component != led").groupBy("id", "leader").agg(F.count("*").alias("bands"))
-        ordered = pairs.select("id", "bands", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+            members = banded.join(groups, F.col("id") == F.col("node"), "left")
+            members = members.select("id", "bands", "near", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("component", "id").alias("component"))
+        keys = F.col("bands")
+        if turn:
+            # Finer bands, made of two, find copies of a copy; each pass pairs the bands differently.
+            finer = F.transform("bands", lambda band, at: F.xxhash64(band, F.get("bands", (at + turn) % BANDS)))
+            keys = F.concat("bands", finer)
+        members = members.select(F.explode(keys).alias("band"), "id", "near", "linked", "component")
+        split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+        order = Window.partitionBy("band").orderBy(F.desc("linked"), F.desc("near"), "id")
+        leaders = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (LEADERS if turn else 1))
+        leaders = leaders.join(split, "band", "left_semi").select("band", F.col("id").alias("leader"), F.col("component").alias("led"))
+        pairs = members.join(leaders, "band").filter("component != led")
+        pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tested is not None:
-            ordered = ordered.join(tested, ["a", "b"], "left_anti")
-        # Each document meets the leaders that share most bands with it; the others wait for the next pass.
-        best = F.slice(F.sort_array(F.collect_list(F.struct("bands", "a", "b")), False), 1, MEETINGS)
-        pairs = ordered.groupBy("id").agg(best.alias("pairs"))
-        pairs = pairs.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
         # As tables, small sets of pairs have a known size and go to the texts instead of moving them.
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
@@ -194,8 +194,8 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
             break
         links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
-        groups = connected_components(links)
-        turn += 1
+        linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("linked"))
+        groups = connected_components(links).join(linked, "node")
 
     own = signed.select("id", "bag").join(classes.select("bag", F.col("id").alias("first")), "bag")
     if groups is None:
