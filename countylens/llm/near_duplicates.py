@@ -197,11 +197,13 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("linked"))
         groups = connected_components(links).join(linked, "node")
 
-    own = signed.select("id", "bag").join(classes.select("bag", F.col("id").alias("first")), "bag")
+    classes = classes.select("bag", "id")
     if groups is None:
-        return own.groupBy(F.col("id").alias(id_column)).agg(F.min("first").alias("class_id"))
-    own = own.join(groups, F.col("first") == F.col("node"), "left")
-    return own.groupBy(F.col("id").alias(id_column)).agg(F.min(F.coalesce("component", "first")).alias("class_id"))
+        classes = classes.withColumnRenamed("id", "class_id")
+    else:
+        classes = classes.join(groups, F.col("id") == F.col("node"), "left").select("bag", F.coalesce("component", "id").alias("class_id"))
+    own = signed.select("id", "bag").join(classes, "bag")
+    return own.groupBy(F.col("id").alias(id_column)).agg(F.min("class_id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
