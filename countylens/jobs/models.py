@@ -92,18 +92,24 @@ def county_features(spark: SparkSession, folder: str) -> DataFrame:
     return features_from(Landed(spark, folder))
 
 
-def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def design_matrix(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Regression input: complete gold feature rows without the dollar totals.
 
+    With ``strict`` an incomplete row raises instead of being dropped.
+
     The county features are stored once, so counting incomplete rows for the
     report does not run the joins a second time.
     """
-    return M.design_matrix(materialise(features_from(Landed(spark, folder))))
+    return M.design_matrix(materialise(features_from(Landed(spark, folder))), strict=strict)
 
 
-def completeness_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing values per column of the gold feature view."""
-    return M.completeness_report(features_from(Landed(spark, folder)))
+def completeness_check(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Missing values per column of the gold feature view; with ``strict`` incomplete rows raise."""
+    features = features_from(Landed(spark, folder))
+    if strict:
+        features = materialise(features)
+        M.design_matrix(features, strict=True)
+    return M.completeness_report(features)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ from countylens.plans.lake import BRONZE, META, Lake
 from countylens.plans.models import merged_loans
 from countylens.session import materialise
 from countylens.sources import archives as A
-from countylens.sources.files import (NULL_TOKENS, cast_to_schema, normalize_columns,
-                                      null_tokens_to_null, scan_csv, scan_delimited)
+from countylens.sources.files import (NULL_TOKENS, cast_to_schema, list_files, normalize_columns,
+                                      null_tokens_to_null, scan_csv, scan_csv_by_header,
+                                      scan_delimited)
 from countylens.tables import (AREA_TITLE_SCHEMA, LOAD_LOG_SCHEMA, LOAN_COLUMNS, LOAN_KEY,
                                LOAN_SCHEMA, POPULATION_SCHEMA, RURAL_URBAN_SCHEMA, STATE_SCHEMA,
                                VOTES_SCHEMA, WAGE_KEY, WAGE_SCHEMA)
@@ -38,6 +39,7 @@ RURAL_URBAN_TABLE = "rural_urban_2013_codes"
 BRONZE_TABLES = (LOANS_TABLE, STATES_TABLE, CENSUS_TABLE, ELECTIONS_TABLE, AREA_CODES_TABLE,
                  WAGES_TABLE, RURAL_URBAN_TABLE)
 LOAD_LOG_TABLE = "loan_load_log"
+ARCHIVE_LOG_TABLE = "wage_archive_log"
 MEMBER_ERRORS_TABLE = "wage_member_errors"
 
 COMPLETE, STARTED, FAILED = "complete", "started", "failed"
@@ -114,11 +116,13 @@ def merge_wage_members(lake: Lake, members: DataFrame) -> None:
     errors = A.staged_errors(staged).withColumn(
         "recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
     lake.append(errors, META, MEMBER_ERRORS_TABLE)
-    parsed = A.staged_rows(staged, with_line=True).select(
-        *WAGE_SCHEMA.names, F.col("archive").alias("source_archive"),
+    # Columns that no earlier archive had widen the stored table; they are kept as text.
+    columns = [*WAGE_SCHEMA.names, *A.new_columns(staged)]
+    parsed = A.staged_rows(staged, with_line=True, extra_columns=columns[len(WAGE_SCHEMA):]).select(
+        *[F.col(f"`{c}`") for c in columns], F.col("archive").alias("source_archive"),
         F.col("member").alias("source_member"), "source_line")
     batch = latest_per_key(parsed, WAGE_KEY, list(WAGE_PROVENANCE),
-                           columns=list(WAGE_SCHEMA.names) + list(WAGE_PROVENANCE))
+                           columns=columns + list(WAGE_PROVENANCE))
     lake.merge(batch, BRONZE, WAGES_TABLE, list(WAGE_KEY), partition_by="year",
                prefer=list(WAGE_PROVENANCE))
 
@@ -134,10 +138,27 @@ def load_wage_archives(spark: SparkSession, members: DataFrame, lake: Lake) -> D
     return lake.read(BRONZE, WAGES_TABLE, WAGE_SCHEMA)
 
 
+def load_wage_files(spark: SparkSession, path: str, lake: Lake) -> DataFrame:
+    """Merge the ZIP archives under ``path`` that the lake has not loaded into the wage table.
+
+    An archive is logged complete once its rows are stored; one whose load
+    stopped is merged again, which changes nothing. Returns the stored table
+    with every column that an archive brought.
+    """
+    done = completed_files(read_load_log(lake, ARCHIVE_LOG_TABLE))
+    new = materialise(list_files(spark, path, "*.zip").join(done, "filename", "left_anti"))
+    paths = [r["path"] for r in new.select("path").collect()]
+    if paths:
+        members = A.expand_archives(spark, paths, member_pattern=A.AREA_CODE_PATTERN)
+        merge_wage_members(lake, members)
+        _log(lake, new.withColumn("rows_loaded", F.lit(None).cast("long")), COMPLETE, ARCHIVE_LOG_TABLE)
+    return lake.read(BRONZE, WAGES_TABLE).drop(*WAGE_PROVENANCE)
+
+
 # ---------------------------------------------------------------- loans
 
-def read_load_log(lake: Lake) -> DataFrame:
-    return lake.read(META, LOAD_LOG_TABLE, LOAD_LOG_SCHEMA)
+def read_load_log(lake: Lake, table: str = LOAD_LOG_TABLE) -> DataFrame:
+    return lake.read(META, table, LOAD_LOG_SCHEMA)
 
 
 def seed_load_log(lake: Lake, log_rows: DataFrame) -> None:
@@ -151,11 +172,11 @@ def completed_files(log_rows: DataFrame) -> DataFrame:
     return log_rows.where(F.col("status") == COMPLETE).select("filename").distinct()
 
 
-def _log(lake: Lake, files: DataFrame, status: str) -> None:
+def _log(lake: Lake, files: DataFrame, status: str, table: str = LOAD_LOG_TABLE) -> None:
     """Log one attempt per row of ``files`` (filename, rows_loaded)."""
     rows = files.select("filename", F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at"),
                         F.lit(status).alias("status"), "rows_loaded")
-    lake.append(cast_to_schema(rows, LOAD_LOG_SCHEMA), META, LOAD_LOG_TABLE)
+    lake.append(cast_to_schema(rows, LOAD_LOG_SCHEMA), META, table)
 
 
 def read_bronze_loans(lake: Lake) -> DataFrame:
@@ -174,33 +195,62 @@ def load_new_loan_files(spark: SparkSession, landed: DataFrame, lake: Lake) -> D
     new = materialise(landed.select("filename").distinct().join(done, "filename", "left_anti"))
     if new.isEmpty():
         return spark.createDataFrame([], LOAN_SCHEMA)
+    return _store_loan_files(landed.join(new, "filename", "left_semi").select(*LOAN_COLUMNS), new, lake)
+
+
+def _store_loan_files(rows: DataFrame, new: DataFrame, lake: Lake) -> DataFrame:
+    """Store the rows of the files listed in ``new`` (filename), logging each file before and after."""
     _log(lake, new.withColumn("rows_loaded", F.lit(None).cast("long")), STARTED)
-    batch = merged_loans(landed.join(new, "filename", "left_semi"), columns=list(LOAN_COLUMNS))
-    lake.merge(batch.select(*LOAN_COLUMNS), BRONZE, LOANS_TABLE, list(LOAN_KEY),
-               partition_by="filename", replace_partitions=True)
+    lake.merge(merged_loans(rows, columns=rows.columns), BRONZE, LOANS_TABLE, list(LOAN_KEY),
+               partition_by="filename", replace_partitions=True, touched=new.select("filename"))
     stored = read_bronze_loans(lake).join(new, "filename", "left_semi").select(*LOAN_COLUMNS)
     counts = stored.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_loaded"))
     _log(lake, new.join(counts, "filename", "left").fillna(0, ["rows_loaded"]), COMPLETE)
     return stored
 
 
+def load_loan_files(spark: SparkSession, path: str, lake: Lake) -> DataFrame:
+    """Load the CSV files under ``path`` that the lake's log does not show as complete.
+
+    Headers may differ between files: columns align by name, and one that no
+    earlier file had widens the stored table. Invalid bytes become U+FFFD.
+    Returns the stored table with all its columns.
+    """
+    done = completed_files(read_load_log(lake))
+    new = materialise(list_files(spark, path, "*.csv").join(done, "filename", "left_anti"))
+    # The reader takes paths, so those of the new files reach the driver.
+    paths = [r["path"] for r in new.select("path").collect()]
+    if paths:
+        rows = scan_csv_by_header(spark, paths, schema=LOAN_SCHEMA, multi_line=True)
+        _store_loan_files(rows, new.select("filename"), lake)
+    return lake.read(BRONZE, LOANS_TABLE) if lake.exists(BRONZE, LOANS_TABLE) else read_bronze_loans(lake)
+
+
 def load_bronze(spark: SparkSession, sources: dict, lake: Lake) -> DataFrame:
     """Load all seven bronze tables, each with its write mode; rows per table.
 
-    A full load starts from an empty lake, so every landed loan file is
-    loaded; the lake keeps its own load log from then on. ``sources`` maps
-    source names (as the landed tables are named) to DataFrames or paths:
-    relief_loans, state_codes,
-    county_population, county_votes, wage_annual, wage_members,
+    The lake keeps load logs, so loading again takes only loan files and wage
+    archives that are new; ``wage_annual`` starts the wage table of a lake that
+    has none. ``sources`` maps source names (as the landed tables are named) to
+    DataFrames or paths: relief_loans (CSV files), wage_members (ZIP archives),
+    state_codes, county_population, county_votes, wage_annual,
     rural_urban_codes, area_titles.
     """
-    load_new_loan_files(spark, sources["relief_loans"], lake)
+    loans, members = sources["relief_loans"], sources["wage_members"]
+    if isinstance(loans, DataFrame):
+        load_new_loan_files(spark, loans, lake)
+    else:
+        load_loan_files(spark, loans, lake)
     load_state_crosswalk(spark, sources["state_codes"], lake)
     load_census_estimates(spark, sources["county_population"], lake)
     load_election_results(spark, sources["county_votes"], lake)
     load_area_titles(spark, sources["area_titles"], lake)
-    seed_wages(lake, _source(spark, sources["wage_annual"]))
-    load_wage_archives(spark, sources["wage_members"], lake)
+    if not lake.exists(BRONZE, WAGES_TABLE):
+        seed_wages(lake, _source(spark, sources["wage_annual"]))
+    if isinstance(members, DataFrame):
+        load_wage_archives(spark, members, lake)
+    else:
+        load_wage_files(spark, members, lake)
     load_rural_urban_codes(spark, sources["rural_urban_codes"], lake)
     for table in (LOANS_TABLE, WAGES_TABLE):
         lake.register(BRONZE, table)

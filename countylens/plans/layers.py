@@ -50,6 +50,7 @@ def transform_layers(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFr
     for layer, name, df in built:
         lake.replace(df, layer, name)
     stored = {name: lake.read(layer, name) for layer, name, _ in built}
+    M.report_repeated_areas(stored[ELECTIONS_MODEL])
     features = M.county_features(stored[LOANS_MODEL], stored[BRIDGE_MODEL], stored[CENSUS_MODEL],
                                  stored[WAGES_MODEL], stored[ELECTIONS_MODEL],
                                  stored[URBANICITY_MODEL])
@@ -63,3 +64,16 @@ def transform_layers(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFr
     for p in parts[1:]:
         counts = counts.unionByName(p)
     return counts, gold
+
+
+def refresh_layers(spark: SparkSession, sources: dict, lake: Lake, strict: bool = False) -> DataFrame:
+    """Load what is new in ``sources`` into bronze and rebuild the layers; the gold feature view.
+
+    The lake keeps its tables and load logs, so a later process that is given
+    the same root loads only new files and finishes loads that stopped. The
+    number of incomplete gold rows is logged; with ``strict`` any of them raises.
+    """
+    B.load_bronze(spark, sources, lake)
+    _, gold = transform_layers(spark, lake)
+    M.design_matrix(gold, strict=strict)
+    return gold

@@ -303,6 +303,14 @@ def design_matrix(features: DataFrame, strict: bool = False, report: bool = True
     return design.where(ok)
 
 
+def report_repeated_areas(elections: DataFrame) -> int:
+    """Log, and return, how many area codes occur in more than one row of the election pivot."""
+    repeated = elections.groupBy("area_fips").count().where("area_fips IS NOT NULL AND count > 1").count()
+    if repeated:
+        log.warning("county elections: %d area codes occur in more than one row", repeated)
+    return repeated
+
+
 def completeness_report(features: DataFrame) -> DataFrame:
     """Per column of the feature view: rows, missing values and incomplete rows."""
     types = dict(features.dtypes)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text tokens read as missing values in landed delimited files.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "-NaN", "-nan", "<NA>",
-               "None", "n/a")
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+               "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def snake_case(name: str) -> str:
@@ -82,6 +82,11 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, keep_extra: bool = False
     return df.select(*cols)
 
 
+def source_filename() -> Column:
+    """Base name of the file a row came from; Spark gives it percent-encoded, with '+' as it is."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
              schema: T.StructType | None = None, with_filename: bool = False,
              multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -96,7 +101,7 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
               .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
     if with_filename:
-        df = df.withColumn("filename", F.col("_metadata.file_name"))
+        df = df.withColumn("filename", source_filename())
     df = null_tokens_to_null(normalize_columns(df), null_tokens)
     return cast_to_schema(df, schema, keep_extra=True) if schema is not None else df
 
@@ -108,8 +113,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "|",
 
 
 def scan_csv_by_header(spark: SparkSession, paths: Sequence[str], sep: str = ",",
-                       schema: T.StructType | None = None, with_filename: bool = True
-                       ) -> DataFrame:
+                       schema: T.StructType | None = None, with_filename: bool = True,
+                       multi_line: bool = False) -> DataFrame:
     """Read many files whose headers may differ, aligning columns by name.
 
     Spark's CSV reader aligns files by position, so files are grouped by their
@@ -127,7 +132,7 @@ def scan_csv_by_header(spark: SparkSession, paths: Sequence[str], sep: str = ","
     groups: dict[str, list[str]] = {}
     for r in per_file:
         groups.setdefault(r["header"] or "", []).append(unquote(r["path"]))
-    frames = [scan_csv(spark, files, sep=sep, with_filename=with_filename)
+    frames = [scan_csv(spark, files, sep=sep, with_filename=with_filename, multi_line=multi_line)
               for _, files in sorted(groups.items())]
     out = frames[0]
     for f in frames[1:]:
@@ -135,6 +140,12 @@ def scan_csv_by_header(spark: SparkSession, paths: Sequence[str], sep: str = ","
     return cast_to_schema(out, schema, keep_extra=True) if schema is not None else out
 
 
+def list_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """(path, filename) of the files under ``path`` whose names match; their contents are not read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return files.select("path", F.substring_index("path", "/", -1).alias("filename"))
+
+
 def with_source_filename(df: DataFrame, column: str = "filename") -> DataFrame:
     """Tag each row of a file-based DataFrame with its file's base name."""
-    return df.withColumn(column, F.col("_metadata.file_name"))
+    return df.withColumn(column, source_filename())
