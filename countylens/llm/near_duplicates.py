@@ -13,6 +13,12 @@ overlap of their multisets reaches the threshold. The leader is the document
 that shares bands with most others; in later passes those with most links lead.
 Bands that still span several groups are then also cut into finer ones with
 leaders of their own, until a pass finds no further link.
+
+Leaders join most of a group cheaply, but two documents far from every leader
+are not compared. An exact join finds all links that are left. Two similar texts
+share one of the rarest shingles of each, and only shingles that occur in
+several groups count, so texts whose group is settled drop out. Texts joined by
+rare shingles are compared all with all, as products of matrices.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countylens.llm import bytetext as bt
-from countylens.llm.blocks import stored
+from countylens.llm.blocks import Block, ask, over_blocks, partitions, stored, write_blocks
 from countylens.llm.components import connected_components
 from countylens.session import materialise
 
@@ -35,6 +41,12 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 #: Leaders of a band after the first pass, in which it has one.
 LEADERS = 4
+#: Texts on each side of one task's comparison of all with all.
+SIDE = 1024
+#: Clusters of up to so many texts share tasks.
+SMALL_CLUSTER = 64
+#: Shingles with more pairs of texts than this are counted by matrix products, the others pair by pair.
+_DENSE_PAIRS = 4096
 
 _ELEMENT = np.uint64((1 << 48) - 1)
 
@@ -144,6 +156,160 @@ def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(overlap("text_a", "text_b") >= similarity).select("a", "b")
 
 
+def _members(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's multiset as a set: distinct numbers for the first, second and further times a shingle occurs, and their rows."""
+    keys, counts = shingle_bags(block.data, block.offsets)
+    times = bt.expand(counts).astype(np.uint64)
+    keys = np.repeat(keys, counts)
+    return bt.mix(bt.mix(keys & _ELEMENT) + times * np.uint64(0x9E3779B97F4A7C15)), (keys >> np.uint64(48)).astype(np.int64)
+
+
+def _holders(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct shingles of a block, and the component that has each; 0 for several."""
+    members, row = _members(block)
+    marks = (block.column("mark").to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    order = np.argsort(members)
+    members, marks = members[order], marks[row[order]]
+    first = np.flatnonzero(np.append(True, members[1:] != members[:-1])[: len(members)])
+    if not len(first):
+        return members, [members, marks]
+    low, high = np.minimum.reduceat(marks, first), np.maximum.reduceat(marks, first)
+    return members[first], [members[first], np.where(low == high, low, np.uint32(0))]
+
+
+def _spread(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle 0 if one component has it, else a number that grows with the blocks that have it."""
+    keys, marks = values
+    order = np.argsort(keys)
+    keys, marks = keys[order], marks[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    out = np.zeros(len(keys), dtype=np.uint8)
+    if len(first):
+        low, high = np.minimum.reduceat(marks, first), np.maximum.reduceat(marks, first)
+        count = np.diff(np.append(first, len(keys)))
+        level = np.where((low != high) | (low == 0), 1 + np.round(8 * np.log2(count)), 0).astype(np.uint8)
+        out[order] = np.repeat(level, count)
+    return out, np.zeros(0)
+
+
+def _open_texts(block: Block, parts: int, similarity: float) -> pa.RecordBatch:
+    """Texts that can be similar to one of another component, with the shingles that others have, rarest first."""
+    members, row = _members(block)
+    keys, which = np.unique(members, return_inverse=True)
+    level = block.answer("spread", keys, parts, np.uint8)[which]
+    rows = len(block.rows)
+    size, held = np.bincount(row, minlength=rows), np.bincount(row[level > 0], minlength=rows)
+    # So many shingles at least are in both of two similar texts; one of them is among the ``rare`` first.
+    least = np.maximum(np.ceil(similarity * size - 1e-6), 1).astype(np.int64)
+    rare = held - least + 1
+    kept = np.flatnonzero(rare > 0)
+    used = np.flatnonzero((level > 0) & (rare[row] > 0))
+    used = used[np.lexsort((members[used], level[used], row[used]))]
+    offsets = np.append(0, np.cumsum(held[kept])).astype(np.int32)
+    shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(members[used].view(np.int64)))
+    named = [block.column(name).take(pa.array(kept)) for name in ("id", "component")]
+    numbers = [pa.array(x[kept].astype(np.int32)) for x in (size, rare)]
+    return pa.RecordBatch.from_arrays([*named, *numbers, shingles], names=["id", "component", "size", "rare", "shingles"])
+
+
+def shared_counts(ones: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """How many members each set on one side shares with each on the other; a side is its members and their sets."""
+    out = np.zeros(shape)
+    common = np.intersect1d(ones[0], others[0])
+    if not len(common):
+        return out
+    sides = []
+    for members, owner in (ones, others):
+        at = np.minimum(np.searchsorted(common, members), len(common) - 1)
+        found = np.flatnonzero(common[at] == members)
+        found = found[np.argsort(at[found], kind="stable")]
+        sides.append((at[found], owner[found], np.bincount(at[found], minlength=len(common))))
+    (at_a, own_a, in_a), (at_b, own_b, in_b) = sides
+    dense = in_a * in_b > _DENSE_PAIRS
+    begin = np.cumsum(in_b) - in_b
+    few = np.flatnonzero(~dense[at_a])
+    upto = np.cumsum(in_b[at_a[few]])
+    for part in np.split(few, np.searchsorted(upto, np.arange(1 << 21, upto[-1] if len(upto) else 0, 1 << 21))):
+        times = in_b[at_a[part]]
+        pairs = np.repeat(own_a[part], times) * shape[1] + own_b[np.repeat(begin[at_a[part]], times) + bt.expand(times)]
+        out += np.bincount(pairs, minlength=out.size).reshape(shape)
+    column = np.cumsum(dense) - 1
+    for first in range(0, int(dense.sum()), 2048):
+        tables = []
+        for (at, own, _), rows in zip(sides, shape):
+            some = np.flatnonzero(dense[at] & (column[at] >= first) & (column[at] < first + 2048))
+            table = np.zeros((rows, 2048), dtype=np.float32)
+            table[own[some], column[at[some]] - first] = 1
+            tables.append(table)
+        out += tables[0] @ tables[1].T
+    return out
+
+
+def _compare_all(texts: pa.Table, similarity: float) -> pa.Table:
+    """Links between components among the texts of two sides, one for each two components."""
+    texts = texts.combine_chunks()
+    component = texts["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    size = texts["size"].to_numpy()
+    lists = texts["shingles"].combine_chunks()
+    members = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+    rows, sides = [], []
+    for name in ("one", "other"):
+        on = texts[name].to_numpy()
+        rows.append(np.flatnonzero(on))
+        sides.append((members[on[row]], (np.cumsum(on) - 1)[row[on[row]]]))
+    shared = shared_counts(*sides, (len(rows[0]), len(rows[1])))
+    alike = shared / (size[rows[0]][:, None] + size[rows[1]] - shared) >= similarity
+    a, b = np.nonzero(alike & (component[rows[0]][:, None] != component[rows[1]]))
+    a, b = rows[0][a], rows[1][b]
+    _, first = np.unique(np.minimum(component[a], component[b]).astype(np.int64) << 32 | np.maximum(component[a], component[b]), return_index=True)
+    return pa.table({"a": texts["id"].take(pa.array(a[first])), "b": texts["id"].take(pa.array(b[first]))})
+
+
+def links_between(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that join all similar texts of different components.
+
+    ``texts`` has the columns ``id``, ``component`` and ``text``.
+    """
+    blocks = write_blocks(texts.select("id", "component", F.xxhash64("component").alias("mark"), "text"))
+    parts = partitions(blocks)
+    answered, _ = ask(blocks, _holders, _spread, "spread")
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, component {kind}, size int, rare int, shingles array<long>"
+    unsettled = stored(over_blocks(answered, lambda block: _open_texts(block, parts, similarity), schema), "unsettled")
+
+    rare = unsettled.select("id", "component", F.explode(F.slice("shingles", F.lit(1), F.col("rare"))).alias("shingle"))
+    first = rare.groupBy("shingle").agg(F.min("id").alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+    first = stored(first.filter("low != high").select("shingle", "first"), "rare_shingles")
+    joined = materialise(rare.join(first, "shingle").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+    clusters = connected_components(joined).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+
+    # Small clusters share a task. A large one is cut into parts, each compared with each; one component's parts are not.
+    members = unsettled.select("id", "component").join(clusters, "id").distinct()
+    counts = members.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    whole = counts.groupBy("cluster").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("n") <= SIDE, F.col("n"))).alias("rest"))
+    counts = materialise(counts.join(whole, "cluster"))
+    small = F.col("all") <= SMALL_CLUSTER
+    bins = counts.agg(F.ceil(F.sum(F.when(small, F.col("n"))) / SIDE)).first()[0] or 1
+    alone = F.col("n") > SIDE
+    number = F.when(alone, F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SIDE))).otherwise(F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / SIDE)))
+    placed = members.join(counts, ["cluster", "component"]).select(
+        "id",
+        F.when(small, F.xxhash64(F.pmod(F.xxhash64("cluster"), F.lit(bins)))).otherwise(F.xxhash64("cluster", F.lit("large"))).alias("group"),
+        F.when(~small & alone, F.col("component")).alias("only"),
+        F.when(small, F.lit(0)).otherwise(number).alias("number"),
+    )
+    placed = materialise(placed.withColumn("part", F.xxhash64("group", "only", "number")))
+    one = placed.select("group", "only", "part").distinct()
+    other = one.select("group", F.col("only").alias("other_only"), F.col("part").alias("other_part"))
+    cells = one.join(other, "group").filter("part <= other_part and (only is null or other_only is null or only != other_only)")
+    cells = cells.select(F.xxhash64("part", "other_part").alias("cell"), "part", "other_part")
+    sides = cells.select("cell", F.explode(F.array_distinct(F.array("part", "other_part"))).alias("side"), "part", "other_part")
+    sides = sides.select("cell", F.col("side").alias("part"), (F.col("side") == F.col("part")).alias("one"), (F.col("side") == F.col("other_part")).alias("other"))
+    dealt = unsettled.join(placed.select("id", "part").join(sides, "part"), "id").select("cell", "id", "component", "size", "shingles", "one", "other")
+    return dealt.groupBy("cell").applyInArrow(lambda texts: _compare_all(texts, similarity), f"a {kind}, b {kind}")
+
+
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Class of each document: the smallest id of the documents it is linked with, directly or through others.
 
@@ -197,6 +363,13 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
         linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("linked"))
         groups = connected_components(links).join(linked, "node")
 
+    settled = classes.select("id", F.col("id").alias("component"))
+    if groups is not None:
+        settled = classes.join(groups, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("component"))
+    found = stored(links_between(texts.join(settled, "id").select("id", "component", "text"), similarity), "links")
+    if not found.isEmpty():
+        groups = connected_components(found if links is None else links.union(found))
+
     classes = classes.select("bag", "id")
     if groups is None:
         classes = classes.withColumnRenamed("id", "class_id")

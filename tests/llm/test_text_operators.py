@@ -66,6 +66,33 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert {row["doc_id"] for row in kept.collect()} == set(root.values())
 
 
+def test_few_near_duplicates_in_a_large_group_of_one_template(spark):
+    # Made-up pages of one template: two of them overlap by about 0.7, and only planted pairs by more than 0.8.
+    pick = random.Random(17)
+    template = [f"w{i}" for i in range(300)]
+
+    def changed(words: list[str], times: int, label: str) -> list[str]:
+        out = list(words)
+        for n, at in enumerate(pick.sample(range(2, 298, 5), times)):
+            out[at] = f"{label}x{n}"
+        return out
+
+    pages = [changed(template, 5, f"p{i}") for i in range(1000)]
+    pages += [changed(pages[i], 6, f"q{i}") for i in range(100)]
+    bags = [{tuple(page[j : j + 5]) for j in range(296)} for page in pages]
+    want = {i: i for i in range(len(pages))}
+    for a in range(len(pages)):
+        for b in range(a):
+            shared = len(bags[a] & bags[b])
+            if shared >= 0.8 * (len(bags[a]) + len(bags[b]) - shared):
+                old, new = max(want[a], want[b]), min(want[a], want[b])
+                if old != new:
+                    want = {i: new if r == old else r for i, r in want.items()}
+    assert 100 <= sum(i != r for i, r in want.items()) < 200
+    rows = spark.createDataFrame([(i, " ".join(page)) for i, page in enumerate(pages)], "doc_id long, text string")
+    assert {row["doc_id"]: row["class_id"] for row in group_near_duplicates(rows).collect()} == want
+
+
 def test_repeated_passages_equal_a_search_of_every_string(documents):
     first: dict[bytes, int] = {}
     want = {}
