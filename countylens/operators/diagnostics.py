@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countylens.operators.ranking import with_global_rank
+from countylens.operators.ranking import (PLACE, RANGE, exact_quantiles, in_ranges, join_groups,
+                                          with_global_rank)
 
 R = "residual"
 
@@ -78,7 +79,7 @@ def histogram(res: DataFrame, group_cols: Sequence[str], bins: int = 50) -> Data
                      .otherwise(F.col("mx")).alias("hi"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / _c(bins))
     idx = F.floor((F.col(R) - F.col("lo")) / F.col("w")).cast("long") + F.lit(1)
-    binned = (res.join(F.broadcast(rng), g)
+    binned = (res.join(rng, g)
               .withColumn("bin", F.least(F.greatest(idx, F.lit(1)), F.lit(bins)))
               .groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = rng.select(*g, "n", "lo", "w",
@@ -110,7 +111,7 @@ def qq_points(res: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     g = list(group_cols)
     ranked = with_global_rank(res.select(*g, R), [R], rank_col="i", group_cols=g)
     sizes = res.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-    pts = ranked.join(F.broadcast(sizes), g)
+    pts = ranked.join(sizes, g)
     i, n = F.col("i").cast("double"), F.col("n").cast("double")
     last = F.pow(_c(0.5), _c(1) / n)
     pos = (F.when(F.col("i") == F.col("n"), last)
@@ -120,7 +121,7 @@ def qq_points(res: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     line = pts.groupBy(*g).agg(F.regr_slope(R, "theoretical").alias("slope"),
                                F.regr_intercept(R, "theoretical").alias("intercept"),
                                F.corr(R, "theoretical").alias("r"))
-    return (pts.join(F.broadcast(line), g)
+    return (pts.join(line, g)
             .select(*g, F.col("i").cast("long").alias("i"), "theoretical", R, "slope",
                     "intercept", "r"))
 
@@ -128,36 +129,20 @@ def qq_points(res: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 def box_stats(res: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Exact interpolated quartiles, 1.5·IQR whiskers and outlier counts per group.
 
-    Quantile p is interpolated at position (n−1)·p of the sorted residuals;
-    the needed order statistics are picked from the distributed ranks.
+    Quantile p is interpolated at position (n−1)·p of the sorted residuals.
     """
     g = list(group_cols)
-    ranked = with_global_rank(res.select(*g, R), [R], rank_col="i", group_cols=g)
-    sizes = res.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
-    pts = ranked.join(F.broadcast(sizes), g)
-    pos0 = F.col("i") - F.lit(1)
-    aggs = []
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        h = (F.col("n") - F.lit(1)).cast("double") * _c(p)
-        lo, frac = F.floor(h), h - F.floor(h)
-        aggs.append(F.sum(F.when(pos0 == lo, F.col(R) * (_c(1) - frac))
-                          .when(pos0 == lo + F.lit(1), F.col(R) * frac)
-                          .otherwise(_c(0))).alias(name))
-    quart = pts.groupBy(*g).agg(*aggs)
+    quart = exact_quantiles(res, R, (0.25, 0.5, 0.75), g).select(
+        *g, *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = quart.select(*g, "q1", "median", "q3", "iqr",
-                          (F.col("q1") - _c(1.5) * F.col("iqr")).alias("_lf"),
-                          (F.col("q3") + _c(1.5) * F.col("iqr")).alias("_uf"))
-    marked = res.select(*g, R).join(F.broadcast(fences), g)
-    whisk = marked.groupBy(*g, "q1", "median", "q3", "iqr").agg(
-        F.min(F.when(F.col(R) >= F.col("_lf"), F.col(R))).alias("lower_whisker"),
-        F.max(F.when(F.col(R) <= F.col("_uf"), F.col(R))).alias("upper_whisker"))
-    counted = marked.join(F.broadcast(whisk.select(*g, "lower_whisker", "upper_whisker")), g)
-    outl = counted.groupBy(*g).agg(
-        F.count_if(F.col(R) < F.col("lower_whisker")).alias("low_outliers"),
-        F.count_if(F.col(R) > F.col("upper_whisker")).alias("high_outliers"))
-    return whisk.join(outl, g).select(*g, "q1", "median", "q3", "iqr", "lower_whisker",
-                                      "upper_whisker", "low_outliers", "high_outliers")
+    low_fence = F.col("q1") - _c(1.5) * F.col("iqr")
+    high_fence = F.col("q3") + _c(1.5) * F.col("iqr")
+    # A residual beyond a fence is an outlier: the whisker is the last one within it.
+    return join_groups(res.select(*g, R), quart, g).groupBy(*g, "q1", "median", "q3", "iqr").agg(
+        F.min(F.when(F.col(R) >= low_fence, F.col(R))).alias("lower_whisker"),
+        F.max(F.when(F.col(R) <= high_fence, F.col(R))).alias("upper_whisker"),
+        F.count_if(F.col(R) < low_fence).alias("low_outliers"),
+        F.count_if(F.col(R) > high_fence).alias("high_outliers"))
 
 
 def box_stats_approx(res: DataFrame, group_cols: Sequence[str], accuracy: int = 10_000
@@ -174,16 +159,17 @@ def durbin_watson(res: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
                   ) -> DataFrame:
     """Σ(e_i − e_{i−1})² / Σe² per group with rows in ``order_cols`` order.
 
-    Each row is ranked, then joined to its predecessor by rank, so the
-    differences are an equi-join rather than a window over all rows.
+    Neighbours within a range of the order are paired there; the last row of a
+    range and the first of the next make one more pair for each boundary.
     """
     g = list(group_cols)
-    ranked = with_global_rank(res.select(*g, *order_cols, R), order_cols, rank_col="i",
-                              group_cols=g).select(*g, "i", R)
-    prev = ranked.select(*g, (F.col("i") + F.lit(1)).alias("i"), F.col(R).alias("_prev"))
-    diffs = (ranked.join(prev, [*g, "i"])
-             .groupBy(*g).agg(F.sum((F.col(R) - F.col("_prev")) ** 2).alias("num")))
-    ssr = res.groupBy(*g).agg(F.sum(F.col(R) * F.col(R)).alias("den"))
-    return (ssr.join(diffs, g, "left")
-            .select(*g, F.try_divide(F.coalesce(F.col("num"), _c(0)), F.col("den"))
-                    .alias("durbin_watson")))
+    rows = in_ranges(res.select(*g, *order_cols, R), order_cols, g).select(*g, RANGE, PLACE, R)
+    step = F.col(R) - F.lag(R).over(Window.partitionBy(RANGE, *g).orderBy(PLACE))
+    within = rows.withColumn("_step", step).groupBy(RANGE, *g).agg(
+        F.sum(F.col("_step") * F.col("_step")).alias("_steps"), F.sum(F.col(R) * F.col(R)).alias("_squares"),
+        F.min_by(R, PLACE).alias("_head"), F.max_by(R, PLACE).alias("_tail"))
+    jump = F.col("_head") - F.lag("_tail").over(Window.partitionBy(*g).orderBy(RANGE))
+    sums = within.withColumn("_jump", jump).groupBy(*g).agg(
+        (F.coalesce(F.sum("_steps"), _c(0)) + F.coalesce(F.sum(F.col("_jump") * F.col("_jump")), _c(0)))
+        .alias("_num"), F.sum("_squares").alias("_den"))
+    return sums.select(*g, F.try_divide("_num", "_den").alias("durbin_watson"))

@@ -28,8 +28,6 @@ from countylens.functions import distributions as D
 INTERCEPT = "intercept"
 _RANK_TOL = 1e-10
 _LEVERAGE_ONE = 1e-9
-# Largest number of groups whose parameters are shipped to every task.
-MAX_BROADCAST_GROUPS = 100_000
 
 
 class FitError(ValueError):
@@ -204,8 +202,6 @@ class OlsFit:
             + [T.StructField(f"__p_{n}", T.DoubleType()) for n in names])
         rows = [tuple(g.key) + tuple(values[n][g.key] for n in names) for g in self.ok_groups()]
         params = spark.createDataFrame(rows, schema)
-        if len(rows) <= MAX_BROADCAST_GROUPS:
-            params = F.broadcast(params)
         return df.join(params, self.group_cols, "inner"), values
 
     def _row_terms(self, values) -> tuple[list[Column], Column, Column]:

@@ -205,7 +205,7 @@ def test_diagnostics_match_numpy(spark, real):
 def test_ranks_across_many_buckets(spark):
     rows = [(g, float((i * 37) % 101) // 3) for g in ("a", "b") for i in range(1000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    ranked = with_global_rank(df, ["v"], rank_col="r", group_cols=["g"], target_bucket_rows=40)
+    ranked = with_global_rank(df, ["v"], rank_col="r", group_cols=["g"], ranges=50)
     pdf = ranked.toPandas()
     for g, part in pdf.groupby("g"):
         part = part.sort_values("r")
@@ -217,7 +217,7 @@ def test_ranks_with_one_hot_value(spark):
     # A third of the rows share one value; ranks must still be exact.
     rows = [("a", 0.0 if i % 3 == 0 else float(i)) for i in range(900)]
     ranked = with_global_rank(spark.createDataFrame(rows, "g string, v double"), ["v"],
-                              rank_col="r", group_cols=["g"], target_bucket_rows=50).toPandas()
+                              rank_col="r", group_cols=["g"], ranges=18).toPandas()
     ranked = ranked.sort_values("r")
     assert ranked["r"].tolist() == list(range(1, 901))
     assert ranked["v"].is_monotonic_increasing
