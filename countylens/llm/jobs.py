@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from countylens.llm.byte_bpe import load_ranks
 from countylens.llm.decontamination import find_contamination
+from countylens.llm.importance_sampling import rank_for_target
 from countylens.llm.language_model import score_texts
 from countylens.llm.near_duplicates import group_near_duplicates
+from countylens.llm.personal_data import KINDS, personal_data
+from countylens.llm.phrases import mine_phrases
 from countylens.llm.repeated_passages import strip_repeats
 from countylens.llm.sentencepiece_codec import encode_texts, read_model
 from countylens.llm.token_counts import count_line_tokens
@@ -96,3 +99,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, labels, _fold(5) != 0)
     scored = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Strongest phrases of two and three words in each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document under the words of the benchmark, and the rank of the twentieth that is drawn."""
+    return rank_for_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("n_words")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest cover what is written plainly."""
+    found = _table(spark, folder, "documents").select("doc_id", personal_data("text").alias("found"))
+    plain = found.withColumn("plain", F.filter("found", lambda s: ~s["disguised"]))
+    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return plain.select("doc_id", *counts, F.sha2(_listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
