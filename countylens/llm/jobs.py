@@ -115,9 +115,12 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data; counts and digest cover what is written plainly."""
     found = _table(spark, folder, "documents").select("doc_id", personal_data("text").alias("found"))
     plain = found.withColumn("plain", F.filter("found", lambda s: ~s["disguised"]))
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return plain.select("doc_id", *counts, F.sha2(_listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+    return plain.select("doc_id", *[_count_kind("plain", kind) for kind in KINDS], F.sha2(_listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

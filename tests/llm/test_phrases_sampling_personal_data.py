@@ -14,6 +14,7 @@ from collections import Counter
 
 import pytest
 
+from countylens.llm import jobs
 from countylens.llm.importance_sampling import draw_for_target, rank_for_target
 from countylens.llm.personal_data import find_plain, mask_personal_data, personal_data
 from countylens.llm.phrases import mine_phrases
@@ -152,3 +153,19 @@ def test_empty_documents(spark, documents):
     assert rank_for_target(none, target).isEmpty()
     assert rank_for_target(documents, target.limit(0)).count() == documents.count()
     assert mask_personal_data(none).isEmpty()
+
+
+def test_jobs_over_a_folder(spark, documents, tmp_path):
+    texts = ["a@b.com then 10.0.0.1 or jo at b dot com", None, "4111 1111 1111 1111 +1 (555) 010-9999"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {row["doc_id"]: row for row in jobs.personal_data_spans(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        plain = by_patterns(text or "")
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in plain]
+        assert [rows[i][f"n_{kind}"] for kind in ("email", "ip", "card", "phone")] == [sum(k == kind for k, _, _ in plain) for kind in ("email", "ip", "card", "phone")]
+        assert rows[i]["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert rows[i]["spans"] == ",".join(listed + ["email:25:40"] * (i == 0))
+    documents.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+    documents.limit(3).select("id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert jobs.benchmark_like_documents(spark, str(tmp_path)).columns == ["doc_id", "n_features", "weight", "score", "rank"]
+    assert jobs.phrase_collocations(spark, str(tmp_path)).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
