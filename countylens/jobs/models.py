@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.functions import keys as K
+from countylens.plans import layers as L
 from countylens.plans import models as M
-from countylens.session import materialise
+from countylens.plans.lake import BRONZE, GOLD, SILVER, Lake
+from countylens.session import materialise, new_run_dir
 from countylens.tables import Landed
 
 
@@ -49,47 +51,58 @@ def fips_repair(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("area_fips", K.fips_repair("county_fips")))
 
 
+def _stored(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """The model, stored as a table of its layer in a lake of its own."""
+    return L.store_model(Lake(spark, new_run_dir(spark, "model")), layer, name, df)
+
+
 def county_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan county spellings mapped to census counties by normalised name."""
+    """Loan county spellings mapped to census counties by normalised name; a bronze table."""
     t = Landed(spark, folder)
-    return M.county_bridge(t.relief_loans, t.state_codes, t.county_population)
+    return _stored(spark, BRONZE, L.BRIDGE_MODEL, M.county_bridge(t.relief_loans, t.state_codes, t.county_population))
 
 
 def county_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan dollar totals by state and county name as typed."""
+    """Loan dollar totals by state and county name as typed; a silver table."""
     t = Landed(spark, folder)
-    return M.county_loans(t.relief_loans, t.state_codes)
+    return _stored(spark, SILVER, L.LOANS_MODEL, M.county_loans(t.relief_loans, t.state_codes))
 
 
 def county_census(spark: SparkSession, folder: str) -> DataFrame:
-    """County population by race and Hispanic origin, latest vintage, all ages."""
-    return M.county_census(Landed(spark, folder).county_population)
+    """County population by race and Hispanic origin, latest vintage, all ages; a silver table."""
+    return _stored(spark, SILVER, L.CENSUS_MODEL, M.county_census(Landed(spark, folder).county_population))
 
 
 def county_wages(spark: SparkSession, folder: str) -> DataFrame:
-    """Private-sector 2019 payroll per area with job change and wages per job."""
-    return M.county_wages(Landed(spark, folder).wage_annual)
+    """Private-sector 2019 payroll per area with job change and wages per job; a silver table."""
+    return _stored(spark, SILVER, L.WAGES_MODEL, M.county_wages(Landed(spark, folder).wage_annual))
 
 
 def county_elections(spark: SparkSession, folder: str) -> DataFrame:
-    """2016 presidential votes per county code pivoted by party."""
-    return M.county_elections(Landed(spark, folder).county_votes)
+    """2016 presidential votes per county code pivoted by party; a silver table.
+
+    The number of area codes that occur in more than one row is logged.
+    """
+    return _stored(spark, SILVER, L.ELECTIONS_MODEL, M.county_elections(Landed(spark, folder).county_votes))
 
 
 def county_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Urbanicity label per county from its rural-urban continuum code."""
-    return M.county_urbanicity(Landed(spark, folder).rural_urban_codes)
+    """Urbanicity label per county from its rural-urban continuum code; a silver table."""
+    return _stored(spark, SILVER, L.URBANICITY_MODEL, M.county_urbanicity(Landed(spark, folder).rural_urban_codes))
 
 
-def features_from(t: Landed) -> DataFrame:
+def features_from(t: Landed, with_area: bool = False) -> DataFrame:
     """The gold feature view built from the landed tables of ``t``."""
-    return M.features_from_loans(t.relief_loans, t.state_codes, t.county_population,
-                                 t.wage_annual, t.county_votes, t.rural_urban_codes)
+    return M.features_from_loans(t.relief_loans, t.state_codes, t.county_population, t.wage_annual,
+                                 t.county_votes, t.rural_urban_codes, with_area=with_area)
 
 
 def county_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold county feature view."""
-    return features_from(Landed(spark, folder))
+    """Gold county feature view, published over the stored county models."""
+    t, lake = Landed(spark, folder), Lake(spark, new_run_dir(spark, "features"))
+    models = L.build_models(lake, t.relief_loans, t.state_codes, t.county_population, t.wage_annual,
+                            t.county_votes, t.rural_urban_codes)
+    return models[GOLD, L.FEATURES_MODEL]
 
 
 def design_matrix(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from countylens.jobs.models import features_from
 from countylens.operators import diagnostics as DG
+from countylens.operators.stats import correlation_matrix
 from countylens.plans import models as M
 from countylens.plans import regression as RG
+from countylens.plans import reports as R
 from countylens.session import materialise, new_run_dir
 from countylens.tables import Landed
 
@@ -25,8 +27,7 @@ def _fits(spark: SparkSession, folder: str):
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlations of all numeric design columns, target unlogged."""
-    from countylens.operators.stats import correlation_matrix
-    return correlation_matrix(_design(spark, folder), list(M.DESIGN_NUMERIC))
+    return correlation_matrix(_design(spark, folder))
 
 
 def treatment_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +49,12 @@ def robust_model(spark: SparkSession, folder: str) -> DataFrame:
     return RG.coef_table(fits, [RG.ROBUST]).drop("model")
 
 
+def industry_mix_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The revised model with payroll shares of four sectors, beside the fit without them."""
+    t = Landed(spark, folder)
+    return RG.industry_mix_fit(features_from(t, with_area=True), R.county_industry_mix(t.wage_annual))
+
+
 def robust_model_by_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
     """The revised model fitted within each urbanicity level, HC3 errors."""
     return RG.fit_within_levels(RG.regression_design(_design(spark, folder)))

@@ -17,6 +17,17 @@ def unmatched_county_names(spark: SparkSession, folder: str) -> DataFrame:
     return R.unmatched_county_names(t.relief_loans, t.state_codes, t.county_population)
 
 
+def suggest_county_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest census county of each spelling that matches none, with the loans it would recover."""
+    t = Landed(spark, folder)
+    return R.suggest_county_matches(t.relief_loans, t.state_codes, t.county_population)
+
+
+def repeat_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers that hold several loans in one county under one name."""
+    return R.repeat_borrowers(Landed(spark, folder).relief_loans)
+
+
 def county_match_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, the share of spellings and loans that reach a census county."""
     t = Landed(spark, folder)

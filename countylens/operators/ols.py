@@ -93,10 +93,13 @@ class GroupFit:
     def r2(self) -> float:
         return 1.0 - self.ssr / self.sst if self.sst > 0 else math.nan
 
+    @property
+    def adj_r2(self) -> float:
+        return 1.0 - (1.0 - self.r2) * (self.n - 1) / (self.n - self.k)
+
     def fit_stats(self, cov_type: str) -> dict:
         n, k = self.n, self.k
         r2 = self.r2
-        adj = 1.0 - (1.0 - r2) * (n - 1) / (n - k)
         if cov_type == "nonrobust":
             f = (r2 / (k - 1)) / ((1.0 - r2) / (n - k)) if r2 < 1 else math.inf
         else:
@@ -112,7 +115,7 @@ class GroupFit:
         raw = mfwd.T @ xtx @ mfwd
         eig = np.linalg.eigvalsh(raw)
         return {
-            "n": n, "df_model": k - 1, "df_resid": n - k, "r2": r2, "adj_r2": adj,
+            "n": n, "df_model": k - 1, "df_resid": n - k, "r2": r2, "adj_r2": self.adj_r2,
             "f_stat": f, "f_p": D.f_sf(f, k - 1, n - k),
             "log_lik": log_lik, "aic": -2 * log_lik + 2 * k, "bic": -2 * log_lik + k * math.log(n),
             "cond_no": math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else math.inf,

@@ -1,9 +1,9 @@
 """Bronze loads: each source table with its own write mode.
 
-Reference tables are replaced, loans and wages are merged on their keys, and
-the rural-urban codes are replaced with copies removed, so reruns are
-idempotent. Loans are stored partitioned by file and wages by year, so a load
-rewrites only the files or years it brings.
+Reference tables are replaced; the rural-urban codes without repeated copies.
+Loans and wages are gathered: every loan file and wage archive is stored as it
+came, under its own name, and rows that share a key are resolved on read. A load
+therefore costs what the new files hold, and running it again changes nothing.
 """
 
 from __future__ import annotations
@@ -11,17 +11,18 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countylens.operators.merge import latest_per_key
 from countylens.plans.lake import BRONZE, META, Lake
 from countylens.plans.models import merged_loans
 from countylens.session import materialise
 from countylens.sources import archives as A
-from countylens.sources.files import (NULL_TOKENS, cast_to_schema, list_files, normalize_columns,
-                                      null_tokens_to_null, scan_csv, scan_csv_by_header,
-                                      scan_delimited)
+from countylens.sources.files import (NULL_TOKENS, cast_to_schema, list_files, literal_path,
+                                      normalize_columns, null_tokens_to_null, scan_csv,
+                                      scan_csv_by_header, scan_delimited)
 from countylens.tables import (AREA_TITLE_SCHEMA, LOAD_LOG_SCHEMA, LOAN_COLUMNS, LOAN_KEY,
                                LOAN_SCHEMA, POPULATION_SCHEMA, RURAL_URBAN_SCHEMA, STATE_SCHEMA,
                                VOTES_SCHEMA, WAGE_KEY, WAGE_SCHEMA)
@@ -93,66 +94,76 @@ def load_rural_urban_codes(spark: SparkSession, source, lake: Lake) -> DataFrame
 # Provenance kept beside each stored wage row: the archive, member and line it came
 # from (NULL for rows loaded before any archive). Later sources win a key.
 WAGE_PROVENANCE = ("source_archive", "source_member", "source_line")
+PROVENANCE_SCHEMA = T.StructType([T.StructField("source_archive", T.StringType()),
+                                  T.StructField("source_member", T.StringType()),
+                                  T.StructField("source_line", T.LongType())])
+# The source under which an already loaded wage table is kept.
+SEED = "earlier loads"
 
 
 def seed_wages(lake: Lake, wages: DataFrame) -> None:
-    """Store an already loaded wage table as the bronze wage table, partitioned by year."""
-    rows = cast_to_schema(wages, WAGE_SCHEMA)
-    rows = latest_per_key(rows, WAGE_KEY, [F.lit(0)], columns=list(WAGE_SCHEMA.names))
-    rows = rows.select(*WAGE_SCHEMA.names, F.lit(None).cast("string").alias("source_archive"),
-                       F.lit(None).cast("string").alias("source_member"),
-                       F.lit(None).cast("long").alias("source_line"))
-    lake.replace(rows, BRONZE, WAGES_TABLE, partition_by=["year"])
+    """Store an already loaded wage table as part of the bronze wage table; any archive beats it."""
+    columns = T.StructType([*WAGE_SCHEMA, *PROVENANCE_SCHEMA])
+    lake.load(cast_to_schema(cast_to_schema(wages, WAGE_SCHEMA), columns), BRONZE, WAGES_TABLE,
+              F.lit(SEED))
 
 
-def merge_wage_members(lake: Lake, members: DataFrame) -> None:
-    """Parse members, record failing ones, and merge the rows into the wage table.
+def store_wage_members(lake: Lake, members: DataFrame, part: Column | None = None) -> None:
+    """Parse the members of wage archives, and store their rows and failures by archive.
 
-    Rows compete on the five-column key by (archive, member, line), so the
-    greater archive wins however often or in whatever order archives arrive.
+    ``part`` tells apart the parts of an archive that arrives in several.
     """
     # Members are split into header and lines once; errors and rows both read that.
-    staged = materialise(A.split_members(members))
-    errors = A.staged_errors(staged).withColumn(
-        "recorded_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
-    lake.append(errors, META, MEMBER_ERRORS_TABLE)
+    keep = [] if part is None else [part.alias("_of")]
+    staged = materialise(A.split_members(members.select("*", *keep)))
+    part = None if part is None else F.col("_of")
+    errors = staged.where(F.col("_reason").isNotNull())
+    lake.load(errors.select("archive", "member", F.col("_reason").alias("reason"), *(["_of"] if keep else [])),
+              META, MEMBER_ERRORS_TABLE, F.col("archive"), part)
     # Columns that no earlier archive had widen the stored table; they are kept as text.
     columns = [*WAGE_SCHEMA.names, *A.new_columns(staged)]
-    parsed = A.staged_rows(staged, with_line=True, extra_columns=columns[len(WAGE_SCHEMA):]).select(
-        *[F.col(f"`{c}`") for c in columns], F.col("archive").alias("source_archive"),
-        F.col("member").alias("source_member"), "source_line")
-    batch = latest_per_key(parsed, WAGE_KEY, list(WAGE_PROVENANCE),
-                           columns=columns + list(WAGE_PROVENANCE))
-    lake.merge(batch, BRONZE, WAGES_TABLE, list(WAGE_KEY), partition_by="year",
-               prefer=list(WAGE_PROVENANCE))
+    parsed = A.staged_rows(staged, with_line=True, extra_columns=columns[len(WAGE_SCHEMA):],
+                           keep=["_of"] if keep else [])
+    rows = parsed.select(*[F.col(f"`{c}`") for c in columns], F.col("archive").alias("source_archive"),
+                         F.col("member").alias("source_member"), "source_line", *(["_of"] if keep else []))
+    lake.load(rows, BRONZE, WAGES_TABLE, F.col("source_archive"), part)
+
+
+def read_bronze_wages(lake: Lake, all_columns: bool = False) -> DataFrame:
+    """The wage table, one row per key: the line of the greatest (archive, member, line).
+
+    Columns that only archives brought are included with ``all_columns``.
+    """
+    schema = None if all_columns else T.StructType([*WAGE_SCHEMA, *PROVENANCE_SCHEMA])
+    rows = lake.read(BRONZE, WAGES_TABLE, schema)
+    return latest_per_key(rows, WAGE_KEY, WAGE_PROVENANCE,
+                          columns=[c for c in rows.columns if c not in WAGE_PROVENANCE])
 
 
 def load_wage_archives(spark: SparkSession, members: DataFrame, lake: Lake) -> DataFrame:
     """Parse area members of new archives and merge their rows on the five-column key.
 
-    Failing members are appended to the error table and skipped; among parsed
-    rows with the same key, the greater (archive, member) wins. Returns the
-    merged wage table.
+    Failing members are recorded and skipped; among parsed rows with the same
+    key, the greater (archive, member) wins. Returns the merged wage table.
     """
-    merge_wage_members(lake, members)
-    return lake.read(BRONZE, WAGES_TABLE, WAGE_SCHEMA)
+    store_wage_members(lake, members)
+    return read_bronze_wages(lake)
 
 
 def load_wage_files(spark: SparkSession, path: str, lake: Lake) -> DataFrame:
-    """Merge the ZIP archives under ``path`` that the lake has not loaded into the wage table.
+    """Load the ZIP archives under ``path`` that the lake has not loaded into the wage table.
 
-    An archive is logged complete once its rows are stored; one whose load
-    stopped is merged again, which changes nothing. Returns the stored table
+    An archive is logged complete, with its number of rows, once they are
+    stored; one whose load stopped is loaded again. Returns the merged table
     with every column that an archive brought.
     """
-    done = completed_files(read_load_log(lake, ARCHIVE_LOG_TABLE))
-    new = materialise(list_files(spark, path, "*.zip").join(done, "filename", "left_anti"))
-    paths = [r["path"] for r in new.select("path").collect()]
-    if paths:
-        members = A.expand_archives(spark, paths, member_pattern=A.AREA_CODE_PATTERN)
-        merge_wage_members(lake, members)
-        _log(lake, new.withColumn("rows_loaded", F.lit(None).cast("long")), COMPLETE, ARCHIVE_LOG_TABLE)
-    return lake.read(BRONZE, WAGES_TABLE).drop(*WAGE_PROVENANCE)
+    new = _new_files(spark, path, "*.zip", lake, ARCHIVE_LOG_TABLE)
+    if new:
+        paths = [literal_path(path) for path in new.values()]
+        store_wage_members(lake, A.expand_archives(spark, paths, member_pattern=A.AREA_CODE_PATTERN))
+        stored = lake.read(BRONZE, WAGES_TABLE, PROVENANCE_SCHEMA, sources=list(new))
+        _log_complete(lake, list(new), stored.withColumn("filename", F.col("source_archive")), ARCHIVE_LOG_TABLE)
+    return read_bronze_wages(lake, all_columns=True)
 
 
 # ---------------------------------------------------------------- loans
@@ -164,7 +175,7 @@ def read_load_log(lake: Lake, table: str = LOAD_LOG_TABLE) -> DataFrame:
 def seed_load_log(lake: Lake, log_rows: DataFrame) -> None:
     """Start the lake's load log from an existing log, if the lake has none."""
     if not lake.exists(META, LOAD_LOG_TABLE):
-        lake.replace(cast_to_schema(log_rows, LOAD_LOG_SCHEMA), META, LOAD_LOG_TABLE)
+        lake.append(cast_to_schema(log_rows, LOAD_LOG_SCHEMA), META, LOAD_LOG_TABLE)
 
 
 def completed_files(log_rows: DataFrame) -> DataFrame:
@@ -172,40 +183,59 @@ def completed_files(log_rows: DataFrame) -> DataFrame:
     return log_rows.where(F.col("status") == COMPLETE).select("filename").distinct()
 
 
-def _log(lake: Lake, files: DataFrame, status: str, table: str = LOAD_LOG_TABLE) -> None:
+def _new_files(spark: SparkSession, path: str, glob: str, lake: Lake, table: str) -> dict[str, str]:
+    """Names and paths of the files that the log does not show as complete.
+
+    Spark's readers take a list of paths, so these reach the driver.
+    """
+    done = completed_files(read_load_log(lake, table))
+    new = list_files(spark, path, glob).join(done, "filename", "left_anti")
+    return {r["filename"]: r["path"] for r in new.collect()}
+
+
+def _log(lake: Lake, files: DataFrame, status: str, table: str) -> None:
     """Log one attempt per row of ``files`` (filename, rows_loaded)."""
     rows = files.select("filename", F.lit(dt.datetime.now(dt.timezone.utc)).alias("loaded_at"),
                         F.lit(status).alias("status"), "rows_loaded")
-    lake.append(cast_to_schema(rows, LOAD_LOG_SCHEMA), META, table)
+    lake.append(cast_to_schema(rows, LOAD_LOG_SCHEMA).coalesce(1), META, table)
+
+
+def _log_complete(lake: Lake, names: list[str], stored: DataFrame, table: str) -> None:
+    """Log files as complete with their number of rows in ``stored``; a file without rows counts 0."""
+    files = lake.spark.createDataFrame([(n,) for n in names], "filename string")
+    counts = stored.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    _log(lake, files.join(counts, "filename", "left").fillna(0, ["rows_loaded"]), COMPLETE, table)
 
 
 def read_bronze_loans(lake: Lake) -> DataFrame:
-    return lake.read(BRONZE, LOANS_TABLE, LOAN_SCHEMA)
+    """The loan table, one row per (loan_number, filename): the last line."""
+    return merged_loans(lake.read(BRONZE, LOANS_TABLE, LOAN_SCHEMA), columns=list(LOAN_COLUMNS))
 
 
 def load_new_loan_files(spark: SparkSession, landed: DataFrame, lake: Lake) -> DataFrame:
     """Load the files of ``landed`` that the log does not show as complete.
 
-    The new files' rows are merged on (loan_number, filename), written into
-    the bronze table by replacing those files in one committed version, and only then logged 'complete' with their merged row counts. A file
-    whose last attempt stopped ('started' or 'failed') is loaded again whole,
-    so no file is ever partly present. Returns the newly loaded rows.
+    Each new file is stored in a partition of its own and only then logged
+    'complete' with its merged row count. A file whose last attempt stopped
+    ('started' or 'failed') is loaded again whole, so none is ever partly
+    present after a rerun. Returns the newly loaded rows, merged.
     """
     done = completed_files(read_load_log(lake))
-    new = materialise(landed.select("filename").distinct().join(done, "filename", "left_anti"))
-    if new.isEmpty():
+    new = landed.select("filename").distinct().join(done, "filename", "left_anti")
+    # One name per new file reaches the driver, so that the scan skips all other files' rows.
+    names = [r["filename"] for r in new.collect()]
+    if not names:
         return spark.createDataFrame([], LOAN_SCHEMA)
-    return _store_loan_files(landed.join(new, "filename", "left_semi").select(*LOAN_COLUMNS), new, lake)
+    return _store_loan_files(landed.where(F.col("filename").isin(names)).select(*LOAN_COLUMNS), names, lake)
 
 
-def _store_loan_files(rows: DataFrame, new: DataFrame, lake: Lake) -> DataFrame:
-    """Store the rows of the files listed in ``new`` (filename), logging each file before and after."""
-    _log(lake, new.withColumn("rows_loaded", F.lit(None).cast("long")), STARTED)
-    lake.merge(merged_loans(rows, columns=rows.columns), BRONZE, LOANS_TABLE, list(LOAN_KEY),
-               partition_by="filename", replace_partitions=True, touched=new.select("filename"))
-    stored = read_bronze_loans(lake).join(new, "filename", "left_semi").select(*LOAN_COLUMNS)
-    counts = stored.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    _log(lake, new.join(counts, "filename", "left").fillna(0, ["rows_loaded"]), COMPLETE)
+def _store_loan_files(rows: DataFrame, names: list[str], lake: Lake) -> DataFrame:
+    """Store the rows of the named files, logging each file before and after."""
+    started = lake.spark.createDataFrame([(n, None) for n in names], "filename string, rows_loaded long")
+    _log(lake, started, STARTED, LOAD_LOG_TABLE)
+    lake.load(rows, BRONZE, LOANS_TABLE, F.col("filename"))
+    stored = merged_loans(lake.read(BRONZE, LOANS_TABLE, LOAN_SCHEMA, sources=names), columns=list(LOAN_COLUMNS))
+    _log_complete(lake, names, stored, LOAD_LOG_TABLE)
     return stored
 
 
@@ -214,16 +244,15 @@ def load_loan_files(spark: SparkSession, path: str, lake: Lake) -> DataFrame:
 
     Headers may differ between files: columns align by name, and one that no
     earlier file had widens the stored table. Invalid bytes become U+FFFD.
-    Returns the stored table with all its columns.
+    Returns the merged table with all its columns.
     """
-    done = completed_files(read_load_log(lake))
-    new = materialise(list_files(spark, path, "*.csv").join(done, "filename", "left_anti"))
-    # The reader takes paths, so those of the new files reach the driver.
-    paths = [r["path"] for r in new.select("path").collect()]
-    if paths:
-        rows = scan_csv_by_header(spark, paths, schema=LOAN_SCHEMA, multi_line=True)
-        _store_loan_files(rows, new.select("filename"), lake)
-    return lake.read(BRONZE, LOANS_TABLE) if lake.exists(BRONZE, LOANS_TABLE) else read_bronze_loans(lake)
+    new = _new_files(spark, path, "*.csv", lake, LOAD_LOG_TABLE)
+    if new:
+        rows = scan_csv_by_header(spark, list(new.values()), schema=LOAN_SCHEMA, multi_line=True)
+        _store_loan_files(rows, list(new), lake)
+    if not lake.exists(BRONZE, LOANS_TABLE):
+        return read_bronze_loans(lake)
+    return merged_loans(lake.read(BRONZE, LOANS_TABLE))
 
 
 def load_bronze(spark: SparkSession, sources: dict, lake: Lake) -> DataFrame:
@@ -252,14 +281,17 @@ def load_bronze(spark: SparkSession, sources: dict, lake: Lake) -> DataFrame:
     else:
         load_wage_files(spark, members, lake)
     load_rural_urban_codes(spark, sources["rural_urban_codes"], lake)
-    for table in (LOANS_TABLE, WAGES_TABLE):
-        lake.register(BRONZE, table)
+    if lake.exists(BRONZE, LOANS_TABLE):
+        lake.publish_latest(BRONZE, LOANS_TABLE, LOAN_KEY, ["source_line"])
+    lake.publish_latest(BRONZE, WAGES_TABLE, WAGE_KEY, WAGE_PROVENANCE)
     return bronze_counts(lake)
 
 
 def bronze_counts(lake: Lake) -> DataFrame:
-    parts = [lake.read(BRONZE, t).groupBy().agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("table_name"), F.col("rows").cast("long"))
+    """Rows of each bronze table, those of gathered tables merged."""
+    merged = {LOANS_TABLE: read_bronze_loans, WAGES_TABLE: read_bronze_wages}
+    parts = [(merged[t](lake) if t in merged else lake.read(BRONZE, t)).groupBy()
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), F.col("rows").cast("long"))
              for t in BRONZE_TABLES]
     out = parts[0]
     for p in parts[1:]:

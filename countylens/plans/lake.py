@@ -1,147 +1,109 @@
 """Layered Parquet tables under one root: bronze, silver and gold.
 
-A table is a folder of versions. Every write adds one and touches no other:
-a whole table, more rows, or the new contents of some partitions (all rows that
-share a value, such as those of one loan file). Spark marks a version with
-_SUCCESS once it is whole, and readers see only marked versions, so a write
-that stops at any point leaves the table as it was. Versions that a later whole
-table has replaced stay on disk until someone removes them. One writer at a
-time is assumed for each table.
+A table is either replaced whole or gathered from many sources, such as loan
+files and archives. Each source has a partition of its own, and loading it
+again overwrites just that partition, so a load writes only the rows it brings
+and one that stops is mended by running it again. Rows of different sources
+that share a key are resolved on read. One writer at a time is assumed for
+each table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countylens.operators.merge import latest_per_key, upsert
+from countylens.session import materialise
 
 BRONZE, SILVER, GOLD, META = "bronze", "silver", "gold", "meta"
 
-# Kinds of version: a whole table, added rows, and the new contents of listed partitions.
-WHOLE, MORE, PART = "whole", "more", "part"
+# Partition columns of a gathered table: what brought the rows, and which part of it.
+SOURCE, PART = "_source", "_part"
+# Starts every partition value, so that Spark does not take file names for numbers or dates.
+_PREFIX = "from-"
 
 
 class Lake:
     """Paths, reads and writes of the layered tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register_tables = register
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> tuple[list[str], int]:
-        """Readable versions from the last whole table on, and the number of the next one."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(path):
-            return [], 0
-        names = sorted(s.getPath().getName() for s in files.listStatus(path))
-        names = [n for n in names if n.partition("-")[2] in (WHOLE, MORE, PART)]
-        done = [n for n in names
-                if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(path, f"{n}/_SUCCESS"))]
-        last = max((i for i, n in enumerate(done) if n.endswith(WHOLE)), default=0)
-        return done[last:], int(names[-1].partition("-")[0]) + 1 if names else 0
-
-    def _write(self, df: DataFrame, layer: str, name: str, kind: str,
-               partition_by: str | None = None, touched: DataFrame | None = None) -> None:
-        """Add a version, rows of a partition stored together in as many files as they need."""
-        path = f"{self.path(layer, name)}/{self._versions(layer, name)[1]:06d}-"
-        if touched is not None:
-            touched.write.parquet(f"{path}touched")
-        if partition_by:
-            df = df.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by)
-        df.write.parquet(path + kind)
-
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self._versions(layer, name)[0])
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
-    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table, columns in ``schema`` order when given; an absent table reads as empty.
+    def read(self, layer: str, name: str, schema: T.StructType | None = None,
+             sources: Sequence[str] | None = None) -> DataFrame:
+        """The table, columns as in ``schema`` when given; an absent table then reads as empty.
 
-        Rows of a partition that a later version rewrote are left out. A column
-        that only some versions have is NULL in the rows of the others.
+        Without a schema the columns of all files count. ``sources`` limits a
+        gathered table to the partitions of these sources; no others are read.
         """
-        versions, _ = self._versions(layer, name)
-        if not versions:
-            if schema is None:
-                raise FileNotFoundError(self.path(layer, name))
+        if schema is None:
+            df = self.spark.read.option("mergeSchema", True).parquet(self.path(layer, name))
+        elif self.exists(layer, name):
+            df = self.spark.read.schema(schema).parquet(self.path(layer, name))
+        else:
             return self.spark.createDataFrame([], schema)
-        df = later = None
-        for version in reversed(versions):
-            path = f"{self.path(layer, name)}/{version}"
-            rows = self.spark.read.parquet(path)
-            if later is not None:
-                (key,) = later.columns
-                rows = rows.join(later, rows[key].eqNullSafe(later[key]), "left_anti")
-            df = rows if df is None else rows.unionByName(df, allowMissingColumns=True)
-            if version.endswith(PART):
-                touched = self.spark.read.parquet(path.removesuffix(PART) + "touched")
-                later = touched if later is None else later.union(touched)
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                             if f.name in df.columns else F.lit(None).cast(f.dataType)
-                             .alias(f.name) for f in schema.fields])
-        return df
-
-    def register(self, layer: str, name: str) -> None:
-        """Name the table ``<layer>.<name>`` in the session catalog, stored as one version."""
-        if not self.register_tables or not self.exists(layer, name):
-            return
-        if len(self._versions(layer, name)[0]) > 1:
-            self._write(self.read(layer, name), layer, name, WHOLE)
-        (version,), _ = self._versions(layer, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-        self.spark.catalog.createTable(f"{layer}.{name}", source="parquet",
-                                       path=f"{self.path(layer, name)}/{version}")
-
-    def replace(self, df: DataFrame, layer: str, name: str,
-                partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table with ``df``, which may read the same table."""
-        self._write(df, layer, name, WHOLE, *partition_by)
-        self.register(layer, name)
+        if sources is not None:
+            df = df.where(F.col(SOURCE).isin([_PREFIX + s for s in sources]))
+        return df.select(*schema.names) if schema is not None else df.drop(SOURCE, PART)
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace the whole table with ``df``, and name it ``<layer>.<name>`` in the catalog."""
+        path = self.path(layer, name)
+        if any(path in file for file in df.inputFiles()):
+            df = materialise(df)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{layer}`.`{name}`")
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
-        self._write(df, layer, name, MORE)
-
-    def merge(self, batch: DataFrame, layer: str, name: str, keys: Sequence[str],
-              partition_by: str, replace_partitions: bool = False,
-              prefer: Sequence[str] | None = None, touched: DataFrame | None = None) -> None:
-        """Upsert ``batch`` (one row per key) on ``keys``, rewriting only touched partitions.
-
-        ``partition_by`` must be one of the keys, so a key lives in one
-        partition; NULL is a partition like any other. Incoming rows win, unless
-        ``prefer`` names columns by which stored and incoming rows compete
-        (greatest wins), which makes replays and out-of-order batches harmless.
-        With ``replace_partitions`` the touched partitions are replaced by the
-        batch rows instead; ``touched`` then lists them (one column) where the
-        batch may have no rows for some. Merges run in loops, so they do not
-        touch the catalog; call ``register`` when done.
+        df.write.mode("append").parquet(self.path(layer, name))
+
+    def load(self, df: DataFrame, layer: str, name: str, source: Column,
+             part: Column | None = None) -> None:
+        """Store rows under the source that brought them, in place of what it brought before.
+
+        ``part`` names the part of a source that comes in several; loading a
+        part again replaces that part alone.
+        """
+        rows = df.withColumns({SOURCE: F.concat(F.lit(_PREFIX), source),
+                               PART: F.concat(F.lit(_PREFIX), part) if part is not None else F.lit("whole")})
+        (rows.hint("rebalance", F.col(SOURCE), F.col(PART)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE, PART)
+         .parquet(self.path(layer, name)))
+
+    def publish_latest(self, layer: str, name: str, keys: Sequence[str], order: Sequence[str]
+                       ) -> None:
+        """Name a gathered table in the catalog: a view with the row greatest in ``order`` per key.
+
+        Publish it again after a load, so that the catalog knows the new partitions and columns.
+        """
+        rows, stored = f"`{layer}`.`{name}_rows`", self.read(layer, name)
+        columns = ", ".join(f"`{c}`" for c in stored.columns)
+        types = ", ".join(f"`{c}` {kind}" for c, kind in [*stored.dtypes, (SOURCE, "string"), (PART, "string")])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {rows}")
+        self.spark.sql(f"CREATE TABLE {rows} ({types}) USING parquet PARTITIONED BY ({SOURCE}, {PART}) "
+                       f"LOCATION '{self.path(layer, name)}'")
+        self.spark.catalog.recoverPartitions(rows)
+        ranked = (f"SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY "
+                  f"{', '.join(f'{c} DESC NULLS LAST' for c in order)}) AS _nth FROM {rows}")
+        self.publish_view(f"SELECT {columns} FROM ({ranked}) WHERE _nth = 1", layer, name)
+
+    def publish_view(self, query: str, layer: str, name: str) -> DataFrame:
+        """Publish a query over catalog tables as the view ``<layer>.<name>``, evaluated on read.
+
+        Every session that uses the same catalog finds it.
         """
-        if partition_by not in keys:
-            raise ValueError("the partition column must be part of the merge key")
-        if touched is None:
-            touched = batch.select(partition_by).distinct()
-        merged = batch
-        if self.exists(layer, name) and not replace_partitions:
-            stored = self.read(layer, name)
-            part = touched.toDF("_touched")
-            target = stored.join(part, stored[partition_by].eqNullSafe(part["_touched"]), "left_semi")
-            columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-            target, batch = (df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
-                                         for c in columns]) for df in (target, batch))
-            merged = (latest_per_key(target.unionByName(batch), keys, list(prefer), columns=columns)
-                      if prefer else upsert(target, batch, keys))
-        self._write(merged, layer, name, PART, partition_by, touched)
-
-    def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Publish ``df`` as a view evaluated on read, named ``<layer>_<name>``."""
-        df.createOrReplaceTempView(f"{layer}_{name}")
-        return self.spark.table(f"{layer}_{name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+        return self.spark.table(f"`{layer}`.`{name}`")

@@ -1,8 +1,8 @@
 """Rebuild the county models from bronze tables into bronze, silver and gold layers.
 
 The bridge is stored in bronze, the five county summaries in silver, and the
-feature view is published in gold as a view over the stored tables, so it is
-evaluated on read. Stored tables cut the lineage of each model, so the view
+features are published in gold as a catalog view over the stored tables, so they
+are evaluated on read. Stored tables cut the lineage of each model, so the view
 and the fits that read it plan against small county tables.
 """
 
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans.lake import BRONZE, GOLD, SILVER, Lake
-from countylens.tables import (AREA_TITLE_SCHEMA, LOAN_SCHEMA, POPULATION_SCHEMA,
-                               RURAL_URBAN_SCHEMA, STATE_SCHEMA, VOTES_SCHEMA, WAGE_SCHEMA)
+from countylens.tables import POPULATION_SCHEMA, RURAL_URBAN_SCHEMA, STATE_SCHEMA, VOTES_SCHEMA
 
 BRIDGE_MODEL = "census_ppp_county_bridge"
 LOANS_MODEL = "county_level_ppp_loans"
@@ -26,44 +25,61 @@ URBANICITY_MODEL = "urban_rural_designations"
 FEATURES_MODEL = "wage_adjusted_ppp_target"
 
 
+# The stored models, by the names that the feature query gives them.
+FEATURE_INPUTS = {"loans": (SILVER, LOANS_MODEL), "bridge": (BRONZE, BRIDGE_MODEL),
+                  "census": (SILVER, CENSUS_MODEL), "wages": (SILVER, WAGES_MODEL),
+                  "elections": (SILVER, ELECTIONS_MODEL), "urbanicity": (SILVER, URBANICITY_MODEL)}
+
+
+def store_model(lake: Lake, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Store a model as a table of its layer, in place of an earlier one, and return it."""
+    lake.replace(df, layer, name)
+    stored = lake.read(layer, name)
+    if name == ELECTIONS_MODEL:
+        M.report_repeated_areas(stored)
+    return stored
+
+
+def publish_features(lake: Lake) -> DataFrame:
+    """Publish the gold feature view over the stored models; later sessions can read it too."""
+    tables = {role: f"`{layer}`.`{name}`" for role, (layer, name) in FEATURE_INPUTS.items()}
+    return lake.publish_view(M.FEATURES_QUERY.format(**tables), GOLD, FEATURES_MODEL)
+
+
+def build_models(lake: Lake, loans: DataFrame, states: DataFrame, population: DataFrame,
+                 wages: DataFrame, votes: DataFrame, codes: DataFrame, merged: bool = False
+                 ) -> dict[tuple[str, str], DataFrame]:
+    """Store all models built from the source tables and publish the gold view; (layer, name) to rows.
+
+    ``merged`` tells that the loans have one row per (loan_number, filename) already.
+    """
+    built = {(BRONZE, BRIDGE_MODEL): M.county_bridge(loans, states, population),
+             (SILVER, LOANS_MODEL): M.county_loans(loans, states, merged),
+             (SILVER, CENSUS_MODEL): M.county_census(population),
+             (SILVER, WAGES_MODEL): M.county_wages(wages),
+             (SILVER, ELECTIONS_MODEL): M.county_elections(votes),
+             (SILVER, URBANICITY_MODEL): M.county_urbanicity(codes)}
+    stored = {(layer, name): store_model(lake, layer, name, df) for (layer, name), df in built.items()}
+    return stored | {(GOLD, FEATURES_MODEL): publish_features(lake)}
+
+
 def transform_layers(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Build every model from the lake's bronze tables.
 
     Returns (rows per model, the gold feature view).
     """
-    loans = lake.read(BRONZE, B.LOANS_TABLE, LOAN_SCHEMA)
-    states = lake.read(BRONZE, B.STATES_TABLE, STATE_SCHEMA)
-    census = lake.read(BRONZE, B.CENSUS_TABLE, POPULATION_SCHEMA)
-    votes = lake.read(BRONZE, B.ELECTIONS_TABLE, VOTES_SCHEMA)
-    wages = lake.read(BRONZE, B.WAGES_TABLE, WAGE_SCHEMA)
-    codes = lake.read(BRONZE, B.RURAL_URBAN_TABLE, RURAL_URBAN_SCHEMA)
-    lake.read(BRONZE, B.AREA_CODES_TABLE, AREA_TITLE_SCHEMA)
-
-    built = [
-        (BRONZE, BRIDGE_MODEL, M.county_bridge(loans, states, census)),
-        (SILVER, LOANS_MODEL, M.county_loans(loans, states, merged=True)),
-        (SILVER, CENSUS_MODEL, M.county_census(census)),
-        (SILVER, WAGES_MODEL, M.county_wages(wages)),
-        (SILVER, ELECTIONS_MODEL, M.county_elections(votes)),
-        (SILVER, URBANICITY_MODEL, M.county_urbanicity(codes)),
-    ]
-    for layer, name, df in built:
-        lake.replace(df, layer, name)
-    stored = {name: lake.read(layer, name) for layer, name, _ in built}
-    M.report_repeated_areas(stored[ELECTIONS_MODEL])
-    features = M.county_features(stored[LOANS_MODEL], stored[BRIDGE_MODEL], stored[CENSUS_MODEL],
-                                 stored[WAGES_MODEL], stored[ELECTIONS_MODEL],
-                                 stored[URBANICITY_MODEL])
-    gold = lake.publish_view(features, GOLD, FEATURES_MODEL)
+    models = build_models(
+        lake, B.read_bronze_loans(lake), lake.read(BRONZE, B.STATES_TABLE, STATE_SCHEMA),
+        lake.read(BRONZE, B.CENSUS_TABLE, POPULATION_SCHEMA), B.read_bronze_wages(lake),
+        lake.read(BRONZE, B.ELECTIONS_TABLE, VOTES_SCHEMA),
+        lake.read(BRONZE, B.RURAL_URBAN_TABLE, RURAL_URBAN_SCHEMA), merged=True)
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(layer).alias("layer"), F.lit(name).alias("model"),
-                     F.col("rows").cast("long"))
-             for layer, name, df in [(la, n, stored[n]) for la, n, _ in built]
-             + [(GOLD, FEATURES_MODEL, gold)]]
+                     F.col("rows").cast("long")) for (layer, name), df in models.items()]
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    return counts, gold
+    return counts, models[GOLD, FEATURES_MODEL]
 
 
 def refresh_layers(spark: SparkSession, sources: dict, lake: Lake, strict: bool = False) -> DataFrame:

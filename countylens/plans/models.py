@@ -82,7 +82,7 @@ def loan_spellings(loans: DataFrame, excluded_states=BRIDGE_EXCLUDED_STATES) ->
 
 def features_from_loans(loans: DataFrame, states: DataFrame, population: DataFrame,
                         wages: DataFrame, votes: DataFrame, codes: DataFrame,
-                        merged: bool = False) -> DataFrame:
+                        merged: bool = False, with_area: bool = False) -> DataFrame:
     """The gold feature view from the source tables, reading the loans once.
 
     The feature view keeps only bridge rows whose spelling has loan totals, so
@@ -95,7 +95,7 @@ def features_from_loans(loans: DataFrame, states: DataFrame, population: DataFra
         county_loans_from_totals(per_spelling, states),
         bridge_for_spellings(per_spelling, states, population),
         county_census(population), county_wages(wages), county_elections(votes),
-        county_urbanicity(codes))
+        county_urbanicity(codes), with_area)
 
 
 def census_counties(population: DataFrame) -> DataFrame:
@@ -233,35 +233,43 @@ def county_urbanicity(codes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
+# The gold features over the six county models, with the county's code. County facts are
+# joined on the code first, then given to every loan spelling of the county.
+AREA_FEATURES_QUERY = """
+WITH counties AS (
+    SELECT area_fips, urbanicity, total_annual_wages, yoy_job_change_pct,
+           try_divide(CAST(white_population AS DOUBLE), total_population) AS white_pop_share,
+           try_divide(CAST(black_population AS DOUBLE), total_population) AS black_pop_share,
+           try_divide(CAST(asian_population AS DOUBLE), total_population) AS asian_pop_share,
+           try_divide(CAST(native_american_population + native_hawaiian_pacific_islander_population
+                           AS DOUBLE), total_population) AS native_pop_share,
+           try_divide(CAST(hispanic_population AS DOUBLE), total_population) AS hispanic_share,
+           try_divide(CAST(republican AS DOUBLE), total) AS trump_share
+    FROM {census} JOIN {wages} USING (area_fips) JOIN {elections} USING (area_fips)
+         JOIN {urbanicity} USING (area_fips)),
+spellings AS (
+    SELECT area_fips, census_county_name AS county, state_name AS state,
+           current_approval_amount AS ppp_loan_amount
+    FROM {loans} JOIN {bridge} USING (state_name, project_county_name))
+SELECT area_fips, county, state, urbanicity, ppp_loan_amount, total_annual_wages, yoy_job_change_pct,
+       try_divide(ppp_loan_amount, CAST(total_annual_wages AS DOUBLE)) AS wage_adjusted_ppp_loan_amount,
+       white_pop_share, black_pop_share, asian_pop_share, native_pop_share, hispanic_share, trump_share
+FROM spellings JOIN counties USING (area_fips)
+"""
+FEATURES_QUERY = f"SELECT {', '.join(FEATURE_COLUMNS)} FROM ({AREA_FEATURES_QUERY})"
+
+
 def county_features(loans_by_county: DataFrame, bridge: DataFrame, census: DataFrame,
-                    wages: DataFrame, elections: DataFrame, urbanicity: DataFrame) -> DataFrame:
+                    wages: DataFrame, elections: DataFrame, urbanicity: DataFrame,
+                    with_area: bool = False) -> DataFrame:
     """Gold feature view: wage-adjusted loans, population shares, vote share, urbanicity.
 
-    County facts are joined on the county code first, then given to every loan
-    spelling of the county. A county missing from any input has no row, and a
-    repeated key multiplies rows. Division by zero or NULL gives NULL.
+    A county missing from any input has no row, and a repeated key multiplies
+    rows. Division by zero or NULL gives NULL. ``with_area`` adds the county's code.
     """
-    counties = census.join(wages, "area_fips").join(elections.drop("year"), "area_fips")
-    counties = counties.join(urbanicity, "area_fips")
-
-    def ratio(part: str, whole: str):
-        return F.try_divide(F.expr(part).cast("double"), F.col(whole).cast("double"))
-
-    native = "native_american_population + native_hawaiian_pacific_islander_population"
-    facts = counties.select(
-        "area_fips", "urbanicity", "total_annual_wages", "yoy_job_change_pct",
-        ratio("white_population", "total_population").alias("white_pop_share"),
-        ratio("black_population", "total_population").alias("black_pop_share"),
-        ratio("asian_population", "total_population").alias("asian_pop_share"),
-        ratio(native, "total_population").alias("native_pop_share"),
-        ratio("hispanic_population", "total_population").alias("hispanic_share"),
-        ratio("republican", "total").alias("trump_share"))
-    spellings = loans_by_county.join(bridge, ["state_name", "project_county_name"])
-    named = spellings.select("area_fips", F.col("census_county_name").alias("county"),
-                             F.col("state_name").alias("state"),
-                             F.col("current_approval_amount").alias("ppp_loan_amount"))
-    adjusted = ratio("ppp_loan_amount", "total_annual_wages").alias("wage_adjusted_ppp_loan_amount")
-    return named.join(facts, "area_fips").select("*", adjusted).select(*FEATURE_COLUMNS)
+    query = AREA_FEATURES_QUERY if with_area else FEATURES_QUERY
+    return census.sparkSession.sql(query, loans=loans_by_county, bridge=bridge, census=census,
+                                   wages=wages, elections=elections, urbanicity=urbanicity)
 
 
 def missing(c: str, dtype: str):

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from countylens.functions.keys import URBANICITY_BANDS
 from countylens.operators import diagnostics as DG
 from countylens.operators.ols import OlsFit, fit_ols, treatment_columns
-from countylens.plans.models import DESIGN_COLUMNS, DESIGN_NUMERIC, DESIGN_ROW_ORDER
+from countylens.plans.models import (DESIGN_COLUMNS, DESIGN_NUMERIC, DESIGN_ROW_ORDER,
+                                     complete_rows_filter)
 from countylens.session import materialise
 
 TARGET = "wage_adjusted_ppp_loan_amount"
@@ -45,6 +46,9 @@ ROBUST = ModelSpec("robust",
                    ("rural", "suburban", "yoy_job_change_pct", "white_pop_share",
                     "asian_pop_share", "hispanic_share", "trump_share"), "HC3")
 MODELS = (BASELINE, ROBUST)
+# Sectors whose share of private payroll tells a county's industry makeup.
+INDUSTRY_SHARES = (("manufacturing_share", "31-33"), ("retail_share", "44-45"),
+                   ("health_share", "62"), ("lodging_food_share", "72"))
 # The robust model within one urbanicity level, where the level indicators are constant.
 ROBUST_WITHIN_LEVEL = ModelSpec("robust_within_level",
                                 ("yoy_job_change_pct", "white_pop_share", "asian_pop_share",
@@ -149,3 +153,25 @@ def fit_within_levels(reg_design: DataFrame, spec: ModelSpec = ROBUST_WITHIN_LEV
     return fit.coef_table(spec.cov_type).select(
         "urbanicity", "term", "n", "coef", "std_err", "statistic", "p_value", "ci_low", "ci_high")
 
+
+
+def industry_mix_fit(features: DataFrame, industry_mix: DataFrame, spec: ModelSpec = ROBUST) -> DataFrame:
+    """The robust model extended by the county's industry makeup, and what that adds.
+
+    ``features`` has the county's code, and ``industry_mix`` payroll shares by
+    code and sector. Both the extended and the plain model are fitted to the
+    complete rows of counties with all shares; their adjusted R² repeat on every row.
+    """
+    shares = industry_mix.groupBy("area_fips").agg(*[
+        F.max(F.when(F.col("industry_code") == code, F.col("wage_share"))).alias(name)
+        for name, code in INDUSTRY_SHARES]).dropna()
+    rows = features.where(complete_rows_filter(features, DESIGN_COLUMNS) & (F.col(TARGET) > 0))
+    names = [name for name, _ in INDUSTRY_SHARES]
+    design = materialise(rows.join(shares, "area_fips").select(
+        *spec.terms[2:], *names, F.ln(TARGET).alias(Y),
+        *treatment_columns("urbanicity", URBANICITY_LEVELS, REFERENCE_LEVEL)))
+    full = fit_ols(design, Y, [*spec.terms, *names], cov_type=spec.cov_type)
+    (extended,), (plain,) = full.ok_groups(), fit_ols(design, Y, spec.terms).ok_groups()
+    return full.coef_table(spec.cov_type).select(
+        "*", F.lit(extended.n).cast("long").alias("n"), F.lit(extended.adj_r2).alias("adj_r2"),
+        F.lit(plain.adj_r2).alias("base_adj_r2"))

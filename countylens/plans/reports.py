@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countylens.functions import keys as K
 from countylens.operators.merge import latest_per_key
+from countylens.operators.nearest import nearest_names
 from countylens.plans import models as M
 from countylens.session import materialise
 from countylens.tables import LOAN_COLUMNS, LOAN_KEY
@@ -60,6 +61,26 @@ def unmatched_county_names(loans: DataFrame, states: DataFrame, population: Data
                             "current_approval_amount")
 
 
+def suggest_county_matches(loans: DataFrame, states: DataFrame, population: DataFrame) -> DataFrame:
+    """The census county nearest to each loan spelling that reaches none, with the loans at stake.
+
+    Match keys are compared by edit distance within the spelling's state. Of
+    counties equally near, the one with the smallest code is named and
+    ``candidates`` counts them; far matches stay, for the reader to judge.
+    """
+    unmatched = materialise(unmatched_county_names(loans, states, population)
+                            .join(M.state_lookup(states), F.col("project_state") == F.col("stusab")))
+    counties = M.census_counties(population).withColumnRenamed("stname", "state_name")
+    near = nearest_names(unmatched, counties, "state_name", "name_key")
+    found = near.join(counties.withColumnRenamed("name_key", "nearest"), ["state_name", "nearest"])
+    best = found.groupBy("state_name", "name_key").agg(
+        F.min(F.struct("area_fips", "ctyname")).alias("first"), F.min("distance").cast("long").alias("distance"),
+        F.count_distinct("area_fips").alias("candidates"))
+    return unmatched.join(best, ["state_name", "name_key"]).select(
+        "project_state", "project_county_name", "name_key", F.col("first.ctyname").alias("census_county_name"),
+        "first.area_fips", "distance", "candidates", "loans", "current_approval_amount")
+
+
 def county_match_rate_by_state(loans: DataFrame, states: DataFrame, population: DataFrame
                                ) -> DataFrame:
     """Share of spellings and of loans per state that reach a census county."""
@@ -303,6 +324,32 @@ def latest_loan_state(loans: DataFrame) -> DataFrame:
                           columns=list(LOAN_COLUMNS))
 
 
+def borrower_key(name: Column | str) -> Column:
+    """A borrower's name without regard to case, spaces and punctuation; letters of any script and accents stay."""
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{Nd}]", "")
+
+
+def repeat_borrowers(loans: DataFrame) -> DataFrame:
+    """Borrowers with several loans in one county under the same name, written alike or not.
+
+    Each loan counts once, as its latest file has it. Loans without a name of
+    borrower, state or county are left out, as are names without any letter or digit.
+    """
+    rows = latest_loan_state(loans).where(F.col("project_state").isNotNull())
+    rows = rows.select("project_state", K.loan_name_key("project_state", "project_county_name").alias("county_key"),
+                       borrower_key("borrower_name").alias("borrower_key"), "lender", "borrower_name",
+                       "current_approval_amount")
+    rows = rows.where(F.col("county_key").isNotNull() & (F.col("borrower_key") != ""))
+    # Loans written alike with one lender are added up first; few borrowers have more than one such row.
+    group = ["project_state", "county_key", "borrower_key"]
+    alike = rows.groupBy(*group, "lender", "borrower_name").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("current_approval_amount").alias("amount"))
+    return alike.groupBy(*group).agg(
+        F.sum("loans").alias("loans"), F.count_distinct("lender").alias("lenders"),
+        F.count_distinct("borrower_name").alias("spellings"),
+        F.sum("amount").alias("current_approval_amount")).where("loans >= 2")
+
+
 def loan_revisions(loans: DataFrame) -> DataFrame:
     """Loans present in two or more files, with first and last approved amounts."""
     cols = list(LOAN_KEY) + ["landed_at", "current_approval_amount"]

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text tokens read as missing values in landed delimited files.
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Small Spark jobs that look up headers side by side.
+HEADERS_AT_ONCE = 8
 
 
 def snake_case(name: str) -> str:
@@ -87,18 +89,32 @@ def source_filename() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, though it holds characters of a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def _csv_reader(spark: SparkSession, sep: str, multi_line: bool) -> DataFrameReader:
+    return (spark.read.option("header", True).option("sep", sep).option("quote", '"')
+            .option("escape", '"').option("inferSchema", False)
+            .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
              schema: T.StructType | None = None, with_filename: bool = False,
-             multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+             multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS,
+             header: Sequence[str] | None = None) -> DataFrame:
     """Read headed delimited text as strings, normalise names, map NA tokens, cast by ``schema``.
 
     Doubled quotes inside quoted fields are unescaped; invalid UTF-8 bytes
     become U+FFFD. All files in one call must share a header; see
-    ``scan_csv_by_header`` for files whose columns differ.
+    ``scan_csv_by_header`` for files whose columns differ. A path may be a
+    pattern; ``literal_path`` names a file whose name looks like one. With a known
+    ``header`` no file is opened to look it up.
     """
-    reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-              .option("escape", '"').option("inferSchema", False)
-              .option("multiLine", multi_line).option("mode", "PERMISSIVE"))
+    reader = _csv_reader(spark, sep, multi_line)
+    if header is not None:
+        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
     df = reader.csv(paths if isinstance(paths, str) else list(paths))
     if with_filename:
         df = df.withColumn("filename", source_filename())
@@ -115,25 +131,24 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "|",
 def scan_csv_by_header(spark: SparkSession, paths: Sequence[str], sep: str = ",",
                        schema: T.StructType | None = None, with_filename: bool = True,
                        multi_line: bool = False) -> DataFrame:
-    """Read many files whose headers may differ, aligning columns by name.
+    """Read the named files, whose headers may differ, aligning columns by name.
 
-    Spark's CSV reader aligns files by position, so files are grouped by their
-    header line (read once per file, in parallel) and each group is read on
-    its own; the groups are stacked by name, new columns widening the table.
+    Spark's CSV reader aligns files by position, so files are grouped by header
+    and each group is read on its own; the groups are stacked by name, new
+    columns widening the table. Only the first line of a file is read for its
+    header. Paths are taken literally.
     """
-    # The header is the first line of the split that starts at byte 0; within
-    # a task, ids grow in read order. One row per file reaches the driver.
-    lines = (spark.read.text(list(paths))
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.input_file_block_start().alias("_start"),
-                     F.monotonically_increasing_id().alias("_o"), "value"))
-    per_file = (lines.where(F.col("_start") == 0).groupBy("path")
-                .agg(F.min_by("value", "_o").alias("header")).collect())
-    groups: dict[str, list[str]] = {}
-    for r in per_file:
-        groups.setdefault(r["header"] or "", []).append(unquote(r["path"]))
-    frames = [scan_csv(spark, files, sep=sep, with_filename=with_filename, multi_line=multi_line)
-              for _, files in sorted(groups.items())]
+    reader = _csv_reader(spark, sep, multi_line=False)
+    files = [literal_path(path) for path in paths]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda path: tuple(reader.csv(path).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, path in zip(headers, files):
+        groups.setdefault(header, []).append(path)
+    # A file without any line has no columns and no rows.
+    frames = [scan_csv(spark, group, sep=sep, with_filename=with_filename, multi_line=multi_line,
+                       header=header)
+              for header, group in sorted(groups.items()) if header or len(groups) == 1]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

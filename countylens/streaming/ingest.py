@@ -1,14 +1,12 @@
 """Structured Streaming ingestion of landed loan files and wage archives.
 
-Each stream reads a landing folder with a declared schema, one landed file
-per loan file or archive, and upserts every micro-batch into the lake with
-``foreachBatch``. A micro-batch takes every available file unless
-``files_per_batch`` caps it; the upserts depend neither on the order nor on
-the grouping of files, so both give the same table. The stream checkpoint records which files were processed,
-so a restart skips them; the upserts are idempotent (rows compete by their
-line or archive order), so a batch replayed after a failure, or a file that
-lands twice, changes nothing. There is no watermark: late files are merged
-like any other.
+Each stream reads a landing folder with a declared schema, and stores every
+micro-batch with ``foreachBatch`` under the loan file or archive its rows are
+from and the landed file that brought them. A micro-batch takes every available
+file unless ``files_per_batch`` caps it. The stream checkpoint records which
+files were processed, so a restart skips them; a batch replayed after a failure
+overwrites what it stored, and rows that landed twice are resolved on read. There
+is no watermark: late files are stored like any other.
 """
 
 from __future__ import annotations
@@ -19,10 +17,12 @@ from pyspark.sql import functions as F
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans.lake import BRONZE, SILVER, Lake
-from countylens.tables import LOAN_COLUMNS, LOAN_KEY, LOAN_SCHEMA, MEMBER_SCHEMA, WAGE_SCHEMA
+from countylens.tables import LOAN_COLUMNS, LOAN_SCHEMA, MEMBER_SCHEMA
 
 FILE_TOTALS_TABLE = "county_loan_file_totals"
 SPELLING_KEY = ("filename", "project_state", "project_county_name")
+# Digest of the path of the landed file that a row came in.
+LANDED_FILE = "_landed_file"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -39,26 +39,29 @@ def _reader(spark: SparkSession, schema, files_per_batch: int | None):
     return reader
 
 
+def _landed(reader, landing: str) -> DataFrame:
+    return reader.parquet(landing).select("*", F.md5("_metadata.file_path").alias(LANDED_FILE))
+
+
 def _loan_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
-    return _reader(spark, LOAN_SCHEMA, files_per_batch).parquet(landing)
+    return _landed(_reader(spark, LOAN_SCHEMA, files_per_batch), landing)
 
 
-def merge_loan_batch(lake: Lake, batch: DataFrame) -> None:
-    """Upsert one micro-batch of loan lines on (loan_number, filename).
+def store_loan_batch(lake: Lake, batch: DataFrame) -> None:
+    """Store one micro-batch of loan lines by loan file and landed file.
 
-    Stored and incoming lines of a key compete by source_line, so the result
+    The lines of a key compete by source_line when they are read, so the result
     is the same however a file's lines are split over batches.
     """
-    merged = M.merged_loans(batch, columns=list(LOAN_COLUMNS))
-    lake.merge(merged.select(*LOAN_COLUMNS), BRONZE, B.LOANS_TABLE, list(LOAN_KEY),
-               partition_by="filename", prefer=["source_line"])
+    lake.load(batch.select(*LOAN_COLUMNS, LANDED_FILE), BRONZE, B.LOANS_TABLE, F.col("filename"),
+              F.col(LANDED_FILE))
 
 
 def stream_loan_files(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Ingest landed loan files into the bronze loan table; returns the table."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_loan_batch(lake, batch)
+        store_loan_batch(lake, batch)
 
     _run(_loan_stream(spark, landing, files_per_batch), handle, checkpoint)
     return B.read_bronze_loans(lake)
@@ -68,21 +71,21 @@ def stream_county_loan_totals(spark: SparkSession, landing: str, states: DataFra
                               checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep county loan totals current as loan files stream in.
 
-    After each batch, the touched files' totals per spelling are recomputed
-    from their merged lines and replace those files' partitions of a small
-    totals table (files x spellings). The county totals are the sum over files,
-    so a repeated key replaces its earlier contribution instead of adding to it.
+    After each batch, the totals per spelling of the files it touched are
+    computed again from their merged lines, and replace those files' partitions
+    of a small totals table (files x spellings). The county totals are the sum
+    over files, so a repeated key replaces its earlier contribution instead of
+    adding to it.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_loan_batch(lake, batch)
-        # Files whose lines have no county name any more lose their totals too.
-        files = batch.select("filename").distinct()
-        lines = B.read_bronze_loans(lake).join(files, "filename", "left_semi")
-        totals = (lines.where(F.col("project_county_name").isNotNull())
-                  .groupBy(*SPELLING_KEY)
-                  .agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS]))
-        lake.merge(totals, SILVER, FILE_TOTALS_TABLE, list(SPELLING_KEY),
-                   partition_by="filename", replace_partitions=True, touched=files)
+        store_loan_batch(lake, batch)
+        # The names of a batch's files let the read skip all other files' partitions.
+        names = [r["filename"] for r in batch.select("filename").distinct().collect()]
+        lines = M.merged_loans(lake.read(BRONZE, B.LOANS_TABLE, LOAN_SCHEMA, sources=names),
+                               columns=[*SPELLING_KEY, *M.AMOUNT_COLUMNS])
+        # Lines without a county name are totalled too, so that every file has rows to replace.
+        totals = lines.groupBy(*SPELLING_KEY).agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS])
+        lake.load(totals, SILVER, FILE_TOTALS_TABLE, F.col("filename"))
 
     _run(_loan_stream(spark, landing, files_per_batch), handle, checkpoint)
     return county_totals(lake, states)
@@ -90,7 +93,7 @@ def stream_county_loan_totals(spark: SparkSession, landing: str, states: DataFra
 
 def county_totals(lake: Lake, states: DataFrame) -> DataFrame:
     """County loan totals from the per-file totals table."""
-    per_file = lake.read(SILVER, FILE_TOTALS_TABLE)
+    per_file = lake.read(SILVER, FILE_TOTALS_TABLE).where(F.col("project_county_name").isNotNull())
     per_spelling = (per_file.groupBy("project_state", "project_county_name")
                     .agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS]))
     joined = per_spelling.join(M.state_lookup(states), F.col("project_state") == F.col("stusab"))
@@ -104,10 +107,10 @@ def stream_wage_archives(spark: SparkSession, landing: str, lake: Lake, checkpoi
 
     Failing members are recorded and skipped. Returns the merged wage table.
     """
-    stream = _reader(spark, MEMBER_SCHEMA, files_per_batch).parquet(landing)
+    stream = _landed(_reader(spark, MEMBER_SCHEMA, files_per_batch), landing)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        B.merge_wage_members(lake, batch)
+        B.store_wage_members(lake, batch, F.col(LANDED_FILE))
 
     _run(stream, handle, checkpoint)
-    return lake.read(BRONZE, B.WAGES_TABLE, WAGE_SCHEMA)
+    return B.read_bronze_wages(lake)

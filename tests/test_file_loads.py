@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import zipfile
 
+import pandas as pd
 import pytest
 
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans.lake import Lake
+from countylens.sources import archives as A
 
 
 def test_loan_files_align_by_name_and_load_once(spark, tmp_path):
@@ -17,11 +19,11 @@ def test_loan_files_align_by_name_and_load_once(spark, tmp_path):
     folder.mkdir()
     (folder / "first part.csv").write_bytes(
         b'LoanNumber,SourceLine,BorrowerName,NaicsCode\n1,2,"A ""B"", C\nD ",0011\n1,3,NULL,0012\n2,4, x,\n')
-    lake = Lake(spark, str(tmp_path / "lake"), register=False)
+    lake = Lake(spark, str(tmp_path / "lake"))
     assert B.load_loan_files(spark, str(folder), lake).count() == 2
     (folder / "revised.csv").write_bytes(b"ServicingLenderName,BorrowerName,LoanNumber,SourceLine\nbank,caf\xff,1,2\n")
     for _ in range(2):
-        stored = B.load_loan_files(spark, str(folder), Lake(spark, str(tmp_path / "lake"), register=False))
+        stored = B.load_loan_files(spark, str(folder), Lake(spark, str(tmp_path / "lake")))
         rows = stored.select("loan_number", "filename", "borrower_name", "naics_code", "servicing_lender_name")
         assert sorted(map(tuple, rows.collect()), key=lambda r: (r[1], r[0])) == [
             (1, "first part.csv", None, "0012", None),
@@ -43,15 +45,45 @@ def test_wage_archives_widen_the_table_and_load_once(spark, tmp_path):
         file.writestr("2020/national.csv", f"{header}\nUS000,5,10,2020,A,1\n")
     before = spark.createDataFrame([("01001", 5, "10", 2020, "A", 60), ("01005", 5, "10", 2020, "A", 50)],
                                    "area_fips string, own_code long, industry_code string, year long, qtr string, total_annual_wages long")
-    lake = Lake(spark, str(tmp_path / "lake"), register=False)
+    lake = Lake(spark, str(tmp_path / "lake"))
     B.seed_wages(lake, before)
     for _ in range(2):
         stored = B.load_wage_files(spark, str(folder), lake).select("area_fips", "total_annual_wages", "new_share")
         assert sorted(map(tuple, stored.collect())) == [("01001", 70, "high"), ("01005", 50, None)]
+    log = B.read_load_log(lake, B.ARCHIVE_LOG_TABLE).collect()
+    assert [(r["filename"], r["status"], r["rows_loaded"]) for r in log] == [("2020.zip", "complete", 1)]
     errors = lake.read("meta", B.MEMBER_ERRORS_TABLE)
     assert [(r["member"], r["reason"]) for r in errors.collect()] == [("2020/01003 b.csv", "empty")]
 
 
+def test_files_with_names_like_patterns(spark, tmp_path):
+    # Made-up files whose names hold every character that path patterns give a meaning to.
+    names = ["loans [1].csv", "loans {a,b}.csv", "loans *.csv", "loans ?.csv", "a+b %20 ä.csv"]
+    for i, name in enumerate(names):
+        (tmp_path / name).write_text(f"LoanNumber,SourceLine,Extra{i % 2}\n{i},2,x\n")
+    (tmp_path / "header only.csv").write_text("LoanNumber,SourceLine\n")
+    lake = Lake(spark, f"{tmp_path}/lake")
+    stored = B.load_loan_files(spark, str(tmp_path), lake)
+    assert {r["filename"]: (r["loan_number"], r["extra0"], r["extra1"]) for r in stored.collect()} == {
+        name: (i, *(("x", None) if i % 2 == 0 else (None, "x"))) for i, name in enumerate(names)}
+    log = B.read_load_log(lake).where("status = 'complete'")
+    assert {r["filename"]: r["rows_loaded"] for r in log.collect()} == dict.fromkeys(names, 1) | {"header only.csv": 0}
+
+
+def test_large_archives_are_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(A, "SHARE_BYTES", 1000)
+    with zipfile.ZipFile(tmp_path / "all [1].zip", "w", zipfile.ZIP_DEFLATED) as file:
+        for i in range(50):
+            file.writestr(f"a/{i:05d}.csv", "x" * 300)
+    with zipfile.ZipFile(tmp_path / "none.zip", "w"):
+        pass
+    shares = list(A._shares("")(iter([pd.DataFrame({"path": [f"file:{tmp_path}/all [1].zip", f"{tmp_path}/none.zip"]})])))
+    assert [len(share) for share in shares] == [13, 0]
+    members = A.expand_archives(spark, str(tmp_path), member_pattern="[0-9]{4}[05]").collect()
+    assert sorted(r["member"] for r in members) == [f"a/{i:05d}.csv" for i in range(0, 50, 5)]
+    assert {(r["archive"], r["body"]) for r in members} == {("all [1].zip", "x" * 300)}
+
+
 def test_strict_design_fails_on_incomplete_rows(spark):
     row = {name: 1.0 for name in M.DESIGN_COLUMNS}
     kinds = ", ".join(f"{name} double" for name in row)
