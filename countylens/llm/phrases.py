@@ -36,7 +36,7 @@ KEPT = 2_000
 COVERED_PERCENT = 50
 
 #: Text counted at once in a task; a longer text is counted by itself.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 #: Bits of the filter sent to all tasks (8 MB), and bits in one row of Spark's bitmap functions.
 FILTER_BITS = 1 << 26
 _BITMAP_BITS = 1 << 15
@@ -53,7 +53,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray
     bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(lowered[inside].tobytes()))
     rows = bt.rows_of(first)
-    stops = np.cumsum(bt.translate(lowered, _ENDS_PIECE), dtype=np.int64)
+    stops = np.cumsum(bt.translate(lowered, _ENDS_PIECE), dtype=np.int32)
     return words, rows, stops[starts] + rows if len(starts) else rows
 
 
