@@ -91,10 +91,10 @@ def county_urbanicity(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, SILVER, L.URBANICITY_MODEL, M.county_urbanicity(Landed(spark, folder).rural_urban_codes))
 
 
-def features_from(t: Landed, with_area: bool = False) -> DataFrame:
+def features_from(t: Landed, with_keys: bool = False) -> DataFrame:
     """The gold feature view built from the landed tables of ``t``."""
     return M.features_from_loans(t.relief_loans, t.state_codes, t.county_population, t.wage_annual,
-                                 t.county_votes, t.rural_urban_codes, with_area=with_area)
+                                 t.county_votes, t.rural_urban_codes, with_keys=with_keys)
 
 
 def county_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from countylens.operators.stats import correlation_matrix
 from countylens.plans import models as M
 from countylens.plans import regression as RG
 from countylens.plans import reports as R
+from countylens.plans.selection import select_features as select
 from countylens.session import materialise, new_run_dir
 from countylens.tables import Landed
 
@@ -49,10 +50,19 @@ def robust_model(spark: SparkSession, folder: str) -> DataFrame:
     return RG.coef_table(fits, [RG.ROBUST]).drop("model")
 
 
+def _industry_design(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return RG.industry_design(features_from(t, with_keys=True), R.county_industry_mix(t.wage_annual))
+
+
 def industry_mix_model(spark: SparkSession, folder: str) -> DataFrame:
     """The revised model with payroll shares of four sectors, beside the fit without them."""
-    t = Landed(spark, folder)
-    return RG.industry_mix_fit(features_from(t, with_area=True), R.county_industry_mix(t.wage_annual))
+    return RG.industry_mix_fit(_industry_design(spark, folder))
+
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasso over all county characteristics, with the penalty that predicts unseen states best."""
+    return select(_industry_design(spark, folder), RG.Y, RG.competing_terms(), "state")
 
 
 def robust_model_by_urbanicity(spark: SparkSession, folder: str) -> DataFrame:

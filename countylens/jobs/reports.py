@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countylens.jobs.models import features_from
+from countylens.plans import accounting as AC
 from countylens.plans import models as M
 from countylens.plans import reports as R
-from countylens.session import materialise
+from countylens.plans import screening as SC
+from countylens.plans.lake import Lake
+from countylens.session import materialise, new_run_dir
 from countylens.tables import LANDED_TABLES, LOAD_LOG, LOAD_LOG_SCHEMA, Landed
 
 
@@ -28,6 +31,25 @@ def repeat_borrowers(spark: SparkSession, folder: str) -> DataFrame:
     return R.repeat_borrowers(Landed(spark, folder).relief_loans)
 
 
+def loans_per_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans against existing private establishments by county and sector."""
+    t = Landed(spark, folder)
+    return SC.loans_per_establishment(t.relief_loans, t.state_codes, t.county_population, t.wage_annual)
+
+
+def screen_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans with signs of businesses that may not exist."""
+    t = Landed(spark, folder)
+    return SC.screen_loans(t.relief_loans, t.state_codes, t.county_population, t.wage_annual, t.rural_urban_codes)
+
+
+def reconcile_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of the landed lines of each loan file; unused lines are stored with their reason."""
+    t, lake = Landed(spark, folder), Lake(spark, new_run_dir(spark, "reconcile"))
+    return AC.reconcile_loans(lake, t.relief_loans, t.state_codes, t.county_population, t.wage_annual,
+                              t.county_votes, t.rural_urban_codes)
+
+
 def county_match_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, the share of spellings and loans that reach a census county."""
     t = Landed(spark, folder)

@@ -82,7 +82,7 @@ def loan_spellings(loans: DataFrame, excluded_states=BRIDGE_EXCLUDED_STATES) ->
 
 def features_from_loans(loans: DataFrame, states: DataFrame, population: DataFrame,
                         wages: DataFrame, votes: DataFrame, codes: DataFrame,
-                        merged: bool = False, with_area: bool = False) -> DataFrame:
+                        merged: bool = False, with_keys: bool = False) -> DataFrame:
     """The gold feature view from the source tables, reading the loans once.
 
     The feature view keeps only bridge rows whose spelling has loan totals, so
@@ -95,7 +95,7 @@ def features_from_loans(loans: DataFrame, states: DataFrame, population: DataFra
         county_loans_from_totals(per_spelling, states),
         bridge_for_spellings(per_spelling, states, population),
         county_census(population), county_wages(wages), county_elections(votes),
-        county_urbanicity(codes), with_area)
+        county_urbanicity(codes), with_keys)
 
 
 def census_counties(population: DataFrame) -> DataFrame:
@@ -233,9 +233,9 @@ def county_urbanicity(codes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-# The gold features over the six county models, with the county's code. County facts are
+# The gold features over the six county models, with the county's code and name on loans. County facts are
 # joined on the code first, then given to every loan spelling of the county.
-AREA_FEATURES_QUERY = """
+KEYED_FEATURES_QUERY = """
 WITH counties AS (
     SELECT area_fips, urbanicity, total_annual_wages, yoy_job_change_pct,
            try_divide(CAST(white_population AS DOUBLE), total_population) AS white_pop_share,
@@ -248,26 +248,27 @@ WITH counties AS (
     FROM {census} JOIN {wages} USING (area_fips) JOIN {elections} USING (area_fips)
          JOIN {urbanicity} USING (area_fips)),
 spellings AS (
-    SELECT area_fips, census_county_name AS county, state_name AS state,
+    SELECT area_fips, project_county_name, census_county_name AS county, state_name AS state,
            current_approval_amount AS ppp_loan_amount
     FROM {loans} JOIN {bridge} USING (state_name, project_county_name))
-SELECT area_fips, county, state, urbanicity, ppp_loan_amount, total_annual_wages, yoy_job_change_pct,
+SELECT area_fips, project_county_name, county, state, urbanicity, ppp_loan_amount, total_annual_wages, yoy_job_change_pct,
        try_divide(ppp_loan_amount, CAST(total_annual_wages AS DOUBLE)) AS wage_adjusted_ppp_loan_amount,
        white_pop_share, black_pop_share, asian_pop_share, native_pop_share, hispanic_share, trump_share
 FROM spellings JOIN counties USING (area_fips)
 """
-FEATURES_QUERY = f"SELECT {', '.join(FEATURE_COLUMNS)} FROM ({AREA_FEATURES_QUERY})"
+FEATURES_QUERY = f"SELECT {', '.join(FEATURE_COLUMNS)} FROM ({KEYED_FEATURES_QUERY})"
 
 
 def county_features(loans_by_county: DataFrame, bridge: DataFrame, census: DataFrame,
                     wages: DataFrame, elections: DataFrame, urbanicity: DataFrame,
-                    with_area: bool = False) -> DataFrame:
+                    with_keys: bool = False) -> DataFrame:
     """Gold feature view: wage-adjusted loans, population shares, vote share, urbanicity.
 
     A county missing from any input has no row, and a repeated key multiplies
-    rows. Division by zero or NULL gives NULL. ``with_area`` adds the county's code.
+    rows. Division by zero or NULL gives NULL. ``with_keys`` adds the
+    county's code and its name as typed on loans.
     """
-    query = AREA_FEATURES_QUERY if with_area else FEATURES_QUERY
+    query = KEYED_FEATURES_QUERY if with_keys else FEATURES_QUERY
     return census.sparkSession.sql(query, loans=loans_by_county, bridge=bridge, census=census,
                                    wages=wages, elections=elections, urbanicity=urbanicity)
 

@@ -155,23 +155,38 @@ def fit_within_levels(reg_design: DataFrame, spec: ModelSpec = ROBUST_WITHIN_LEV
 
 
 
-def industry_mix_fit(features: DataFrame, industry_mix: DataFrame, spec: ModelSpec = ROBUST) -> DataFrame:
-    """The robust model extended by the county's industry makeup, and what that adds.
+def fitted_rows(features: DataFrame) -> DataFrame:
+    """Feature rows that enter the regressions: complete, with a positive target."""
+    return features.where(complete_rows_filter(features, DESIGN_COLUMNS) & (F.col(TARGET) > 0))
+
+
+def industry_design(features: DataFrame, industry_mix: DataFrame) -> DataFrame:
+    """Fitted rows of counties with all industry shares, with these, the log target and indicators.
 
     ``features`` has the county's code, and ``industry_mix`` payroll shares by
-    code and sector. Both the extended and the plain model are fitted to the
-    complete rows of counties with all shares; their adjusted R² repeat on every row.
+    code and sector. The rows are stored, as fits read them more than once.
     """
     shares = industry_mix.groupBy("area_fips").agg(*[
         F.max(F.when(F.col("industry_code") == code, F.col("wage_share"))).alias(name)
         for name, code in INDUSTRY_SHARES]).dropna()
-    rows = features.where(complete_rows_filter(features, DESIGN_COLUMNS) & (F.col(TARGET) > 0))
-    names = [name for name, _ in INDUSTRY_SHARES]
-    design = materialise(rows.join(shares, "area_fips").select(
-        *spec.terms[2:], *names, F.ln(TARGET).alias(Y),
+    return materialise(fitted_rows(features).join(shares, "area_fips").select(
+        *DESIGN_COLUMNS, *[name for name, _ in INDUSTRY_SHARES], F.ln(TARGET).alias(Y),
         *treatment_columns("urbanicity", URBANICITY_LEVELS, REFERENCE_LEVEL)))
-    full = fit_ols(design, Y, [*spec.terms, *names], cov_type=spec.cov_type)
+
+
+def industry_mix_fit(design: DataFrame, spec: ModelSpec = ROBUST) -> DataFrame:
+    """The robust model extended by the county's industry makeup, and what that adds.
+
+    The plain model is fitted to the same rows; the adjusted R² of both repeat on every row.
+    """
+    terms = [*spec.terms, *[name for name, _ in INDUSTRY_SHARES]]
+    full = fit_ols(design, Y, terms, cov_type=spec.cov_type)
     (extended,), (plain,) = full.ok_groups(), fit_ols(design, Y, spec.terms).ok_groups()
     return full.coef_table(spec.cov_type).select(
         "*", F.lit(extended.n).cast("long").alias("n"), F.lit(extended.adj_r2).alias("adj_r2"),
         F.lit(plain.adj_r2).alias("base_adj_r2"))
+
+
+def competing_terms(spec: ModelSpec = ROBUST) -> list[str]:
+    """Terms among which features are selected: those of the extended model and the shares it leaves out."""
+    return [*spec.terms, *[name for name, _ in INDUSTRY_SHARES], "black_pop_share", "native_pop_share"]

@@ -257,13 +257,18 @@ def wage_growth_by_county(wages: DataFrame, industry: str = M.WAGE_INDUSTRY,
     return out.select("*", *growth)
 
 
+def sector_wages(wages: DataFrame) -> DataFrame:
+    """Private 2019 wage rows of two-digit sectors, and of all industries together."""
+    return wages.where((F.col("own_code") == M.WAGE_OWNERSHIP) & (F.col("year") == M.WAGE_YEAR)
+                       & F.col("industry_code").rlike("^[0-9]{2}(-[0-9]{2})?$"))
+
+
 def county_industry_mix(wages: DataFrame) -> DataFrame:
     """Each sector's share of an area's private 2019 payroll and jobs.
 
     Figures with a withheld part are NULL, as are shares of them or of nothing.
     """
-    rows = wages.where((F.col("own_code") == M.WAGE_OWNERSHIP) & (F.col("year") == M.WAGE_YEAR)
-                       & F.col("industry_code").rlike("^[0-9]{2}(-[0-9]{2})?$"))
+    rows = sector_wages(wages)
     withheld = F.max(F.coalesce(F.col("disclosure_code") == "N", F.lit(False)))
     names = ("total_annual_wages", "annual_avg_emplvl")
     sums = (rows.groupBy(K.fips_pad("area_fips").alias("area_fips"), "industry_code")
@@ -335,7 +340,12 @@ def repeat_borrowers(loans: DataFrame) -> DataFrame:
     Each loan counts once, as its latest file has it. Loans without a name of
     borrower, state or county are left out, as are names without any letter or digit.
     """
-    rows = latest_loan_state(loans).where(F.col("project_state").isNotNull())
+    return repeated_borrowers_of(latest_loan_state(loans))
+
+
+def repeated_borrowers_of(latest: DataFrame) -> DataFrame:
+    """As ``repeat_borrowers``, of loans that have one row each."""
+    rows = latest.where(F.col("project_state").isNotNull())
     rows = rows.select("project_state", K.loan_name_key("project_state", "project_county_name").alias("county_key"),
                        borrower_key("borrower_name").alias("borrower_key"), "lender", "borrower_name",
                        "current_approval_amount")
@@ -405,6 +415,11 @@ def loan_approvals_by_month(loans: DataFrame, states: DataFrame) -> DataFrame:
     return months.withColumn("running_amount", running)
 
 
+def is_farm(naics_code: Column) -> Column:
+    """Whether an industry code is of crop or animal production."""
+    return F.coalesce(naics_code.rlike("^11[12]"), F.lit(False))
+
+
 def farm_loans_by_lender(loans: DataFrame, states: DataFrame, population: DataFrame,
                          codes: DataFrame) -> DataFrame:
     """Farm loans of each lender, and how many went to urban counties.
@@ -412,7 +427,7 @@ def farm_loans_by_lender(loans: DataFrame, states: DataFrame, population: DataFr
     Farms do crop or animal production. Loans are first summed by lender and
     spelling, so that the county lookup sees no single loan.
     """
-    farm = F.coalesce(F.col("naics_code").rlike("^11[12]"), F.lit(False))
+    farm = is_farm(F.col("naics_code"))
     amount = F.col("current_approval_amount")
     rows = latest_loan_state(loans).where(F.col("lender").isNotNull())
     sums = materialise(rows.groupBy("lender", "project_state", "project_county_name").agg(

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from countylens.plans import bronze as B
 from countylens.plans import models as M
-from countylens.plans.lake import BRONZE, SILVER, Lake
+from countylens.plans.changes import read_spelling_totals, store_file_totals
+from countylens.plans.lake import BRONZE, Lake
 from countylens.tables import LOAN_COLUMNS, LOAN_SCHEMA, MEMBER_SCHEMA
 
-FILE_TOTALS_TABLE = "county_loan_file_totals"
-SPELLING_KEY = ("filename", "project_state", "project_county_name")
 # Digest of the path of the landed file that a row came in.
 LANDED_FILE = "_landed_file"
 
@@ -80,25 +79,10 @@ def stream_county_loan_totals(spark: SparkSession, landing: str, states: DataFra
     def handle(batch: DataFrame, epoch_id: int) -> None:
         store_loan_batch(lake, batch)
         # The names of a batch's files let the read skip all other files' partitions.
-        names = [r["filename"] for r in batch.select("filename").distinct().collect()]
-        lines = M.merged_loans(lake.read(BRONZE, B.LOANS_TABLE, LOAN_SCHEMA, sources=names),
-                               columns=[*SPELLING_KEY, *M.AMOUNT_COLUMNS])
-        # Lines without a county name are totalled too, so that every file has rows to replace.
-        totals = lines.groupBy(*SPELLING_KEY).agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS])
-        lake.load(totals, SILVER, FILE_TOTALS_TABLE, F.col("filename"))
+        store_file_totals(lake, [r["filename"] for r in batch.select("filename").distinct().collect()])
 
     _run(_loan_stream(spark, landing, files_per_batch), handle, checkpoint)
-    return county_totals(lake, states)
-
-
-def county_totals(lake: Lake, states: DataFrame) -> DataFrame:
-    """County loan totals from the per-file totals table."""
-    per_file = lake.read(SILVER, FILE_TOTALS_TABLE).where(F.col("project_county_name").isNotNull())
-    per_spelling = (per_file.groupBy("project_state", "project_county_name")
-                    .agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS]))
-    joined = per_spelling.join(M.state_lookup(states), F.col("project_state") == F.col("stusab"))
-    return (joined.groupBy("state_name", "project_county_name")
-            .agg(*[F.sum(c).alias(c) for c in M.AMOUNT_COLUMNS]))
+    return M.county_loans_from_totals(read_spelling_totals(lake), states)
 
 
 def stream_wage_archives(spark: SparkSession, landing: str, lake: Lake, checkpoint: str,

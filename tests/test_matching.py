@@ -89,7 +89,7 @@ def test_industry_model_equals_numpy(spark, sf001):
     t = Landed(spark, sf001)
     shares = [("31-33", "manufacturing_share"), ("44-45", "retail_share"), ("62", "health_share"), ("72", "lodging_food_share")]
     mix = R.county_industry_mix(t.wage_annual).toPandas().pivot(index="area_fips", columns="industry_code", values="wage_share")
-    rows = jobs_models.features_from(t, with_area=True).toPandas().join(mix[[code for code, _ in shares]], on="area_fips")
+    rows = jobs_models.features_from(t, with_keys=True).toPandas().join(mix[[code for code, _ in shares]], on="area_fips")
     rows = rows[list(M.DESIGN_COLUMNS) + [code for code, _ in shares]].dropna()
     rows = rows[rows["wage_adjusted_ppp_loan_amount"] > 0]
     y = np.log(rows["wage_adjusted_ppp_loan_amount"].to_numpy(float))
