@@ -68,21 +68,33 @@ def _training(block: Block) -> np.ndarray:
     return block.column("training").to_numpy(zero_copy_only=False).astype(bool)
 
 
-def _keys(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct words and pairs of a block, with how often its training rows have them."""
-    tokens, training = _tokens(block), _training(block)
-    trained = np.repeat(training, np.diff(tokens.first))
-    keys, counts = [np.array([_START])], [np.array([training.sum()], dtype=np.uint32)]
+def _keys(block: Block) -> tuple[Tokens, np.ndarray, list[np.ndarray]]:
+    """Tokens of a block, its distinct keys (start, words, pairs), and the place of each token and pair among them."""
+    tokens = _tokens(block)
+    keys, places, size = [np.array([_START])], [], 1
     for values in (tokens.words, tokens.pairs):
         found, which = np.unique(values, return_inverse=True)
         keys.append(found)
-        counts.append(np.bincount(which, trained, len(found)).astype(np.uint32))
-    return np.concatenate(keys), [np.concatenate(keys), np.concatenate(counts)]
+        places.append(which + size)
+        size += len(found)
+    return tokens, np.concatenate(keys), places
+
+
+def _question(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct words and pairs of a block, with how often its training rows have them."""
+    tokens, keys, places = _keys(block)
+    training = _training(block)
+    trained = np.repeat(training, np.diff(tokens.first))
+    counts = sum(np.bincount(place, trained, len(keys)) for place in places).astype(np.uint32)
+    counts[0] = training.sum()
+    # Keys are sorted, so their upper bytes hardly change: apart from the others they take next to no room.
+    return keys, [(keys >> np.uint64(56)).astype(np.uint8), (keys >> np.uint64(48)).astype(np.uint8), (keys >> np.uint64(32)).astype(np.uint16), keys.astype(np.uint32), counts]
 
 
 def _totals(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Count of each key over all blocks; and how many words there are, distinct and in all."""
-    keys, counts = values
+    *parts, counts = values
+    keys = sum(part.astype(np.uint64) << np.uint64(shift) for part, shift in zip(parts, (56, 48, 32, 0)))
     found, group = np.unique(keys, return_inverse=True)
     totals = np.bincount(group, counts, len(found)).astype(np.int64)
     words = (found & np.uint64(1) == 1) & (found != _START)
@@ -93,12 +105,11 @@ class _Counts:
     """Counts of a block's tokens, of the words before them and of the pairs, in the training rows."""
 
     def __init__(self, block: Block, parts: int):
-        self.tokens = _tokens(block)
-        keys, _ = _keys(block)
+        self.tokens, keys, (words, pairs) = _keys(block)
         totals = block.answer("counts", keys, parts, np.int64)
-        order = np.argsort(keys)
-        keys, totals = keys[order], totals[order]
-        self.word, self.context, self.pair = (totals[np.searchsorted(keys, x)] for x in (self.tokens.words, self.tokens.before, self.tokens.pairs))
+        self.word, self.pair = totals[words], totals[pairs]
+        self.context = np.append(totals[0], self.word[:-1])
+        self.context[self.tokens.first[:-1]] = totals[0]
 
     def without_own(self, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts of one row's tokens, less what the row itself adds."""
@@ -144,7 +155,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_column).alias("text"))
     blocks = write_blocks(texts)
     parts = partitions(blocks)
-    blocks, summaries = ask(blocks, _keys, _totals, "counts")
+    blocks, summaries = ask(blocks, _question, _totals, "counts")
     distinct, total = (int(x) for x in sum((np.frombuffer(x, dtype=np.int64) for x in summaries), np.zeros(2, np.int64)))
 
     def held_out(block: Block) -> pa.RecordBatch:
