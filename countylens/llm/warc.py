@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.llm.blocks import stored
+
 #: Records of one archive file, at most; files are read whole, each by one task.
 ARCHIVE_RECORDS = 20_000
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -180,9 +182,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record belongs to a capture if either names the other as concurrent. Of
     records with one id, as in archives read twice, one counts. Records without an id, damaged ones
-    and those that no capture is tied to are left out.
+    and those that no capture is tied to are left out. The records are stored once, so that archives
+    are not read again for each way in which they are tied.
     """
-    records = records.filter("record_id is not null").dropDuplicates(["record_id"])
+    records = stored(records.filter("record_id is not null").dropDuplicates(["record_id"]), "archive-records")
     whole = F.struct(*records.columns).alias("record")
     main = F.coalesce(F.col("record_type").isin(*CAPTURE_TYPES), F.lit(False))
     captures = records.filter(main).select("record_id", "concurrent_to", whole)
