@@ -12,6 +12,7 @@ labelled ones, with the same kind of evidence.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,8 +44,8 @@ KINDS = ("none", "quoted", "misspelled", "plain")
 #: Toxic and clean documents that each kind of evidence starts with before any are counted.
 PRIOR = {"none": (0.5, 9.5), "quoted": (1.0, 4.0), "misspelled": (3.0, 1.0), "plain": (9.0, 1.0)}
 
-_CHARACTERS = 0x3000
-_IS_WORD = np.array([chr(c).isalnum() for c in range(_CHARACTERS)] + [True])
+_CHARACTERS = sys.maxunicode + 1
+_IS_WORD = np.fromiter((chr(c).isalnum() for c in range(_CHARACTERS)), dtype=bool, count=_CHARACTERS)
 
 
 class TermAutomaton:
@@ -67,9 +68,8 @@ class TermAutomaton:
             ends[node] = term
         self.terms = sorted(terms)
         letters = sorted(set("".join(terms)))
-        self._classes = np.zeros(_CHARACTERS + 1, dtype=np.int64)
-        for i, letter in enumerate(letters):
-            self._classes[min(ord(letter), _CHARACTERS)] = i + 1
+        self._classes = np.zeros(_CHARACTERS, dtype=np.int32)
+        self._classes[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
 
         def closed(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
             """With the places reached by leaving out a letter of the term."""
@@ -110,7 +110,6 @@ class TermAutomaton:
 
     def find(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words that begin with a term, or are one misspelled: where they start, the term, whether misspelled."""
-        characters = np.minimum(characters, _CHARACTERS)
         inside = np.concatenate([[False], _IS_WORD[characters], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]

@@ -8,13 +8,14 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from countylens.llm import warc
+from countylens.llm import language_model, warc
 from countylens.llm.byte_bpe import ByteEncoder, load_ranks
 from countylens.llm.language_model import score_texts
 from countylens.llm.toxicity import TermAutomaton, drop_toxic, fit_toxicity, is_quoted, toxicity_score
@@ -48,6 +49,37 @@ def test_automaton_finds_stems_and_single_edits():
         assert not len(found) or bool(wrong[0]) == (not exact), word
 
 
+def test_automaton_tells_all_letters_apart():
+    automaton = TermAutomaton({"日本語字": False, "한국말": False, "𝒳𝒴": False})
+    for text, found in [("日本語字", 1), ("日本字語", 0), ("語語語語", 0), ("한국말", 1), ("국말한", 0), ("𝒳𝒴", 1), ("𝒴𝒳", 0)]:
+        assert len(automaton.find(np.array([ord(c) for c in text], dtype=np.uint32))[0]) == found, text
+
+
+def test_scores_equal_the_mixed_estimates(spark, monkeypatch):
+    weights = np.linspace(0.0, 0.9, language_model.BUCKETS)
+    monkeypatch.setattr(language_model, "learn_weights", lambda counts: weights)
+    pick = random.Random(9)
+    texts = [" ".join(pick.choices(["A", "a", "b", "ç", "d,", "e" * 1024], k=pick.choice([0, 1, 9, 60]))) for _ in range(80)] + [None, "", "a  \t\n a", "new words"]
+    rows = [(i, text, i % 4 > 0 if i % 9 else None, 1.0) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, training boolean, score double").repartition(4)
+    tokens = [["^", *re.findall("[^ \t\n\v\f\r]+", (text or "").replace("A", "a")), "$"] for text in texts]
+    words, contexts, pairs = Counter(), Counter(), Counter()
+    for (_, _, training, _), own in zip(rows, tokens):
+        if training:
+            words.update(own[1:])
+            contexts.update(own[:-1])
+            pairs.update(zip(own, own[1:]))
+    found = score_texts(documents, F.col("training")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        want = 0.0
+        for before, word in zip(tokens[row["doc_id"]], tokens[row["doc_id"]][1:]):
+            weight = weights[min(math.ceil(math.log2(contexts[before] + 1)), language_model.BUCKETS - 1)]
+            single = (words[word] + 1) / (words.total() + len(words) + 1)
+            want += math.log10(weight * pairs[before, word] / max(1, contexts[before]) + (1 - weight) * single)
+        assert row["score"] == pytest.approx(want, rel=1e-9), row
+
+
 def test_toxicity_is_learned_and_quotation_counts_less(spark):
     pick = random.Random(5)
     filler = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(200)]
