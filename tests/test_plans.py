@@ -7,6 +7,8 @@ import inspect
 import pytest
 
 from countylens.jobs import loading, models, regression, reports
+from countylens.plans import models as M
+from countylens.tables import Landed
 
 # Jobs whose plans may hold Python: opening ZIP archives is the one place it runs in tasks.
 PYTHON_ALLOWED = set()
@@ -35,7 +37,8 @@ def test_plan_has_no_forbidden_nodes(spark, sf0001, name, fn):
 
 
 def test_loan_scans_read_only_needed_columns(spark, sf0001):
-    plan = models.county_loans(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    t = Landed(spark, sf0001)
+    plan = M.county_loans(t.relief_loans, t.state_codes)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "relief_loans" in line]
     assert scans
     for line in scans:
@@ -43,6 +46,6 @@ def test_loan_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
-    plan = models.county_census(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = M.county_census(Landed(spark, sf0001).county_population)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), IsNotNull(agegrp), EqualTo(year,12), EqualTo(agegrp,0)]" \
         in plan
