@@ -10,9 +10,8 @@ point that falls to it.
 Signatures are cut into bands. Documents with an equal band are compared with
 the leader of that band, never all with all, and a link holds only if the exact
 overlap of their multisets reaches the threshold. The leader is the document
-that shares bands with most others; in later passes those with most links lead.
-Bands that still span several groups are then also cut into finer ones with
-leaders of their own, until a pass finds no further link.
+that shares bands with most others; when bands choose again, those with most
+links lead.
 
 Leaders join most of a group cheaply, but two documents far from every leader
 are not compared. An exact join finds all links that are left. Two similar texts
@@ -27,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens.llm import bytetext as bt
@@ -39,8 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Two documents with a similarity of 0.8 share one of 20 bands of 5 registers in 99.96 % of cases.
 BANDS, BAND_REGISTERS = 20, 5
-#: Leaders of a band after the first pass, in which it has one.
-LEADERS = 4
+#: Times that bands choose a leader; an exact join finds the links that are left, so more passes only save it work.
+LEADER_PASSES = 2
 #: Texts on each side of one task's comparison of all with all.
 SIDE = 1024
 #: Clusters of up to so many texts share tasks.
@@ -171,15 +170,23 @@ def _holders(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
     order = np.argsort(members)
     members, marks = members[order], marks[row[order]]
     first = np.flatnonzero(np.append(True, members[1:] != members[:-1])[: len(members)])
-    if not len(first):
-        return members, [members, marks]
-    low, high = np.minimum.reduceat(marks, first), np.maximum.reduceat(marks, first)
-    return members[first], [members[first], np.where(low == high, low, np.uint32(0))]
+    if len(first):
+        low, high = np.minimum.reduceat(marks, first), np.maximum.reduceat(marks, first)
+        members, marks = members[first], np.where(low == high, low, np.uint32(0))
+    # 48 bits are sent: two shingles that agree in them only make texts be compared in vain. As shingles
+    # are sorted, the upper byte hardly changes and takes next to no room by itself.
+    parts = [(members >> np.uint64(shift)).astype(kind) for shift, kind in _SENT_BITS]
+    return members, [*parts, marks]
+
+
+#: Where the parts of a shingle's upper 48 bits begin, and their types.
+_SENT_BITS = ((56, np.uint8), (48, np.uint8), (16, np.uint32))
 
 
 def _spread(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each shingle 0 if one component has it, else a number that grows with the blocks that have it."""
-    keys, marks = values
+    *sent, marks = values
+    keys = sum(part.astype(np.uint64) << np.uint64(shift) for part, (shift, _) in zip(sent, _SENT_BITS))
     order = np.argsort(keys)
     keys, marks = keys[order], marks[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
@@ -330,36 +337,26 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     banded = materialise(classes.select("id", "bands").join(near, "id"))
     candidates = stored(texts.join(banded, "id", "left_semi").select("id", "text"), "candidates")
 
-    groups = None
-    links = tested = None
-    for turn in range(BANDS // 2 + 1):
+    groups = links = tested = None
+    for _ in range(LEADER_PASSES):
         members = banded.select("id", "bands", "near", F.lit(0).alias("linked"), F.col("id").alias("component"))
         if groups is not None:
             members = banded.join(groups, F.col("id") == F.col("node"), "left")
             members = members.select("id", "bands", "near", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("component", "id").alias("component"))
-        keys = F.col("bands")
-        if turn:
-            # Finer bands, made of two, find copies of a copy; each pass pairs the bands differently.
-            finer = F.transform("bands", lambda band, at: F.xxhash64(band, F.get("bands", (at + turn) % BANDS)))
-            keys = F.concat("bands", finer)
-        members = members.select(F.explode(keys).alias("band"), "id", "near", "linked", "component")
-        split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        order = Window.partitionBy("band").orderBy(F.desc("linked"), F.desc("near"), "id")
-        leaders = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (LEADERS if turn else 1))
-        leaders = leaders.join(split, "band", "left_semi").select("band", F.col("id").alias("leader"), F.col("component").alias("led"))
+        members = members.select(F.explode("bands").alias("band"), "id", "near", "linked", "component")
+        leader = F.max_by(F.struct("id", "component"), F.struct("linked", "near", "id")).alias("leader")
+        leaders = members.groupBy("band").agg(leader, F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = leaders.filter("low != high").select("band", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led"))
         pairs = members.join(leaders, "band").filter("component != led")
         pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         # As tables, small sets of pairs have a known size and go to the texts instead of moving them.
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
+        tested = pairs = stored(pairs, "pairs")
         found = stored(_links(candidates, pairs, similarity), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
         linked = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("linked"))
         groups = connected_components(links).join(linked, "node")
 
