@@ -58,7 +58,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), read_model(vocabulary(PIECE_VOCABULARY)))
+    encoded = encode_texts(_table(spark, folder, "documents"), read_model(vocabulary(PIECE_VOCABULARY)), keep=["doc_id"])
     return encoded.select("doc_id", "n_tokens", "token_ids", "restored")
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import AddedToken, Tokenizer, models, normalizers
 
 MARKER = "▁"
@@ -29,7 +31,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 REMEMBERED_PIECES = 100_000
 #: Texts encoded at once, and new pieces handed to the tokenizer at once: they bound a worker's memory.
-TEXTS, NEW_PIECES = 32, 2_000
+TEXTS, NEW_PIECES = 64, 2_000
 
 
 @dataclass
@@ -107,6 +109,7 @@ class PieceCodec:
         whole = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, _ in model.pieces)
         self._cut = re.compile("(?s).+" if whole else f"{MARKER}*[^{MARKER}]+|{MARKER}+")
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         raw = [self._raw(piece, kind) for piece, _, kind in model.pieces]
         self._raw_lengths = np.array([len(x) for x in raw], dtype=np.int64)
         self._raw_starts = np.cumsum(self._raw_lengths) - self._raw_lengths
@@ -141,17 +144,31 @@ class PieceCodec:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a null or empty one."""
-        known = self._known
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        cut = [self._cut.findall(self.normalise(text or "")) for text in texts]
-        new = list(set().union(*cut).difference(known)) if cut else []
+        return self.encode_normal([self.normalise(text or "") for text in texts])
+
+    def encode_normal(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text as ``normalise`` returns it."""
+        if len(self._known) > REMEMBERED_PIECES:
+            # Pieces that are still in use come back from the older ones.
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        cut = [self._cut.findall(text) for text in texts]
+        new = set().union(*cut).difference(known)
+        known.update((piece, older[piece]) for piece in new.intersection(older))
+        new = list(new.difference(known))
         for first in range(0, len(new), NEW_PIECES):
             some = new[first : first + NEW_PIECES]
             for piece, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = np.array(encoded.ids, dtype="<i4").tobytes()
+                known[piece] = array("i", encoded.ids).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4") for pieces in cut]
 
+    def restores(self, ids: np.ndarray, normal: str) -> bool:
+        """Whether some ids decode to a text that the model reads as this one."""
+        text = self.decode(ids)
+        # A faithful text differs by its markers alone, and need not be normalised once more.
+        plain = normal.replace(MARKER, " ")
+        return text == (plain[1:] if self._model.dummy_prefix else plain) or self.normalise(text) == normal
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space put before it; ids of no piece raise an IndexError."""
         lengths = self._raw_lengths[ids]
@@ -163,33 +180,33 @@ class PieceCodec:
         return text[1:] if self._model.dummy_prefix and text.startswith(" ") else text
 
 
-def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, the ids of each whole text, and ``restored``.
+def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+    """The documents with ``token_ids`` and ``n_tokens``, the ids of each whole text, and ``restored``.
 
     ``restored`` tells whether decoding the ids gives back the text as the model normalises it. A
-    null or empty text has no ids. Columns of these names are replaced; all others are kept.
+    null or empty text has no ids. Columns of these names are replaced; of the others those in ``keep``
+    are returned, by default all.
     """
+    new = {"token_ids": T.ArrayType(T.IntegerType()), "restored": T.BooleanType(), "n_tokens": T.LongType()}
+    kept = [name for name in (documents.columns if keep is None else keep) if name not in new]
 
-    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, sizes, restored = _codec(model), bytearray(), [0], []
-        for first in range(0, len(texts), TEXTS):
-            part = texts.slice(first, TEXTS).to_pylist()
-            encoded = codec.encode(part)
-            ids += b"".join(encoded)
-            sizes += map(len, encoded)
-            restored += [codec.normalise(codec.decode(x)) == codec.normalise(text or "") for text, x in zip(part, encoded)]
-        values = pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)])
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), values)
-        return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], names=["ids", "restored"])
-
-    coded = "__coded"
-    while coded in documents.columns:
-        coded += "_"
-    found = documents.withColumn(coded, encode(text_column))
-    new = {"token_ids": f"{coded}.ids", "restored": f"{coded}.restored"}
-    found = found.withColumns({name: F.col(path) for name, path in new.items()})
-    return found.withColumn("n_tokens", F.size("token_ids").cast("long")).drop(coded)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
+        for batch in batches:
+            # Ids take more room than texts, so they are handed on a few texts at a time.
+            for first in range(0, len(batch), TEXTS):
+                rows = batch.slice(first, TEXTS)
+                texts = [codec.normalise(text or "") for text in rows.column("__text").to_pylist()]
+                ids = codec.encode_normal(texts)
+                sizes = np.array([len(x) for x in ids], dtype=np.int64)
+                bounds = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                restored = pa.array(map(codec.restores, ids, texts), pa.bool_())
+                columns = [rows.column(name) for name in kept]
+                columns += [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids))), restored, pa.array(sizes)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new])
+
+    schema = T.StructType([documents.schema[name] for name in kept] + [T.StructField(name, kind) for name, kind in new.items()])
+    return documents.select(*[F.col(f"`{name}`") for name in kept], F.col(text_column).alias("__text")).mapInArrow(encode, schema)
 
 
 def decode_tokens(tokens: DataFrame, model: PieceModel, ids_column: str = "token_ids") -> DataFrame:
