@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countylens.jobs.models import features_from
 from countylens.operators import diagnostics as DG

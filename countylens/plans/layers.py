@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans.lake import BRONZE, GOLD, SILVER, Lake
+from countylens.session import materialise
 from countylens.tables import POPULATION_SCHEMA, RURAL_URBAN_SCHEMA, STATE_SCHEMA, VOTES_SCHEMA
 
 BRIDGE_MODEL = "census_ppp_county_bridge"
@@ -52,9 +53,12 @@ def build_models(lake: Lake, loans: DataFrame, states: DataFrame, population: Da
     """Store all models built from the source tables and publish the gold view; (layer, name) to rows.
 
     ``merged`` tells that the loans have one row per (loan_number, filename) already.
+    Loans are read once: their totals by spelling are stored, and both the county
+    totals and the bridge follow from these.
     """
-    built = {(BRONZE, BRIDGE_MODEL): M.county_bridge(loans, states, population),
-             (SILVER, LOANS_MODEL): M.county_loans(loans, states, merged),
+    totals = materialise(M.spelling_totals(loans, merged))
+    built = {(BRONZE, BRIDGE_MODEL): M.bridge_for_spellings(totals, states, population),
+             (SILVER, LOANS_MODEL): M.county_loans_from_totals(totals, states),
              (SILVER, CENSUS_MODEL): M.county_census(population),
              (SILVER, WAGES_MODEL): M.county_wages(wages),
              (SILVER, ELECTIONS_MODEL): M.county_elections(votes),

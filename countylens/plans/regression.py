@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from countylens.functions.keys import URBANICITY_BANDS
 from countylens.operators import diagnostics as DG
 from countylens.operators.ols import OlsFit, fit_ols, treatment_columns
-from countylens.plans.models import (DESIGN_COLUMNS, DESIGN_NUMERIC, DESIGN_ROW_ORDER,
-                                     complete_rows_filter)
+from countylens.plans.models import DESIGN_COLUMNS, DESIGN_ROW_ORDER, complete_rows_filter
 from countylens.session import materialise
 
 TARGET = "wage_adjusted_ppp_loan_amount"
