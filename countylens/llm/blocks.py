@@ -106,6 +106,7 @@ def over_blocks(blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], sche
         for batch in batches:
             for i in range(len(batch)):
                 yield work(Block(batch, i))
+                bt.give_back_memory()
 
     return blocks.mapInArrow(run, schema)
 
@@ -135,6 +136,8 @@ def ask(
                 columns = [[value[order[bounds[p] : bounds[p + 1]]].tobytes() for p in held] for value in values]
                 packed = pa.array([{"dtype": [v.dtype.str for v in values], "values": list(row)} for row in zip(*columns)], _PACKED)
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array([block.number] * len(held), pa.int64()), packed], names=["part", "block", "packed"])
+                del block, keys, values, order, columns, packed
+                bt.give_back_memory()
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
@@ -148,6 +151,8 @@ def ask(
         for (part, block), piece in zip(rows, np.split(answers, np.cumsum(sizes)[:-1])):
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int64()), "reply": pa.array([piece.tobytes()], pa.binary())})
         yield pa.RecordBatch.from_pydict({"part": pa.array([rows[0][0]], pa.int32()), "block": pa.array([None], pa.int64()), "reply": pa.array([summary.tobytes()], pa.binary())})
+        del pieces, answers
+        bt.give_back_memory()
 
     sent = blocks.mapInArrow(send, "part int, block long, packed struct<dtype: array<string>, values: array<binary>>")
     replies = stored(sent.repartitionById(parts, "part").mapInArrow(receive, "part int, block long, reply binary"), label)

@@ -7,6 +7,8 @@ text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,10 +19,23 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 15
 
+#: Spans of so many bytes are hashed by a digest.
+LONG_BYTES = 512
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker is used again by later tasks, beside others on its machine."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that all bits of the result depend on all bits given."""
     x = values.astype(np.uint64)
@@ -116,11 +131,20 @@ def byte_prefixes(data: np.ndarray) -> np.ndarray:
     return prefix_hashes(_BYTE_VALUES[data])
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes; long ones get a digest, as polynomials modulo 2^64 agree on some long regular strings."""
+    hashes = span_hashes(byte_prefixes(data), starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_BYTES):
+        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, inside: bytes = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words of all rows in order, and each row's first word (n + 1)."""
     lowered = translate(data, LOWER)
     starts, ends, first = word_spans(lowered, offsets, inside)
-    return span_hashes(byte_prefixes(lowered), starts, ends), first
+    return text_hashes(lowered, starts, ends), first
 
 
 def rows_of(first: np.ndarray) -> np.ndarray:

@@ -62,7 +62,7 @@ def shingle_bags(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORD
     starts = first[rows] + bt.expand(shingles)
     hashes = bt.span_hashes(bt.prefix_hashes(words), starts, starts + np.minimum(counts, size)[rows])
     bare = np.flatnonzero(counts == 0)
-    hashes = np.concatenate([hashes, bt.span_hashes(bt.byte_prefixes(data), offsets[bare], offsets[bare + 1])])
+    hashes = np.concatenate([hashes, bt.text_hashes(data, offsets[bare], offsets[bare + 1])])
     rows = np.concatenate([rows, bare]).astype(np.uint64)
     return np.unique(rows << np.uint64(48) | hashes >> np.uint64(16), return_counts=True)
 
@@ -128,6 +128,7 @@ def _sign(texts: DataFrame) -> DataFrame:
             values = np.concatenate(bands).ravel()
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS), pa.array(values))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), lists], names=["id", "bag", "bands"])
+            bt.give_back_memory()
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(sign, f"id {kind}, bag binary, bands array<long>")
@@ -144,6 +145,7 @@ def bag_similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
         count = lambda keys, counts: np.bincount((keys >> np.uint64(48)).astype(np.int64), counts, size)
         shared = count(both, np.minimum(in_a[at_a], in_b[at_b]))
         out[row : row + size] = shared / (count(a, in_a) + count(b, in_b) - shared)
+    bt.give_back_memory()
     return pa.array(out)
 
 

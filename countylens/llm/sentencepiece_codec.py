@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import AddedToken, Tokenizer, models, normalizers
 
+from countylens.llm.bytetext import give_back_memory
+
 MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
@@ -162,6 +164,10 @@ class PieceCodec:
                 known[piece] = array("i", encoded.ids).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4") for pieces in cut]
 
+    def forget(self) -> None:
+        """Drop the pieces of text remembered so far."""
+        self._known, self._older = {}, {}
+
     def restores(self, ids: np.ndarray, normal: str) -> bool:
         """Whether some ids decode to a text that the model reads as this one."""
         text = self.decode(ids)
@@ -204,6 +210,8 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "te
                 columns = [rows.column(name) for name in kept]
                 columns += [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids))), restored, pa.array(sizes)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new])
+        codec.forget()
+        give_back_memory()
 
     schema = T.StructType([documents.schema[name] for name in kept] + [T.StructField(name, kind) for name, kind in new.items()])
     return documents.select(*[F.col(f"`{name}`") for name in kept], F.col(text_column).alias("__text")).mapInArrow(encode, schema)

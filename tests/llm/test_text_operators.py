@@ -132,6 +132,15 @@ def test_contamination_equals_a_search_of_every_window(spark, documents):
     assert {row["doc_id"] for row in clean.collect()} == {i for i, x in found.items() if not x[1]}
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Words of 1,024 letters made by a rule for which simple polynomial hashes agree.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    documents = spark.createDataFrame([(1, f"x {one} y"), (2, f"x {other} y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, one)], "item_id long, text string")
+    assert {row["doc_id"]: row["n_hit"] for row in find_contamination(documents, benchmark).collect()} == {1: 1, 2: 0}
+
+
 def test_contamination_without_items(spark, documents):
     found = find_contamination(documents, spark.createDataFrame([], "item_id long, text string"))
     assert found.filter("n_hit > 0 or size(items) > 0").isEmpty()
