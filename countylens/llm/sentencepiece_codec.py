@@ -33,7 +33,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 REMEMBERED_PIECES = 100_000
 #: Texts encoded at once, and new pieces handed to the tokenizer at once: they bound a worker's memory.
-TEXTS, NEW_PIECES = 64, 2_000
+TEXTS, NEW_PIECES = 256, 8_000
 
 
 @dataclass
