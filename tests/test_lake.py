@@ -101,3 +101,15 @@ def test_models_are_stored_and_published(lake, spark, sf0001):
         assert stored.count() == rows.count() > 0
         (kind,) = {x.tableType for x in other.catalog.listTables(layer) if x.name == name}
         assert kind == ("VIEW" if layer == GOLD else "EXTERNAL")
+
+
+def test_parts_of_a_source_are_stored_without_a_shuffle(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    rows = spark.range(100).selectExpr("id", "concat('file ', id % 2) AS source", "concat('part ', id % 3) AS part")
+    spark.sparkContext.setJobGroup("store parts", "store parts")
+    lake.load(rows, "bronze", "numbers", F.col("source"), F.col("part"))
+    spark.sparkContext.setJobGroup("later", "later")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("store parts")]
+    assert sum(len(job.stageIds) for job in jobs) == 1
+    assert lake.read("bronze", "numbers").count() == 100
