@@ -12,6 +12,7 @@ that has such pieces is encoded text by text.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from array import array
@@ -229,12 +230,13 @@ def decode_tokens(tokens: DataFrame, model: PieceModel, ids_column: str = "token
     return tokens.withColumn("decoded", decode(ids_column))
 
 
-_CODECS: dict[int, PieceCodec] = {}
+_CODECS: list[tuple[PieceModel, PieceCodec]] = []
 
 
 def _codec(model: PieceModel) -> PieceCodec:
-    """The worker's codec of a model, kept from batch to batch."""
-    if id(model) not in _CODECS:
-        _CODECS.clear()
-        _CODECS[id(model)] = PieceCodec(model)
-    return _CODECS[id(model)]
+    """The worker's codec of a model, kept from task to task; each task brings a copy of the model."""
+    if not _CODECS or (_CODECS[0][0] is not model and _CODECS[0][0] != model):
+        # A task has one core, and more threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _CODECS[:] = [(model, PieceCodec(model))]
+    return _CODECS[0][1]
