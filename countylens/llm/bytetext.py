@@ -22,6 +22,10 @@ SLICE_ROWS = 1 << 15
 #: Spans of so many bytes are hashed by a digest.
 LONG_BYTES = 512
 
+#: Tables of powers grow by so many entries.
+POWERS_STEP = 1 << 18
+_longest = POWERS_STEP
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -102,7 +106,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: bytes) -> tuple[np
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = (np.full(size, base, dtype=np.uint64) for base in (_BASE, _INVERSE))
     up[0] = down[0] = 1
@@ -110,8 +114,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to at least ``count`` of the hash base, and of its inverse, modulo 2^64."""
-    return _powers(1 << max(12, int(count + 1).bit_length()))
+    """Powers 0 to at least ``count`` of the hash base, and of its inverse, modulo 2^64.
+
+    A worker keeps one table, the longest it needed so far.
+    """
+    global _longest
+    _longest = max(_longest, -(-int(count + 1) // POWERS_STEP) * POWERS_STEP)
+    return _powers(_longest)
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
