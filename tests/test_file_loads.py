@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import zipfile
+from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from countylens.plans import bronze as B
 from countylens.plans import models as M
 from countylens.plans.lake import Lake
 from countylens.sources import archives as A
+from countylens.sources.files import scan_csv, scan_csv_by_header
 
 
 def test_loan_files_align_by_name_and_load_once(spark, tmp_path):
@@ -84,6 +87,37 @@ def test_large_archives_are_shared_out(spark, tmp_path, monkeypatch):
     assert {(r["archive"], r["body"]) for r in members} == {("all [1].zip", "x" * 300)}
 
 
+def test_members_of_an_archive_are_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(A, "SHARE_BYTES", 1000)
+    with zipfile.ZipFile(tmp_path / "all.zip", "w", zipfile.ZIP_DEFLATED) as file:
+        for i in range(200):
+            file.writestr(f"a/{i:05d}.csv", "x" * 300)
+    members = A.expand_archives(spark, str(tmp_path)).select("member", F.spark_partition_id().alias("task")).collect()
+    assert len({r["member"] for r in members}) == len(members) == 200
+    assert len({r["task"] for r in members}) > 1
+
+
+def test_tasks_share_a_csv_file_unless_records_span_lines(spark, tmp_path):
+    # Made-up records: quoted, with doubled and stray quotes, line breaks, returns, blank lines, invalid bytes.
+    plain = b'1,"A ""B"", C",x\n\n2,"""",\n3,caf\xff,"",\n4\n' * 50
+    bodies = {"plain": plain, "returns": plain.replace(b"\n", b"\r\n"), "no end": plain + b"5,x,y",
+              "break": plain + b'5,"x\ny",z\n' + plain, "stray": b'5,6" pipe,"a\nb"\n' + plain, "open": plain + b'5,"x\n',
+              "blank": plain + b"  \n" + plain, "some returns": plain + b"5,x,y\r\n", "inner return": plain + b"5,x\ry,z\n"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        for name, body in bodies.items():
+            path = tmp_path / f"{name}.csv"
+            end = b"\r\n" if name == "returns" else b"\n"
+            path.write_bytes(b"A,B,C" + end + body)
+            rows = scan_csv_by_header(spark, [str(path)], multi_line=True).withColumn("task", F.spark_partition_id()).collect()
+            whole = scan_csv(spark, str(path), with_filename=True, multi_line=True).collect()
+            assert Counter(tuple(r)[:-1] for r in rows) == Counter(map(tuple, whole)), name
+            assert (len({r["task"] for r in rows}) > 1) == (name in ("plain", "returns", "no end")), name
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_strict_design_fails_on_incomplete_rows(spark):
     row = {name: 1.0 for name in M.DESIGN_COLUMNS}
     kinds = ", ".join(f"{name} double" for name in row)
